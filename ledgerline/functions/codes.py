@@ -97,7 +97,7 @@ def birth_digits(birth_number: Column | str = "birth_number") -> Column:
 
 def gender(birth_number: Column | str = "birth_number") -> Column:
     """'WOMEN' when the month digits exceed 50, else 'MAN' (also for NULL)."""
-    month = F.substring(birth_digits(birth_number), 3, 2).cast("int")
+    month = F.substring(birth_digits(birth_number), 3, 2).try_cast("int")
     return F.when(month > WOMEN_MONTH_OFFSET, F.lit("WOMEN")).otherwise(F.lit("MAN"))
 
 
@@ -108,7 +108,7 @@ def birth_year(birth_number: Column | str = "birth_number") -> Column:
 
 def age(as_of_year: int, birth_number: Column | str = "birth_number") -> Column:
     """Whole years between the birth year and ``as_of_year``; month and day ignored."""
-    return (F.lit(as_of_year) - birth_year(birth_number).cast("int")).cast("int")
+    return (F.lit(as_of_year) - birth_year(birth_number).try_cast("int")).cast("int")
 
 
 def age_group(age_col: Column) -> Column:
@@ -123,7 +123,7 @@ def age_group(age_col: Column) -> Column:
 def issue_year(issued: Column | str = "issued") -> Column:
     """1900 plus the first two characters of the issue stamp (NULL stays NULL)."""
     col = F.col(issued) if isinstance(issued, str) else issued
-    return (F.lit(CENTURY) + F.substring(col, 1, 2).cast("int")).cast("int")
+    return (F.lit(CENTURY) + F.substring(col, 1, 2).try_cast("int")).cast("int")
 
 
 # --- account, order and district codes -------------------------------------------

@@ -1,0 +1,55 @@
+"""Spark jobs against the same questions stated in DuckDB SQL over the raw tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from ledgerline import jobs
+from ledgerline.operators import profile, reports
+from ledgerline.plans import loan_features as lf
+from tests.helpers import assert_same_rows
+
+# (job, SQL, rows must come in the SQL's order)
+CASES = {
+    "top_district_by_clients": (jobs.top_district_by_clients, reports.TOP_DISTRICT_BY_CLIENTS_SQL, True),
+    "clients_by_gender": (jobs.clients_by_gender, reports.CLIENTS_BY_GENDER_SQL, False),
+    "client_age": (jobs.client_age, reports.CLIENT_AGE_SQL, False),
+    "client_birth_decode": (jobs.client_birth_decode, reports.CLIENT_BIRTH_DECODE_SQL, False),
+    "card_holder_profile": (jobs.card_holder_profile, reports.CARD_HOLDER_PROFILE_SQL, False),
+    "cards_by_gender_type": (jobs.cards_by_gender_type, reports.CARDS_BY_GENDER_TYPE_SQL, True),
+    "cards_by_age_group_type": (jobs.cards_by_age_group_type, reports.CARDS_BY_AGE_GROUP_TYPE_SQL, True),
+    "cards_by_region_type": (jobs.cards_by_region_type, reports.CARDS_BY_REGION_TYPE_SQL, True),
+    "card_issuance_trend": (jobs.card_issuance_trend, reports.CARD_ISSUANCE_TREND_SQL, False),
+    "reference_orphan_counts": (jobs.reference_orphan_counts, reports.REFERENCE_ORPHAN_COUNTS_SQL, False),
+    "statement_frequency_labels": (jobs.statement_frequency_labels, lf.STATEMENT_FREQUENCY_LABELS_SQL, False),
+    "order_purpose_labels": (jobs.order_purpose_labels, lf.ORDER_PURPOSE_LABELS_SQL, False),
+    "district_measures_clean": (jobs.district_measures_clean, lf.DISTRICT_MEASURES_CLEAN_SQL, False),
+    "loan_default_label": (jobs.loan_default_label, lf.LOAN_DEFAULT_LABEL_SQL, False),
+    "transaction_flags": (jobs.transaction_flags, profile.TRANSACTION_FLAGS_SQL, False),
+    "account_transaction_profile": (jobs.account_transaction_profile, profile.ACCOUNT_TRANSACTION_PROFILE_SQL, False),
+    "amount_match_transactions": (jobs.amount_match_transactions, profile.AMOUNT_MATCH_TRANSACTIONS_SQL, False),
+    "loan_features": (jobs.loan_features, lf.LOAN_FEATURES_SQL, False),
+    "loan_features_account_join": (jobs.loan_features_account_join, lf.LOAN_FEATURES_ACCOUNT_JOIN_SQL, False),
+    "loan_features_without_amount_join": (jobs.loan_features_without_amount_join, lf.LOAN_FEATURES_WITHOUT_AMOUNT_JOIN_SQL, False),
+    "loan_row_multiplicity": (jobs.loan_row_multiplicity, lf.LOAN_ROW_MULTIPLICITY_SQL, False),
+    "label_class_balance": (jobs.label_class_balance, lf.LABEL_CLASS_BALANCE_SQL, False),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_sql(spark, data_root, folder, name):
+    job, sql, ordered = CASES[name]
+    tables_dir = f"{data_root}/{folder}"
+    assert_same_rows(job(spark, tables_dir), tables_dir, sql, ordered=ordered)
+
+
+def test_loan_features_row_count_is_sum_of_multiplicities(spark, sf001):
+    total = jobs.loan_row_multiplicity(spark, sf001).agg({"rows": "sum"}).first()[0]
+    assert jobs.loan_features(spark, sf001).count() == total
+
+
+def test_approx_top_district_within_bound(spark, sf001):
+    exact = jobs.top_district_by_clients(spark, sf001).first()
+    approx = jobs.approx_top_district_by_clients(spark, sf001).first()
+    assert abs(approx.customer_count - exact.customer_count) <= 0.02 * exact.customer_count + 1
