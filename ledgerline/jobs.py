@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.operators import encoding, reports, scaling
 from ledgerline.operators import profile as prof
-from ledgerline.operators import reports
+from ledgerline.plans import feature_sets as fs
 from ledgerline.plans import loan_features as lf
 from ledgerline.sources.schemas import BANK_TABLES
 from ledgerline.sources.tables import read_table, read_tables
@@ -123,3 +124,41 @@ def loan_row_multiplicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lf.label_class_balance(_tables(spark, tables_dir))
+
+
+# --- encoding, scaling and projection -------------------------------------------------
+
+def _prepared(spark: SparkSession, tables_dir: str) -> fs.PreparedFeatures:
+    return fs.prepare(_tables(spark, tables_dir))
+
+
+def model_column_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    schema = lf.loan_features(_tables(spark, tables_dir)).schema
+    return encoding.column_roles_frame(spark, schema)
+
+
+def one_hot_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _prepared(spark, tables_dir).vocabulary
+
+
+def one_hot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _prepared(spark, tables_dir).encoded()
+
+
+def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _prepared(spark, tables_dir).assembled()
+
+
+def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = assemble_features(spark, tables_dir)
+    return scaling.standard_scale(rows, keep=[encoding.LABEL])[0].select("scaled", encoding.LABEL)
+
+
+def minmax_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = assemble_features(spark, tables_dir)
+    return scaling.minmax_scale(rows, keep=[encoding.LABEL])[0].select("scaled", encoding.LABEL)
+
+
+def pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = assemble_features(spark, tables_dir)
+    return scaling.pca_projection(rows, k=2, keep=[encoding.LABEL])[0].select("pca", encoding.LABEL)

@@ -6,6 +6,7 @@ import pytest
 
 from ledgerline import jobs
 from ledgerline.operators import profile, reports
+from ledgerline.plans import feature_sets as fs
 from ledgerline.plans import loan_features as lf
 from tests.helpers import assert_same_rows
 
@@ -33,6 +34,7 @@ CASES = {
     "loan_features_without_amount_join": (jobs.loan_features_without_amount_join, lf.LOAN_FEATURES_WITHOUT_AMOUNT_JOIN_SQL, False),
     "loan_row_multiplicity": (jobs.loan_row_multiplicity, lf.LOAN_ROW_MULTIPLICITY_SQL, False),
     "label_class_balance": (jobs.label_class_balance, lf.LABEL_CLASS_BALANCE_SQL, False),
+    "one_hot_vocabulary": (jobs.one_hot_vocabulary, fs.ONE_HOT_VOCABULARY_SQL, False),
 }
 
 
