@@ -8,8 +8,9 @@ entry points a scheduler or notebook calls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.operators import encoding, reports, scaling
+from ledgerline.operators import encoding, reports, sampling, scaling, smote
 from ledgerline.operators import profile as prof
 from ledgerline.plans import feature_sets as fs
 from ledgerline.plans import loan_features as lf
@@ -162,3 +163,40 @@ def minmax_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = assemble_features(spark, tables_dir)
     return scaling.pca_projection(rows, k=2, keep=[encoding.LABEL])[0].select("pca", encoding.LABEL)
+
+
+# --- splits and rebalancing -----------------------------------------------------------
+
+SPLIT_SEED = 1
+RESAMPLE_SEED = 42
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.train_test_split(assemble_features(spark, tables_dir), seed=SPLIT_SEED)
+
+
+def loan_grouped_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    per_loan = lf.loan_row_multiplicity(_tables(spark, tables_dir))
+    return sampling.split_by_key(
+        per_loan.select("loan_id", F.col("rows").alias("feature_rows")), "loan_id",
+        seed=SPLIT_SEED)
+
+
+def undersample_majority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.undersample(assemble_features(spark, tables_dir), seed=RESAMPLE_SEED)
+
+
+def oversample_minority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.oversample(assemble_features(spark, tables_dir), seed=RESAMPLE_SEED)
+
+
+def smote_minority_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return smote.minority_neighbours(assemble_features(spark, tables_dir), exact=True)
+
+
+def smote_neighbours_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return smote.minority_neighbours(assemble_features(spark, tables_dir), exact=False)
+
+
+def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return smote.smote(assemble_features(spark, tables_dir), seed=RESAMPLE_SEED)
