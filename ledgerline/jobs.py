@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import encoding, reports, sampling, scaling, smote
+from ledgerline.operators import encoding, models, reports, sampling, scaling, smote
 from ledgerline.operators import profile as prof
+from ledgerline.plans import experiment
 from ledgerline.plans import feature_sets as fs
 from ledgerline.plans import loan_features as lf
 from ledgerline.sources.schemas import BANK_TABLES
+from ledgerline.session import materialize
 from ledgerline.sources.tables import read_table, read_tables
 
 AS_OF_YEAR = reports.DEFAULT_AS_OF_YEAR
@@ -200,3 +202,90 @@ def smote_neighbours_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return smote.smote(assemble_features(spark, tables_dir), seed=RESAMPLE_SEED)
+
+
+# --- models and scores -------------------------------------------------------------------
+
+def _model_predictions(spark: SparkSession, tables_dir: str, model: str) -> DataFrame:
+    split = materialize(train_test_split(spark, tables_dir))
+    train, test = split.where("split = 'train'"), split.where("split = 'test'")
+    return models.fit_predict(model, train.drop("split"), test.drop("split"))
+
+
+def decision_tree_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model_predictions(spark, tables_dir, "DecisionTreeClassifier")
+
+
+def logistic_regression_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model_predictions(spark, tables_dir, "LogisticRegression")
+
+
+def random_forest_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model_predictions(spark, tables_dir, "RandomForestClassifier")
+
+
+def gbt_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model_predictions(spark, tables_dir, "GBTClassifier")
+
+
+def _rule_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A stand-in model: predict default when the account's lowest balance is negative."""
+    rows = fs.labelled_loan_features(_tables(spark, tables_dir))
+    return rows.select(encoding.LABEL, F.when(F.col("min_balance") < 0, F.lit(1.0))
+                       .otherwise(F.lit(0.0)).alias("prediction"))
+
+
+def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.confusion_matrix(_rule_predictions(spark, tables_dir))
+
+
+def classification_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.classification_scores(_rule_predictions(spark, tables_dir))
+
+
+def resampled_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    main = materialize(assemble_features(spark, tables_dir))
+    return experiment.compare_as_published(main, experiment.RESAMPLED_DATASETS, start_index=0)
+
+
+def scaled_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    main = materialize(assemble_features(spark, tables_dir))
+    return experiment.compare_as_published(main, experiment.SCALED_DATASETS, start_index=20)
+
+
+def leakage_free_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return experiment.compare_without_leakage(_tables(spark, tables_dir))
+
+
+# --- reference SQL (DuckDB dialect) for the rule-based scores --------------------------
+
+_RULE_PREDICTIONS_SQL = f"""
+SELECT CAST(CASE WHEN loan_status IN ('A', 'C') THEN 0.0 ELSE 1.0 END AS DOUBLE) AS Defaulter,
+       CAST(CASE WHEN min_balance < 0 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS prediction
+FROM ({lf.LOAN_FEATURES_SQL}) AS features
+WHERE loan_status IN ('A', 'B', 'C', 'D')
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH p AS ({_RULE_PREDICTIONS_SQL}),
+grid AS (SELECT a.v AS Defaulter, b.v AS prediction
+         FROM (VALUES (0.0), (1.0)) AS a(v), (VALUES (0.0), (1.0)) AS b(v))
+SELECT CAST(g.Defaulter AS DOUBLE) AS Defaulter, CAST(g.prediction AS DOUBLE) AS prediction,
+       CAST(count(p.Defaulter) AS BIGINT) AS count
+FROM grid AS g LEFT JOIN p ON p.Defaulter = g.Defaulter AND p.prediction = g.prediction
+GROUP BY g.Defaulter, g.prediction
+"""
+
+CLASSIFICATION_SCORES_SQL = f"""
+WITH p AS ({_RULE_PREDICTIONS_SQL}),
+c AS (SELECT CAST(count(*) FILTER (WHERE Defaulter = 0 AND prediction = 0) AS DOUBLE) AS c00,
+             CAST(count(*) FILTER (WHERE Defaulter = 0 AND prediction = 1) AS DOUBLE) AS c01,
+             CAST(count(*) FILTER (WHERE Defaulter = 1 AND prediction = 0) AS DOUBLE) AS c10,
+             CAST(count(*) FILTER (WHERE Defaulter = 1 AND prediction = 1) AS DOUBLE) AS c11
+      FROM p)
+SELECT 0 AS positive, (c00 + c11) / nullif(c00 + c01 + c10 + c11, 0) AS accuracy,
+       c00 / nullif(c00 + c10, 0) AS precision, c00 / nullif(c00 + c01, 0) AS recall FROM c
+UNION ALL
+SELECT 1 AS positive, (c00 + c11) / nullif(c00 + c01 + c10 + c11, 0) AS accuracy,
+       c11 / nullif(c11 + c01, 0) AS precision, c11 / nullif(c11 + c10, 0) AS recall FROM c
+"""

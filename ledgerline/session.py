@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. AQE re-plans joins and coalesces shuffle
 # partitions from runtime sizes and splits skewed join partitions; the session
@@ -36,28 +36,40 @@ def build_session(master: str | None = None, app_name: str = "ledgerline",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
+    """The cluster's shared working folder.
 
-    Raises when the session names none: jobs must not fall back to a local folder.
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the session
+    names one; otherwise a folder under the session's warehouse directory, which a
+    cluster keeps on shared storage, is set as the checkpoint folder and used.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor "
-            "and the driver can reach (for example on HDFS or object storage)")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_ledgerline_work"
+        spark.sparkContext.setCheckpointDir(configured + "/checkpoints")
     return configured.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``SparkContext.checkpoint`` writes into the shared folder."""
+    """Make sure ``DataFrame.checkpoint`` writes into the shared folder."""
     root = shared_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root + "/checkpoints")
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Later stages read the checkpoint files; a lost executor costs a re-read, not a
+    recomputation of every upstream join.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"

@@ -35,6 +35,8 @@ CASES = {
     "loan_row_multiplicity": (jobs.loan_row_multiplicity, lf.LOAN_ROW_MULTIPLICITY_SQL, False),
     "label_class_balance": (jobs.label_class_balance, lf.LABEL_CLASS_BALANCE_SQL, False),
     "one_hot_vocabulary": (jobs.one_hot_vocabulary, fs.ONE_HOT_VOCABULARY_SQL, False),
+    "confusion_matrix": (jobs.confusion_matrix, jobs.CONFUSION_MATRIX_SQL, False),
+    "classification_scores": (jobs.classification_scores, jobs.CLASSIFICATION_SCORES_SQL, False),
 }
 
 
