@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.operators import encoding, models, reports, sampling, scaling, smote
 from ledgerline.operators import profile as prof
-from ledgerline.plans import experiment
+from ledgerline.plans import experiment, pipeline
 from ledgerline.plans import feature_sets as fs
 from ledgerline.plans import loan_features as lf
+from ledgerline.session import materialize, run_dir
+from ledgerline.sources import csv_io, jdbc, schemas, table_io
 from ledgerline.sources.schemas import BANK_TABLES
-from ledgerline.session import materialize
 from ledgerline.sources.tables import read_table, read_tables
 
 AS_OF_YEAR = reports.DEFAULT_AS_OF_YEAR
@@ -289,3 +291,78 @@ UNION ALL
 SELECT 1 AS positive, (c00 + c11) / nullif(c00 + c01 + c10 + c11, 0) AS accuracy,
        c11 / nullif(c11 + c01, 0) AS precision, c11 / nullif(c11 + c10, 0) AS recall FROM c
 """
+
+
+# --- files, tables and databases ---------------------------------------------------------
+
+DEFAULT_JDBC_URL = "jdbc:derby:memory:ledgerline;create=true"
+
+
+def comma_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standing orders through a comma-separated file and back, value for value."""
+    path = run_dir(spark, "comma_csv_roundtrip") + "/orderlist"
+    csv_io.write_csv(read_table(spark, tables_dir, "orderlist"), path, sep=",")
+    return csv_io.read_csv(spark, path, schemas.ORDERLIST, sep=",")
+
+
+def semicolon_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions through a semicolon-separated file and back, value for value."""
+    path = run_dir(spark, "semicolon_csv_roundtrip") + "/trans"
+    csv_io.write_csv(read_table(spark, tables_dir, "trans"), path, sep=";")
+    return csv_io.read_csv(spark, path, schemas.TRANS, sep=";")
+
+
+def keyless_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts exported without their key column, then read back."""
+    path = run_dir(spark, "keyless_csv_export") + "/account"
+    csv_io.write_csv(read_table(spark, tables_dir, "account").drop("account_id"), path)
+    rest = T.StructType([f for f in schemas.ACCOUNT.fields if f.name != "account_id"])
+    return csv_io.read_csv(spark, path, rest)
+
+
+def numbered_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Districts exported with a leading 0-based row number, in district order."""
+    path = run_dir(spark, "numbered_csv_export") + "/district"
+    districts = read_table(spark, tables_dir, "district").select(
+        "district_id", "district_name", "region")
+    csv_io.write_csv(csv_io.with_row_index(districts, ["district_id"]), path)
+    schema = T.StructType([T.StructField("index", T.LongType()),
+                           *[f for f in schemas.DISTRICT.fields
+                             if f.name in ("district_id", "district_name", "region")]])
+    return csv_io.read_csv(spark, path, schema)
+
+
+def table_replace_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A named table written twice; the second write replaces the first entirely."""
+    loan = read_table(spark, tables_dir, "loan")
+    location = run_dir(spark, "table_replace_write") + "/loan_copy"
+    table_io.replace_table(loan.where(F.col("loan_id") % 2 == 1), "loan_copy", location)
+    return table_io.replace_table(loan, "loan_copy", location)
+
+
+def jdbc_table_roundtrip(spark: SparkSession, tables_dir: str,
+                         url: str = DEFAULT_JDBC_URL) -> DataFrame:
+    """Clients written to a database table (replacing it) and read back."""
+    return jdbc.roundtrip(read_table(spark, tables_dir, "client"), url, "client",
+                          partition_column="client_id")
+
+
+# --- the pipeline ------------------------------------------------------------------------
+
+def customer_card_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven reports written as tables, returned in one long form."""
+    return pipeline.write_reports(_tables(spark, tables_dir),
+                                  run_dir(spark, "customer_card_reports"), AS_OF_YEAR)
+
+
+def loan_feature_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The encoded feature table and its three rebalanced versions, written as CSV."""
+    return pipeline.build_feature_sets(_tables(spark, tables_dir),
+                                       run_dir(spark, "loan_feature_build"))
+
+
+def default_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 28 scores of four classifiers on seven datasets read back from files."""
+    out = run_dir(spark, "default_model_comparison")
+    pipeline.build_feature_sets(_tables(spark, tables_dir), out)
+    return pipeline.compare_models_from_files(spark, out)
