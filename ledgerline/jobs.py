@@ -19,7 +19,8 @@ from ledgerline.plans import loan_features as lf
 from ledgerline.session import materialize, run_dir
 from ledgerline.sources import csv_io, jdbc, schemas, table_io
 from ledgerline.sources.schemas import BANK_TABLES
-from ledgerline.sources.tables import read_table, read_tables
+from ledgerline.sources.tables import read_table, read_tables, table_path
+from ledgerline.streaming import transactions as stream_tx
 
 AS_OF_YEAR = reports.DEFAULT_AS_OF_YEAR
 
@@ -366,3 +367,23 @@ def default_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "default_model_comparison")
     pipeline.build_feature_sets(_tables(spark, tables_dir), out)
     return pipeline.compare_models_from_files(spark, out)
+
+
+# --- streaming ---------------------------------------------------------------------------
+
+def streaming_account_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The account profile kept by a streaming job over the transaction files."""
+    work = run_dir(spark, "streaming_account_profile")
+    query = stream_tx.start_account_profile(spark, table_path(tables_dir, "trans"),
+                                            work + "/profile", work + "/checkpoint")
+    stream_tx.run_to_end(query)
+    return spark.read.parquet(work + "/profile")
+
+
+def streaming_trans_dedup_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions loaded by a streaming job that keeps each id once."""
+    work = run_dir(spark, "streaming_trans_dedup_load")
+    query = stream_tx.start_dedup_load(spark, table_path(tables_dir, "trans"),
+                                       work + "/trans", work + "/checkpoint")
+    stream_tx.run_to_end(query)
+    return stream_tx.loaded_transactions(spark, work + "/trans")
