@@ -135,7 +135,10 @@ def label_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- encoding, scaling and projection -------------------------------------------------
 
 def _prepared(spark: SparkSession, tables_dir: str) -> fs.PreparedFeatures:
-    return fs.prepare(_tables(spark, tables_dir))
+    """Labelled feature rows, computed once: the vocabulary fit and the encoding
+    both read them."""
+    tables = _tables(spark, tables_dir)
+    return fs.prepare(tables, rows=materialize(fs.labelled_loan_features(tables)))
 
 
 def model_column_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,23 +191,28 @@ def loan_grouped_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def undersample_majority(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampling.undersample(assemble_features(spark, tables_dir), seed=RESAMPLE_SEED)
+    rows = materialize(assemble_features(spark, tables_dir))
+    return sampling.undersample(rows, seed=RESAMPLE_SEED)
 
 
 def oversample_minority(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampling.oversample(assemble_features(spark, tables_dir), seed=RESAMPLE_SEED)
+    rows = materialize(assemble_features(spark, tables_dir))
+    return sampling.oversample(rows, seed=RESAMPLE_SEED)
 
 
 def smote_minority_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return smote.minority_neighbours(assemble_features(spark, tables_dir), exact=True)
+    rows = materialize(assemble_features(spark, tables_dir))
+    return smote.minority_neighbours(rows, exact=True)
 
 
 def smote_neighbours_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return smote.minority_neighbours(assemble_features(spark, tables_dir), exact=False)
+    rows = materialize(assemble_features(spark, tables_dir))
+    return smote.minority_neighbours(rows, exact=False)
 
 
 def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return smote.smote(assemble_features(spark, tables_dir), seed=RESAMPLE_SEED)
+    rows = materialize(assemble_features(spark, tables_dir))
+    return smote.smote(rows, seed=RESAMPLE_SEED)
 
 
 # --- models and scores -------------------------------------------------------------------

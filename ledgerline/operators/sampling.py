@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerline.session import materialize
+
 LABEL = "Defaulter"
 
 # Copies of one row are materialised in chunks of at most this many rows.
@@ -169,8 +171,9 @@ def undersample(rows: DataFrame, seed: int = 42, label: str = LABEL,
     if n_lo == n_hi:
         return rows.select(*cols)
     minority = rows.where(F.col(label) == lo).select(*cols)
-    majority = occurrences(rows.where(F.col(label) == hi), cols).withColumn(
-        _U, uniform(seed, "undersample", _H1, _H2, _OCC))
+    # Read twice (bucket counts, then the selection): computed once.
+    majority = materialize(occurrences(rows.where(F.col(label) == hi), cols).withColumn(
+        _U, uniform(seed, "undersample", _H1, _H2, _OCC)))
     kept = smallest(majority, _U, [_H1, _H2, _OCC], n_hi, n_lo).select(*cols)
     return minority.unionByName(kept)
 
@@ -191,8 +194,8 @@ def oversample(rows: DataFrame, seed: int = 42, label: str = LABEL,
     original = rows.select(*cols, F.lit(False).alias(added_col))
     if n_lo == n_hi:
         return original
-    minority = occurrences(rows.where(F.col(label) == lo), cols).withColumn(
-        _U, uniform(seed, "oversample-rank", _H1, _H2, _OCC))
+    minority = materialize(occurrences(rows.where(F.col(label) == lo), cols).withColumn(
+        _U, uniform(seed, "oversample-rank", _H1, _H2, _OCC)))
     numbered = ranked(minority, _U, [_H1, _H2, _OCC], n_lo)
     copies = _draw_counts(rows.sparkSession, n_hi - n_lo, n_lo, seed, "oversample-draw")
     picked = numbered.join(copies, "__rank", "inner")

@@ -21,7 +21,8 @@ Plan shape, chosen for scale:
 * the transaction join is split into an inner join for loans with at least one
   match and a pass-through for the rest. A left outer join cannot split a skewed
   right side, an inner join can, so AQE's skew-join handling spreads a hot
-  amount (or a hot account) over many tasks instead of one.
+  amount (or a hot account) over many tasks instead of one. The per-loan rows
+  both halves start from are checkpointed once, so ``trans`` is aggregated once.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from ledgerline.functions import codes
 from ledgerline.operators.profile import ACCOUNT_TRANSACTION_PROFILE_SQL as _PROFILE_SQL
 from ledgerline.operators.profile import (PROFILE_COLUMNS, account_transaction_profile,
                                           integral_amount_key)
+from ledgerline.session import materialize
 from ledgerline.sources.schemas import MONEY
 
 TRANS_JOINS = ("amount", "account", "none")
@@ -160,6 +162,9 @@ def loan_features(tables: dict[str, DataFrame], trans_join: str = "amount",
         counts = matched.groupBy(F.col("t_key").alias("m_account_id")).agg(
             F.count(F.lit(1)).alias("n_matches"))
         base = base.join(counts, F.col("account_id") == F.col("m_account_id"), "left")
+        # Both halves of the transaction join start from these per-loan rows; they
+        # are computed once (one pass over trans for the profile and the counts).
+        base = materialize(base)
     chain = (base
              .join(_orders(tables), F.col("account_id") == F.col("o_account_id"), "left")
              .join(_dispositions(tables), F.col("account_id") == F.col("r_account_id"), "left"))

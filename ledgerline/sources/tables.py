@@ -18,11 +18,10 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one bank table ``<folder>/<name>.parquet`` with its declared columns.
 
-    Columns are selected by name, so files carrying extra columns still load.
+    The declared schema is given to the reader, so no file footer is read to infer
+    one and only the declared columns are ever scanned.
     """
-    schema = SCHEMAS[name]
-    df = spark.read.parquet(table_path(folder, name))
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
