@@ -132,6 +132,10 @@ def label_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lf.label_class_balance(_tables(spark, tables_dir))
 
 
+def loan_profile_before_grant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lf.loan_profile_before_grant(_tables(spark, tables_dir, "loan", "account", "trans"))
+
+
 # --- encoding, scaling and projection -------------------------------------------------
 
 def _prepared(spark: SparkSession, tables_dir: str) -> fs.PreparedFeatures:

@@ -34,7 +34,7 @@ from pyspark.sql.window import Window
 from ledgerline.functions import codes
 from ledgerline.operators.profile import ACCOUNT_TRANSACTION_PROFILE_SQL as _PROFILE_SQL
 from ledgerline.operators.profile import (PROFILE_COLUMNS, account_transaction_profile,
-                                          integral_amount_key)
+                                          integral_amount_key, profile_aggregates)
 from ledgerline.session import materialize
 from ledgerline.sources.schemas import MONEY
 
@@ -223,6 +223,32 @@ def label_class_balance(tables: dict[str, DataFrame]) -> DataFrame:
                                 F.col("rows") / labelled).cast("double").alias("share"))
 
 
+def loan_profile_before_grant(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per loan, its account's transaction profile over transactions dated strictly
+    before the loan's grant date, so the profile cannot reveal the loan's outcome.
+
+    One row per loan row; a loan without earlier transactions (or without an
+    account) has ``num_trans`` 0 and NULL for the other profile columns. Dates are
+    packed YYMMDD numbers of one century, so they compare as numbers.
+
+    Transactions meet loans on the account id in an inner join (AQE can split a
+    hot account's side), then partial aggregation per loan reduces them.
+    """
+    loans = tables["loan"].select("loan_id", F.col("account_id").alias("l_account_id"),
+                                  F.col("date").alias("grant_date"))
+    known = tables["account"].select(F.col("account_id").alias("k_account_id")).distinct()
+    trans = tables["trans"].select("account_id", "date", "type", "operation", "amount",
+                                   "balance", "bank")
+    earlier = (loans.join(known, F.col("l_account_id") == F.col("k_account_id"), "inner")
+               .join(trans, (F.col("l_account_id") == F.col("account_id"))
+                     & (F.col("date") < F.col("grant_date")), "inner")
+               .groupBy("loan_id").agg(*profile_aggregates()))
+    out = tables["loan"].select("loan_id", "account_id").join(earlier, "loan_id", "left")
+    return out.select("loan_id", "account_id",
+                      F.coalesce("num_trans", F.lit(0)).cast("bigint").alias("num_trans"),
+                      *[c for c in PROFILE_COLUMNS if c != "num_trans"])
+
+
 # --- reference SQL (DuckDB dialect) ---------------------------------------------------
 # The feature query as one SQL statement over the raw tables, in the shape the
 # original pipeline wrote it (every join spelled out, the profile as a subquery).
@@ -357,3 +383,36 @@ SELECT Defaulter, rows,
          AS share
 FROM counts
 """
+
+LOAN_PROFILE_BEFORE_GRANT_SQL = f"""
+WITH earlier AS (
+  SELECT l.loan_id,
+         CAST(count(*) AS BIGINT) AS num_trans,
+         CAST(sum(CASE WHEN lower(t.type) = 'prijem' THEN t.amount ELSE -t.amount END)
+              AS DECIMAL(24,2)) AS total_actual_amount,
+         CAST(min(t.balance) AS DECIMAL(14,2)) AS min_balance,
+         CAST(count(*) FILTER (WHERE lower(t.type) = 'prijem') AS BIGINT) AS type_credit,
+         CAST(count(*) FILTER (WHERE lower(t.type) = 'vydaj') AS BIGINT) AS type_withdrawal,
+         CAST(count(*) FILTER (WHERE lower(t.operation) = 'vyber kartou') AS BIGINT)
+           AS operation_cc_withdrawal,
+         CAST(count(*) FILTER (WHERE lower(t.operation) = 'vklad') AS BIGINT)
+           AS operation_credit_in_cash,
+         CAST(count(*) FILTER (WHERE lower(t.operation) = 'prevod z uctu') AS BIGINT)
+           AS operation_col_other_bank,
+         CAST(count(*) FILTER (WHERE lower(t.operation) = 'vyber') AS BIGINT)
+           AS operation_withdrawal_cash,
+         CAST(count(*) FILTER (WHERE lower(t.operation) = 'prevod na ucet') AS BIGINT)
+           AS operation_remittance_other_bank,
+         CAST(count(*) FILTER (WHERE t.operation IS NULL) AS BIGINT) AS operation_interest_credit,
+         CASE WHEN count(t.bank) > 0 THEN 'Partner' ELSE 'Single' END AS account_type
+  FROM loan AS l
+  JOIN (SELECT DISTINCT account_id FROM account) AS a ON l.account_id = a.account_id
+  JOIN trans AS t ON t.account_id = l.account_id AND t.date < l.date
+  GROUP BY l.loan_id)
+SELECT l.loan_id, l.account_id, CAST(coalesce(e.num_trans, 0) AS BIGINT) AS num_trans,
+       e.total_actual_amount, e.min_balance, e.type_credit, e.type_withdrawal,
+       e.operation_cc_withdrawal, e.operation_credit_in_cash, e.operation_col_other_bank,
+       e.operation_withdrawal_cash, e.operation_remittance_other_bank,
+       e.operation_interest_credit, e.account_type
+FROM loan AS l LEFT JOIN earlier AS e ON l.loan_id = e.loan_id
+"""
