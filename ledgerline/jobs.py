@@ -389,7 +389,7 @@ def streaming_account_profile(spark: SparkSession, tables_dir: str) -> DataFrame
     query = stream_tx.start_account_profile(spark, table_path(tables_dir, "trans"),
                                             work + "/profile", work + "/checkpoint")
     stream_tx.run_to_end(query)
-    return spark.read.parquet(work + "/profile")
+    return stream_tx.current_profile(spark, work + "/profile")
 
 
 def streaming_trans_dedup_load(spark: SparkSession, tables_dir: str) -> DataFrame:

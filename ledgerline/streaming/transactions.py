@@ -6,9 +6,10 @@ progress in a checkpoint folder, so a stopped job restarts where it left off
 without losing or double counting rows.
 
 * :func:`start_account_profile` keeps the per-account profile as streaming
-  aggregation state (no watermark: late rows count in full). After every
-  micro-batch the complete profile is published as a whole, so a replayed batch
-  rewrites the same snapshot instead of adding to it.
+  aggregation state (no watermark: late rows count in full). Every micro-batch
+  writes only the accounts it changed, into its own partition of a change log
+  (dynamic partition overwrite, so a replayed batch rewrites its partition).
+  :func:`current_profile` reads the newest change of every account.
 * :func:`start_dedup_load` appends each transaction id once to a target table.
   Every micro-batch drops ids seen in the batch before or in any committed
   batch (an anti-join against the target), then writes its rows into the
@@ -53,19 +54,30 @@ def _trigger(writer, available_now: bool):
 def start_account_profile(spark: SparkSession, source: str, target: str, checkpoint: str,
                           max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
-    """Start the streaming profile; the current profile is always at ``target``."""
+    """Start the streaming profile; its change log is at ``target``."""
     profile = read_transactions(spark, source, max_files_per_trigger).groupBy(
         "account_id").agg(*profile_aggregates())
 
-    def publish_snapshot(batch: DataFrame, batch_id: int) -> None:
-        table_io.publish(batch, target)
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH_COLUMN).parquet(target))
 
-    writer = (profile.writeStream.outputMode("complete")
+    writer = (profile.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(publish_snapshot))
+              .foreachBatch(write_changes))
     return _trigger(writer, available_now).start()
 
 
+def current_profile(spark: SparkSession, target: str) -> DataFrame:
+    """The latest profile row of every account in the change log at ``target``."""
+    log = spark.read.parquet(target)
+    columns = [c for c in log.columns if c not in ("account_id", BATCH_COLUMN)]
+    latest = log.groupBy("account_id").agg(
+        F.max_by(F.struct(*columns), F.col(BATCH_COLUMN)).alias("latest"))
+    return latest.select("account_id", *[F.col("latest")[c].alias(c) for c in columns])
+
+
 def start_dedup_load(spark: SparkSession, source: str, target: str, checkpoint: str,
                      max_files_per_trigger: int | None = None,
                      available_now: bool = True) -> StreamingQuery:

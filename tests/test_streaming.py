@@ -37,7 +37,7 @@ def test_profile_survives_restart(spark, odd_dir):
         part.coalesce(1).write.parquet(f"{landing}/part{i}")
     stream_tx.run_to_end(stream_tx.start_account_profile(
         spark, f"{landing}/part*", target, ckpt, max_files_per_trigger=1))
-    got = sorted(normalise(spark.read.parquet(target).collect()))
+    got = sorted(normalise(stream_tx.current_profile(spark, target).collect()))
     want = sorted(normalise(jobs.account_transaction_profile(spark, odd_dir).collect()))
     assert got == want
 
