@@ -26,3 +26,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, name) for name in names}
+
+
+def register_views(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
+    """Register the bank tables as temporary views, for ``spark.sql`` queries.
+
+    ``spark.sql`` over these views goes through the same Catalyst plans as the
+    DataFrame jobs, with the same pruning and pushdown into the Parquet scans.
+    """
+    tables = read_tables(spark, folder, *(names or tuple(SCHEMAS)))
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return tables

@@ -79,3 +79,11 @@ def test_publish_replaces_whole(spark):
     assert table_io.publish(spark.range(10).toDF("x"), path) == 10
     assert table_io.publish(spark.range(3).toDF("x"), path) == 3
     assert spark.read.parquet(path).count() == 3
+
+
+def test_sql_over_registered_views(spark, sf001):
+    from ledgerline.sources.tables import register_views
+    register_views(spark, sf001)
+    by_sql = spark.sql("SELECT account_id, count(*) AS n FROM trans GROUP BY account_id")
+    by_job = jobs.account_transaction_profile(spark, sf001).select("account_id", "num_trans")
+    assert Counter(map(tuple, by_sql.collect())) == Counter(map(tuple, by_job.collect()))
