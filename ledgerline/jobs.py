@@ -1,8 +1,10 @@
 """Runnable jobs: each takes a session and the folder holding the bank tables.
 
-Every function reads the Parquet tables it needs from ``tables_dir`` and returns
-a lazy DataFrame; nothing runs until the caller acts on it. These are the
-entry points a scheduler or notebook calls.
+Every function reads the Parquet tables it needs from ``tables_dir`` and returns a
+DataFrame. Reports and transformations stay lazy; jobs that fit models, write
+files or checkpoint an intermediate result run those steps when called and
+return a DataFrame over what they wrote. These are the entry points a scheduler
+or notebook calls.
 """
 
 from __future__ import annotations
@@ -146,8 +148,7 @@ def _prepared(spark: SparkSession, tables_dir: str) -> fs.PreparedFeatures:
 
 
 def model_column_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    schema = lf.loan_features(_tables(spark, tables_dir)).schema
-    return encoding.column_roles_frame(spark, schema)
+    return encoding.column_roles_frame(spark, lf.feature_schema(_tables(spark, tables_dir)))
 
 
 def one_hot_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from ledgerline.functions import codes
 from ledgerline.operators import encoding
 from ledgerline.operators.encoding import LABEL, ColumnRoles, Level
 from ledgerline.plans.loan_features import LOAN_FEATURES_SQL as _FEATURES_SQL
-from ledgerline.plans.loan_features import loan_features
+from ledgerline.plans.loan_features import feature_schema, loan_features
 
 
 @dataclass
@@ -55,7 +55,7 @@ def prepare(tables: dict[str, DataFrame], trans_join: str = "amount",
     """Label, assign roles and fit the vocabulary (on ``rows`` if given)."""
     labelled_rows = rows if rows is not None else labelled_loan_features(
         tables, trans_join, keep_loan_id)
-    schema = loan_features(tables, trans_join=trans_join).schema
+    schema = feature_schema(tables)
     roles = encoding.column_roles(schema)
     vocab = encoding.fit_vocabulary(labelled_rows, roles.categorical)
     return PreparedFeatures(labelled_rows, roles, vocab)

@@ -151,9 +151,19 @@ def _final_columns(df: DataFrame, amount, balance, keep_loan_id: bool) -> DataFr
     return df.select(*(["loan_id"] if keep_loan_id else []), *selected)
 
 
+def feature_schema(tables: dict[str, DataFrame]):
+    """The loan feature table's schema (the same for every ``trans_join``), without
+    running anything."""
+    return loan_features(tables, trans_join="none").schema
+
+
 def loan_features(tables: dict[str, DataFrame], trans_join: str = "amount",
                   keep_loan_id: bool = False) -> DataFrame:
-    """The loan feature table (44 columns, plus ``loan_id`` first if asked)."""
+    """The loan feature table (44 columns, plus ``loan_id`` first if asked).
+
+    With a transaction join, the per-loan rows are checkpointed when this is
+    called (one job); the rest stays lazy.
+    """
     if trans_join not in TRANS_JOINS:
         raise ValueError(f"trans_join must be one of {TRANS_JOINS}, got {trans_join!r}")
     base = _loan_accounts(tables)
