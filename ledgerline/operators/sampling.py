@@ -49,17 +49,21 @@ def expand_counts(df: DataFrame, count_col: str, index_col: str,
                   chunk: int = EXPANSION_CHUNK) -> DataFrame:
     """Repeat each row ``count_col`` times with ``index_col`` = 0..count-1.
 
-    Large counts are cut into chunks that are redistributed before expanding, so
-    one row with a huge count is spread over many tasks.
+    Rows with at most ``chunk`` copies expand where they are. Larger counts are
+    cut into chunks that are redistributed before expanding, so one row with a
+    huge count is spread over many tasks.
     """
     n = F.col(count_col)
-    chunked = df.withColumn("__chunk", F.explode(F.sequence(
+    small = df.where(n <= chunk).withColumn(
+        index_col, F.explode(F.sequence(F.lit(0).cast("bigint"), n.cast("bigint") - 1)))
+    chunked = df.where(n > chunk).withColumn("__chunk", F.explode(F.sequence(
         F.lit(0).cast("bigint"), F.floor((n - 1) / chunk).cast("bigint"))))
     spread = chunked.repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("__chunk")))
     start = F.col("__chunk") * chunk
     stop = F.least(n, start + chunk) - 1
-    return (spread.withColumn(index_col, F.explode(F.sequence(start, stop)))
-            .drop("__chunk"))
+    large = (spread.withColumn(index_col, F.explode(F.sequence(start, stop)))
+             .drop("__chunk"))
+    return small.unionByName(large)
 
 
 def occurrences(rows: DataFrame, cols: list[str]) -> DataFrame:

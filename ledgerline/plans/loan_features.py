@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerline.functions import codes
+from ledgerline.operators.joins import left_join_splittable
 from ledgerline.operators.profile import ACCOUNT_TRANSACTION_PROFILE_SQL as _PROFILE_SQL
 from ledgerline.operators.profile import (PROFILE_COLUMNS, account_transaction_profile,
                                           integral_amount_key, profile_aggregates)
@@ -126,8 +127,8 @@ def _dispositions(tables: dict[str, DataFrame]) -> DataFrame:
                                      F.col("birth_number").alias("client_birthdate"))
     card = tables["card"].select(F.col("disp_id").alias("k_disp_id"),
                                  F.col("type").alias("k_type"))
-    return (rel.join(client, F.col("r_client_id") == F.col("c_client_id"), "left")
-            .join(card, F.col("r_disp_id") == F.col("k_disp_id"), "left")
+    holders = rel.join(client, F.col("r_client_id") == F.col("c_client_id"), "left")
+    return (left_join_splittable(holders, card, F.col("r_disp_id") == F.col("k_disp_id"))
             .select("r_account_id", "disp_type", "client_birthdate", "k_type"))
 
 
@@ -154,32 +155,36 @@ def _final_columns(df: DataFrame, amount, balance, keep_loan_id: bool) -> DataFr
 def feature_schema(tables: dict[str, DataFrame]):
     """The loan feature table's schema (the same for every ``trans_join``), without
     running anything."""
-    return loan_features(tables, trans_join="none").schema
+    return loan_features(tables, trans_join="none", checkpoint=False).schema
 
 
 def loan_features(tables: dict[str, DataFrame], trans_join: str = "amount",
-                  keep_loan_id: bool = False) -> DataFrame:
+                  keep_loan_id: bool = False, checkpoint: bool = True) -> DataFrame:
     """The loan feature table (44 columns, plus ``loan_id`` first if asked).
 
-    With a transaction join, the per-loan rows are checkpointed when this is
-    called (one job); the rest stays lazy.
+    Intermediate results that later steps read twice are checkpointed when this
+    is called (``checkpoint=False`` keeps everything lazy and recomputes them).
     """
     if trans_join not in TRANS_JOINS:
         raise ValueError(f"trans_join must be one of {TRANS_JOINS}, got {trans_join!r}")
+    keep = materialize if checkpoint else (lambda df: df)
     base = _loan_accounts(tables)
     if trans_join != "none":
         matched = _matched_transactions(tables["trans"], trans_join)
         counts = matched.groupBy(F.col("t_key").alias("m_account_id")).agg(
             F.count(F.lit(1)).alias("n_matches"))
         base = base.join(counts, F.col("account_id") == F.col("m_account_id"), "left")
-        # Both halves of the transaction join start from these per-loan rows; they
-        # are computed once (one pass over trans for the profile and the counts).
-        base = materialize(base)
-    chain = (base
-             .join(_orders(tables), F.col("account_id") == F.col("o_account_id"), "left")
-             .join(_dispositions(tables), F.col("account_id") == F.col("r_account_id"), "left"))
+    # Every later join reads these per-loan rows twice (its matched and unmatched
+    # halves), so they are computed once: one pass over trans for the profile.
+    base = keep(base)
+    # Orders and dispositions multiply rows; a hot account among them is split.
+    with_orders = left_join_splittable(base, _orders(tables),
+                                       F.col("account_id") == F.col("o_account_id"))
+    chain = left_join_splittable(with_orders, _dispositions(tables),
+                                 F.col("account_id") == F.col("r_account_id"))
     if trans_join == "none":
         return _final_columns(chain, F.lit(0), F.lit(0), keep_loan_id)
+    chain = keep(chain)
     unmatched = _final_columns(chain.where(F.col("n_matches").isNull()), F.lit(0), F.lit(0),
                                keep_loan_id)
     with_rows = (chain.where(F.col("n_matches").isNotNull())
