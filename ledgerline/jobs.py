@@ -34,80 +34,98 @@ def _tables(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, Data
 # --- reports -----------------------------------------------------------------------
 
 def top_district_by_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The district name with the most distinct clients living in it (ties: first name)."""
     t = _tables(spark, tables_dir, "client", "district")
     return reports.top_district_by_clients(t["client"], t["district"])
 
 
 def approx_top_district_by_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As top_district_by_clients, counting clients with a HyperLogLog sketch."""
     t = _tables(spark, tables_dir, "client", "district")
     return reports.approx_top_district_by_clients(t["client"], t["district"])
 
 
 def clients_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client rows per gender decoded from the birth number."""
     return reports.clients_by_gender(read_table(spark, tables_dir, "client"))
 
 
 def client_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's birth year (text) and age in whole years at the as-of year."""
     return reports.client_age(read_table(spark, tables_dir, "client"), AS_OF_YEAR)
 
 
 def client_birth_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's six-digit birth number, gender, birth year, age and age band."""
     return reports.client_birth_decode(read_table(spark, tables_dir, "client"), AS_OF_YEAR)
 
 
 def card_holder_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per card with its holder's gender, age band, home district and region."""
     t = _tables(spark, tables_dir, "card", "relationship", "client", "district")
     return reports.card_holder_profile(t["card"], t["relationship"], t["client"],
                                        t["district"], AS_OF_YEAR)
 
 
 def cards_by_gender_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards per holder gender and card type, ordered by type then gender."""
     return reports.cards_by_gender_type(card_holder_profile(spark, tables_dir))
 
 
 def cards_by_age_group_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards per holder age band and card type, ordered by both."""
     return reports.cards_by_age_group_type(card_holder_profile(spark, tables_dir))
 
 
 def cards_by_region_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards per holder's home region and card type, by type then count descending."""
     return reports.cards_by_region_type(card_holder_profile(spark, tables_dir))
 
 
 def card_issuance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards issued per holder's district name, issue year and card type."""
     return reports.card_issuance_trend(card_holder_profile(spark, tables_dir))
 
 
 def reference_orphan_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULL references and dangling references of every foreign reference."""
     return reports.reference_orphan_counts(_tables(spark, tables_dir))
 
 
 # --- codes and transaction profiles ---------------------------------------------------
 
 def statement_frequency_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's statement frequency code as its English label."""
     return lf.statement_frequency_labels(read_table(spark, tables_dir, "account"))
 
 
 def order_purpose_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each standing order's purpose code as its English label ('others' otherwise)."""
     return lf.order_purpose_labels(read_table(spark, tables_dir, "orderlist"))
 
 
 def district_measures_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two district measures held as text, as numbers ('?' gives 0.0)."""
     return lf.district_measures_clean(read_table(spark, tables_dir, "district"))
 
 
 def loan_default_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each loan's default label from its status code (case-sensitive)."""
     return lf.loan_default_label(read_table(spark, tables_dir, "loan"))
 
 
 def transaction_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every transaction's signed amount and 0/1 type and operation flags."""
     return prof.transaction_flags(read_table(spark, tables_dir, "trans"))
 
 
 def account_transaction_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, the summary of its whole transaction history."""
     return prof.account_transaction_profile(read_table(spark, tables_dir, "trans"))
 
 
 def amount_match_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, the transactions whose amount equals the account id."""
     t = _tables(spark, tables_dir, "account", "trans")
     return prof.amount_match_transactions(t["account"], t["trans"])
 
@@ -115,26 +133,32 @@ def amount_match_transactions(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- loan features -----------------------------------------------------------------
 
 def loan_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 44-column loan feature table, joining transactions whose amount equals the account id."""
     return lf.loan_features(_tables(spark, tables_dir), trans_join="amount")
 
 
 def loan_features_account_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loan feature table joining every transaction of the loan's account."""
     return lf.loan_features(_tables(spark, tables_dir), trans_join="account")
 
 
 def loan_features_without_amount_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loan feature table without transaction rows (amount and balance 0)."""
     return lf.loan_features(_tables(spark, tables_dir), trans_join="none")
 
 
 def loan_row_multiplicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loan, the counts whose product is its number of feature rows."""
     return lf.loan_row_multiplicity(_tables(spark, tables_dir))
 
 
 def label_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows per default label: the class sizes the resamplers balance."""
     return lf.label_class_balance(_tables(spark, tables_dir))
 
 
 def loan_profile_before_grant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loan, the transaction profile over transactions before its grant date."""
     return lf.loan_profile_before_grant(_tables(spark, tables_dir, "loan", "account", "trans"))
 
 
@@ -148,32 +172,39 @@ def _prepared(spark: SparkSession, tables_dir: str) -> fs.PreparedFeatures:
 
 
 def model_column_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feature column's modelling role (key, dropped, categorical, numeric, label)."""
     return encoding.column_roles_frame(spark, lf.feature_schema(_tables(spark, tables_dir)))
 
 
 def one_hot_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every level of the eight categorical feature columns with its dummy column name."""
     return _prepared(spark, tables_dir).vocabulary
 
 
 def one_hot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The encoded feature table: numerics (NULL as 0), the label, one 0/1 column per level."""
     return _prepared(spark, tables_dir).encoded()
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each labelled feature row packed into one numeric vector beside its label."""
     return _prepared(spark, tables_dir).assembled()
 
 
 def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature vectors divided by each position's sample standard deviation."""
     rows = assemble_features(spark, tables_dir)
     return scaling.standard_scale(rows, keep=[encoding.LABEL])[0].select("scaled", encoding.LABEL)
 
 
 def minmax_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature vectors rescaled to [0, 1] per position."""
     rows = assemble_features(spark, tables_dir)
     return scaling.minmax_scale(rows, keep=[encoding.LABEL])[0].select("scaled", encoding.LABEL)
 
 
 def pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature vectors projected onto their first two principal components."""
     rows = assemble_features(spark, tables_dir)
     return scaling.pca_projection(rows, k=2, keep=[encoding.LABEL])[0].select("pca", encoding.LABEL)
 
@@ -185,10 +216,12 @@ RESAMPLE_SEED = 42
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows split about 70/30 into train and test, repeatably (seed 1)."""
     return sampling.train_test_split(assemble_features(spark, tables_dir), seed=SPLIT_SEED)
 
 
 def loan_grouped_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans split about 70/30, so no loan's rows fall on both sides."""
     per_loan = lf.loan_row_multiplicity(_tables(spark, tables_dir))
     return sampling.split_by_key(
         per_loan.select("loan_id", F.col("rows").alias("feature_rows")), "loan_id",
@@ -196,26 +229,31 @@ def loan_grouped_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def undersample_majority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every minority row plus as many majority rows drawn without replacement."""
     rows = materialize(assemble_features(spark, tables_dir))
     return sampling.undersample(rows, seed=RESAMPLE_SEED)
 
 
 def oversample_minority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row plus random minority copies until both classes are equally large."""
     rows = materialize(assemble_features(spark, tables_dir))
     return sampling.oversample(rows, seed=RESAMPLE_SEED)
 
 
 def smote_minority_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minority row, the exact distances to its five nearest other minority rows."""
     rows = materialize(assemble_features(spark, tables_dir))
     return smote.minority_neighbours(rows, exact=True)
 
 
 def smote_neighbours_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As smote_minority_neighbours with approximate neighbours, for large classes."""
     rows = materialize(assemble_features(spark, tables_dir))
     return smote.minority_neighbours(rows, exact=False)
 
 
 def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row plus synthetic minority rows interpolated towards near neighbours."""
     rows = materialize(assemble_features(spark, tables_dir))
     return smote.smote(rows, seed=RESAMPLE_SEED)
 
@@ -229,18 +267,22 @@ def _model_predictions(spark: SparkSession, tables_dir: str, model: str) -> Data
 
 
 def decision_tree_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-row predictions of a depth-5 decision tree fitted on the training rows."""
     return _model_predictions(spark, tables_dir, "DecisionTreeClassifier")
 
 
 def logistic_regression_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-row predictions of an unregularised logistic regression."""
     return _model_predictions(spark, tables_dir, "LogisticRegression")
 
 
 def random_forest_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-row predictions of a 20-tree random forest."""
     return _model_predictions(spark, tables_dir, "RandomForestClassifier")
 
 
 def gbt_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-row predictions of 20 rounds of gradient-boosted trees."""
     return _model_predictions(spark, tables_dir, "GBTClassifier")
 
 
@@ -252,24 +294,29 @@ def _rule_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual against predicted labels of the negative-balance rule, all four cells."""
     return models.confusion_matrix(_rule_predictions(spark, tables_dir))
 
 
 def classification_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy, precision and recall of the negative-balance rule, per positive class."""
     return models.classification_scores(_rule_predictions(spark, tables_dir))
 
 
 def resampled_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of four classifiers on the PCA, plain and three rebalanced datasets."""
     main = materialize(assemble_features(spark, tables_dir))
     return experiment.compare_as_published(main, experiment.RESAMPLED_DATASETS, start_index=0)
 
 
 def scaled_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of four classifiers on standard- and min-max-scaled features."""
     main = materialize(assemble_features(spark, tables_dir))
     return experiment.compare_as_published(main, experiment.SCALED_DATASETS, start_index=20)
 
 
 def leakage_free_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 28 scores with a loan-grouped split and preparation fitted on training rows."""
     return experiment.compare_without_leakage(_tables(spark, tables_dir))
 
 
