@@ -102,7 +102,7 @@ def test_exact_neighbours_over_several_blocks(spark, rows):
     minority = rows.where("Defaulter = 1")
     distinct = smote.distinct_contents(minority)
     m = distinct.count()
-    found = smote.exact_neighbours(distinct, m, 5, block_rows=3).collect()
+    found = smote.exact_neighbours(distinct, m, 5, block_rows=2).collect()
     single = {tuple(r.features): r.neighbour_distances
               for r in smote.exact_neighbours(distinct, m, 5).collect()}
     for r in found:
@@ -150,3 +150,21 @@ def test_smote_points_lie_between_neighbours(rows):
         assert ok, r.features
     again = smote.smote(rows.repartition(4), seed=42)
     assert _multiset(out.where("synthetic")) == _multiset(again.where("synthetic"))
+
+
+def test_banded_exact_search_matches_brute_force(spark):
+    rng = np.random.default_rng(11)
+    # Made-up points: a dense cluster, scattered points and repeated rows.
+    pts = [[float(x) for x in rng.normal(0, 1, 5)] for _ in range(300)]
+    pts += [[float(x) for x in rng.normal(8, 3, 5)] for _ in range(200)]
+    pts += [pts[0]] * 3 + [pts[400]] * 7
+    df = spark.createDataFrame([(p, 1.0) for p in pts] + [([0.0] * 5, 0.0)] * 600, SCHEMA)
+    distinct = smote.distinct_contents(df.where("Defaulter = 1"))
+    m = distinct.count()
+    found = smote.exact_neighbours(distinct, m, 5, block_rows=40).collect()
+    want = {}
+    for p, d in zip(pts, _brute_force_distances(pts, 5)):
+        want[tuple(p)] = d
+    assert len(found) == m
+    for r in found:
+        assert np.allclose(r.neighbour_distances, want[tuple(r.features)], atol=1e-9)
