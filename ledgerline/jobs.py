@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ledgerline.operators import encoding, models, reports, sampling, scaling, smote
 from ledgerline.operators import profile as prof
-from ledgerline.plans import experiment, pipeline
+from ledgerline.plans import experiment, refresh
 from ledgerline.plans import feature_sets as fs
 from ledgerline.plans import loan_features as lf
 from ledgerline.session import materialize, run_dir
@@ -320,7 +320,7 @@ def leakage_free_model_comparison(spark: SparkSession, tables_dir: str) -> DataF
     return experiment.compare_without_leakage(_tables(spark, tables_dir))
 
 
-# --- reference SQL (DuckDB dialect) for the rule-based scores --------------------------
+# --- the rule-based scores stated in SQL (DuckDB dialect) -----------------------------
 
 _RULE_PREDICTIONS_SQL = f"""
 SELECT CAST(CASE WHEN loan_status IN ('A', 'C') THEN 0.0 ELSE 1.0 END AS DOUBLE) AS Defaulter,
@@ -408,25 +408,25 @@ def jdbc_table_roundtrip(spark: SparkSession, tables_dir: str,
                           partition_column="client_id")
 
 
-# --- the pipeline ------------------------------------------------------------------------
+# --- ingest, feature files, report tables and model scores ---------------------------
 
 def customer_card_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven reports written as tables, returned in one long form."""
-    return pipeline.write_reports(_tables(spark, tables_dir),
+    return refresh.write_reports(_tables(spark, tables_dir),
                                   run_dir(spark, "customer_card_reports"), AS_OF_YEAR)
 
 
 def loan_feature_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The encoded feature table and its three rebalanced versions, written as CSV."""
-    return pipeline.build_feature_sets(_tables(spark, tables_dir),
+    return refresh.build_feature_sets(_tables(spark, tables_dir),
                                        run_dir(spark, "loan_feature_build"))
 
 
 def default_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 28 scores of four classifiers on seven datasets read back from files."""
     out = run_dir(spark, "default_model_comparison")
-    pipeline.build_feature_sets(_tables(spark, tables_dir), out)
-    return pipeline.compare_models_from_files(spark, out)
+    refresh.build_feature_sets(_tables(spark, tables_dir), out)
+    return refresh.compare_models_from_files(spark, out)
 
 
 # --- streaming ---------------------------------------------------------------------------

@@ -75,7 +75,7 @@ def label_counts(rows: DataFrame, label: str = LABEL) -> dict[float, int]:
     return {r[label]: r["n"] for r in rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-# --- reference SQL (DuckDB dialect) ---------------------------------------------------
+# --- the same results stated in SQL (DuckDB dialect) --------------------------------
 
 _CATEGORICAL = ["acc_statement_issue_frequency", "district_name", "region", "account_type",
                 "order_bank_recipient", "order_k_symbol", "disp_type", "card_type"]

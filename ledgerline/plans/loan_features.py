@@ -4,8 +4,8 @@ Every loan is left-joined to its account and the account's district, then to
 the account's transaction profile, standing orders, dispositions (each with its
 client and card) and, depending on ``trans_join``, transactions:
 
-* ``"amount"``  -- transactions whose amount equals the account id (the join the
-  original feature query makes; almost surely a typo, kept as the default);
+* ``"amount"``  -- transactions whose amount equals the account id (the default;
+  it matches an id against an amount, so most loans get no transaction rows);
 * ``"account"`` -- every transaction of the account (the evident intent);
 * ``"none"``    -- no transaction rows; ``amount`` and ``balance`` are 0.
 
@@ -264,9 +264,9 @@ def loan_profile_before_grant(tables: dict[str, DataFrame]) -> DataFrame:
                       *[c for c in PROFILE_COLUMNS if c != "num_trans"])
 
 
-# --- reference SQL (DuckDB dialect) ---------------------------------------------------
-# The feature query as one SQL statement over the raw tables, in the shape the
-# original pipeline wrote it (every join spelled out, the profile as a subquery).
+# --- the same results stated in SQL (DuckDB dialect) --------------------------------
+# The feature query as one SQL statement over the raw tables, every join spelled
+# out and the profile as a subquery.
 
 STATEMENT_FREQUENCY_LABELS_SQL = """
 SELECT account_id,
