@@ -447,3 +447,35 @@ def streaming_trans_dedup_load(spark: SparkSession, tables_dir: str) -> DataFram
                                        work + "/trans", work + "/checkpoint")
     stream_tx.run_to_end(query)
     return stream_tx.loaded_transactions(spark, work + "/trans")
+
+
+# --- files, tables and streams stated in SQL (DuckDB dialect) -----------------------------
+# A lossless round trip returns its source table; the streaming jobs end equal to
+# the batch profile and to the distinct transactions.
+
+COMMA_CSV_ROUNDTRIP_SQL = "SELECT * FROM orderlist"
+SEMICOLON_CSV_ROUNDTRIP_SQL = "SELECT * FROM trans"
+KEYLESS_CSV_EXPORT_SQL = "SELECT district_id, frequency, date FROM account"
+TABLE_REPLACE_WRITE_SQL = "SELECT * FROM loan"
+JDBC_TABLE_ROUNDTRIP_SQL = "SELECT * FROM client"
+NUMBERED_CSV_EXPORT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY district_id) - 1 AS BIGINT) AS index,
+       district_id, district_name, region
+FROM district
+"""
+STREAMING_ACCOUNT_PROFILE_SQL = prof.ACCOUNT_TRANSACTION_PROFILE_SQL
+STREAMING_TRANS_DEDUP_LOAD_SQL = "SELECT DISTINCT * FROM trans"
+
+
+def _report_long_form_sql() -> str:
+    parts = []
+    for name in reports.REPORT_NAMES:
+        dims, value = reports.REPORT_LAYOUT[name]
+        sql = getattr(reports, f"{name.upper()}_SQL")
+        cols = [f"CAST({d} AS VARCHAR)" for d in dims] + ["CAST(NULL AS VARCHAR)"] * (3 - len(dims))
+        parts.append(f"SELECT '{name}' AS report, {cols[0]} AS dim1, {cols[1]} AS dim2, "
+                     f"{cols[2]} AS dim3, CAST({value} AS BIGINT) AS value FROM ({sql}) AS r")
+    return "\nUNION ALL\n".join(parts)
+
+
+CUSTOMER_CARD_REPORTS_SQL = _report_long_form_sql()

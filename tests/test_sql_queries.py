@@ -38,6 +38,15 @@ CASES = {
     "one_hot_vocabulary": (jobs.one_hot_vocabulary, fs.ONE_HOT_VOCABULARY_SQL, False),
     "confusion_matrix": (jobs.confusion_matrix, jobs.CONFUSION_MATRIX_SQL, False),
     "classification_scores": (jobs.classification_scores, jobs.CLASSIFICATION_SCORES_SQL, False),
+    "comma_csv_roundtrip": (jobs.comma_csv_roundtrip, jobs.COMMA_CSV_ROUNDTRIP_SQL, False),
+    "semicolon_csv_roundtrip": (jobs.semicolon_csv_roundtrip, jobs.SEMICOLON_CSV_ROUNDTRIP_SQL, False),
+    "keyless_csv_export": (jobs.keyless_csv_export, jobs.KEYLESS_CSV_EXPORT_SQL, False),
+    "numbered_csv_export": (jobs.numbered_csv_export, jobs.NUMBERED_CSV_EXPORT_SQL, False),
+    "table_replace_write": (jobs.table_replace_write, jobs.TABLE_REPLACE_WRITE_SQL, False),
+    "jdbc_table_roundtrip": (jobs.jdbc_table_roundtrip, jobs.JDBC_TABLE_ROUNDTRIP_SQL, False),
+    "customer_card_reports": (jobs.customer_card_reports, jobs.CUSTOMER_CARD_REPORTS_SQL, False),
+    "streaming_account_profile": (jobs.streaming_account_profile, jobs.STREAMING_ACCOUNT_PROFILE_SQL, False),
+    "streaming_trans_dedup_load": (jobs.streaming_trans_dedup_load, jobs.STREAMING_TRANS_DEDUP_LOAD_SQL, False),
 }
 
 
