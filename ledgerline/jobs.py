@@ -316,8 +316,11 @@ def scaled_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def leakage_free_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 28 scores with a loan-grouped split and preparation fitted on training rows."""
-    return experiment.compare_without_leakage(_tables(spark, tables_dir))
+    """The 28 scores with a loan-grouped split and preparation fitted on training rows,
+    published as table ``leakage_free_model_result`` (replacing it)."""
+    scores = experiment.compare_without_leakage(_tables(spark, tables_dir))
+    location = run_dir(spark, "leakage_free_model_comparison") + "/leakage_free_model_result"
+    return table_io.replace_table(scores, "leakage_free_model_result", location)
 
 
 # --- the rule-based scores stated in SQL (DuckDB dialect) -----------------------------
