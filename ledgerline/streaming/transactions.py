@@ -12,10 +12,11 @@ without losing or double counting rows.
   :func:`current_profile` reads the newest change of every account.
 * :func:`start_dedup_load` appends each transaction id once to a target table.
   Every micro-batch drops ids seen in the batch before or in any committed
-  batch (an anti-join against the target), then writes its rows into the
-  batch's own partition with dynamic partition overwrite, so a replayed batch
-  replaces its partition rather than duplicating it. Lateness is unbounded
-  and no id set is held in memory.
+  batch, then writes its rows into the batch's own partition with dynamic
+  partition overwrite, so a replayed batch replaces its partition rather than
+  duplicating it. Lateness is unbounded and no id set is kept as state: a
+  batch of bounded size probes the committed table with its broadcast ids, a
+  larger one anti-joins it.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ from ledgerline.sources import table_io
 from ledgerline.sources.schemas import TRANS
 
 BATCH_COLUMN = "load_batch"
+# A micro-batch with at most this many distinct ids is checked against the
+# committed table by broadcasting its ids (8 bytes each, about 40 MB).
+BROADCAST_IDS = 5_000_000
 
 
 def read_transactions(spark: SparkSession, source: str,
@@ -90,7 +94,14 @@ def start_dedup_load(spark: SparkSession, source: str, target: str, checkpoint:
         if table_io.exists(session, target):
             committed = (session.read.parquet(target)
                          .where(F.col(BATCH_COLUMN) < batch_id).select("trans_id"))
-            fresh = fresh.join(committed, "trans_id", "left_anti")
+            ids = fresh.select("trans_id")
+            if ids.count() <= BROADCAST_IDS:
+                # The batch's ids are few: probe the committed table with them
+                # (a scan, no shuffle of the large side), then drop the hits.
+                seen = committed.join(F.broadcast(ids), "trans_id", "left_semi")
+                fresh = fresh.join(seen.distinct(), "trans_id", "left_anti")
+            else:
+                fresh = fresh.join(committed, "trans_id", "left_anti")
         (fresh.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COLUMN).parquet(target))
