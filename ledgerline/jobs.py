@@ -147,6 +147,12 @@ def loan_features_without_amount_join(spark: SparkSession, tables_dir: str) -> D
     return lf.loan_features(_tables(spark, tables_dir), trans_join="none")
 
 
+def loan_features_before_grant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loan feature table with its profile taken from transactions before the grant."""
+    return lf.loan_features(_tables(spark, tables_dir), trans_join="amount",
+                            profile_window="before_grant")
+
+
 def loan_row_multiplicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per loan, the counts whose product is its number of feature rows."""
     return lf.loan_row_multiplicity(_tables(spark, tables_dir))

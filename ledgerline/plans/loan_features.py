@@ -99,7 +99,10 @@ def _matched_transactions(trans: DataFrame, trans_join: str) -> DataFrame:
             .where(F.col("t_key").isNotNull()))
 
 
-def _loan_accounts(tables: dict[str, DataFrame]) -> DataFrame:
+PROFILE_WINDOWS = ("history", "before_grant")
+
+
+def _loan_accounts(tables: dict[str, DataFrame], profile_window: str = "history") -> DataFrame:
     """One row per loan with its account, district and transaction profile."""
     loan = tables["loan"].select(
         "loan_id", F.col("account_id").alias("l_account_id"), F.col("date").alias("loan_date"),
@@ -109,12 +112,17 @@ def _loan_accounts(tables: dict[str, DataFrame]) -> DataFrame:
         "account_id", F.col("date").alias("acc_create_date"),
         codes.statement_frequency_label("frequency").alias("acc_statement_issue_frequency"),
         F.col("district_id").alias("a_district_id"))
+    located = (loan.join(account, loan.l_account_id == account.account_id, "left")
+               .join(_district_side(tables["district"]),
+                     F.col("a_district_id") == F.col("d_district_id"), "left"))
+    if profile_window == "before_grant":
+        earlier = _profile_before_grant(tables).withColumnRenamed("loan_id", "p_loan_id")
+        return located.join(earlier, F.col("loan_id") == F.col("p_loan_id"), "left")
+    if profile_window != "history":
+        raise ValueError(f"profile_window must be one of {PROFILE_WINDOWS}")
     profile = account_transaction_profile(tables["trans"]).withColumnRenamed(
         "account_id", "p_account_id")
-    return (loan.join(account, loan.l_account_id == account.account_id, "left")
-            .join(_district_side(tables["district"]),
-                  F.col("a_district_id") == F.col("d_district_id"), "left")
-            .join(profile, F.col("account_id") == F.col("p_account_id"), "left"))
+    return located.join(profile, F.col("account_id") == F.col("p_account_id"), "left")
 
 
 def _dispositions(tables: dict[str, DataFrame]) -> DataFrame:
@@ -159,16 +167,19 @@ def feature_schema(tables: dict[str, DataFrame]):
 
 
 def loan_features(tables: dict[str, DataFrame], trans_join: str = "amount",
-                  keep_loan_id: bool = False, checkpoint: bool = True) -> DataFrame:
+                  keep_loan_id: bool = False, checkpoint: bool = True,
+                  profile_window: str = "history") -> DataFrame:
     """The loan feature table (44 columns, plus ``loan_id`` first if asked).
 
-    Intermediate results that later steps read twice are checkpointed when this
-    is called (``checkpoint=False`` keeps everything lazy and recomputes them).
+    ``profile_window="before_grant"`` takes the twelve profile columns only from
+    transactions dated before the loan's grant date, so they cannot reveal the
+    loan's outcome. Intermediate results that later steps read twice are
+    checkpointed when this is called (``checkpoint=False`` keeps everything lazy).
     """
     if trans_join not in TRANS_JOINS:
         raise ValueError(f"trans_join must be one of {TRANS_JOINS}, got {trans_join!r}")
     keep = materialize if checkpoint else (lambda df: df)
-    base = _loan_accounts(tables)
+    base = _loan_accounts(tables, profile_window)
     if trans_join != "none":
         matched = _matched_transactions(tables["trans"], trans_join)
         counts = matched.groupBy(F.col("t_key").alias("m_account_id")).agg(
@@ -238,6 +249,19 @@ def label_class_balance(tables: dict[str, DataFrame]) -> DataFrame:
                                 F.col("rows") / labelled).cast("double").alias("share"))
 
 
+def _profile_before_grant(tables: dict[str, DataFrame]) -> DataFrame:
+    """(loan_id, profile columns) of loans with transactions before their grant date."""
+    loans = tables["loan"].select("loan_id", F.col("account_id").alias("l_account_id"),
+                                  F.col("date").alias("grant_date"))
+    known = tables["account"].select(F.col("account_id").alias("k_account_id")).distinct()
+    trans = tables["trans"].select("account_id", "date", "type", "operation", "amount",
+                                   "balance", "bank")
+    return (loans.join(known, F.col("l_account_id") == F.col("k_account_id"), "inner")
+            .join(trans, (F.col("l_account_id") == F.col("account_id"))
+                  & (F.col("date") < F.col("grant_date")), "inner")
+            .groupBy("loan_id").agg(*profile_aggregates()))
+
+
 def loan_profile_before_grant(tables: dict[str, DataFrame]) -> DataFrame:
     """Per loan, its account's transaction profile over transactions dated strictly
     before the loan's grant date, so the profile cannot reveal the loan's outcome.
@@ -249,15 +273,7 @@ def loan_profile_before_grant(tables: dict[str, DataFrame]) -> DataFrame:
     Transactions meet loans on the account id in an inner join (AQE can split a
     hot account's side), then partial aggregation per loan reduces them.
     """
-    loans = tables["loan"].select("loan_id", F.col("account_id").alias("l_account_id"),
-                                  F.col("date").alias("grant_date"))
-    known = tables["account"].select(F.col("account_id").alias("k_account_id")).distinct()
-    trans = tables["trans"].select("account_id", "date", "type", "operation", "amount",
-                                   "balance", "bank")
-    earlier = (loans.join(known, F.col("l_account_id") == F.col("k_account_id"), "inner")
-               .join(trans, (F.col("l_account_id") == F.col("account_id"))
-                     & (F.col("date") < F.col("grant_date")), "inner")
-               .groupBy("loan_id").agg(*profile_aggregates()))
+    earlier = _profile_before_grant(tables)
     out = tables["loan"].select("loan_id", "account_id").join(earlier, "loan_id", "left")
     return out.select("loan_id", "account_id",
                       F.coalesce("num_trans", F.lit(0)).cast("bigint").alias("num_trans"),
@@ -304,7 +320,7 @@ FROM loan
 """
 
 
-def _loan_features_sql(trans_join: str) -> str:
+def _loan_features_sql(trans_join: str, with_loan_id: bool = False) -> str:
     if trans_join == "amount":
         trans_join_sql = "LEFT JOIN trans AS t2 ON a.account_id = t2.amount"
     elif trans_join == "account":
@@ -313,8 +329,9 @@ def _loan_features_sql(trans_join: str) -> str:
         trans_join_sql = ("LEFT JOIN (SELECT CAST(NULL AS BIGINT) AS account_id, "
                           "CAST(NULL AS DECIMAL(14,2)) AS amount, "
                           "CAST(NULL AS DECIMAL(14,2)) AS balance WHERE false) AS t2 ON false")
+    loan_id = "l.loan_id, " if with_loan_id else ""
     return f"""
-SELECT a.account_id, a.date AS acc_create_date,
+SELECT {loan_id}a.account_id, a.date AS acc_create_date,
        CASE WHEN lower(a.frequency) = 'poplatek mesicne' THEN 'monthly issuance'
             WHEN lower(a.frequency) = 'poplatek tydne' THEN 'weekly issuance'
             WHEN lower(a.frequency) = 'poplatek po obratu' THEN 'issuance after transaction'
@@ -431,3 +448,22 @@ SELECT l.loan_id, l.account_id, CAST(coalesce(e.num_trans, 0) AS BIGINT) AS num_
        e.operation_interest_credit, e.account_type
 FROM loan AS l LEFT JOIN earlier AS e ON l.loan_id = e.loan_id
 """
+
+LOAN_FEATURES_BEFORE_GRANT_SQL = f"""
+WITH f AS ({_loan_features_sql("amount", with_loan_id=True)}),
+p AS ({LOAN_PROFILE_BEFORE_GRANT_SQL})
+SELECT f.account_id, f.acc_create_date, f.acc_statement_issue_frequency, f.loan_date,
+       f.loan_amount, f.loan_duration, f.loan_payments, f.loan_status, f.district_name,
+       f.region, f.no_inhabitants, f.no_municipalities_1, f.no_municipalities_2,
+       f.no_municipalities_3, f.no_municipalities_4, f.no_cities, f.ratio_urban_inhabitants,
+       f.avg_salary, f.unemployment_rate_95, f.unemployment_rate_96,
+       f.entrepreneurs_per_1000_inhabitants, f.no_crimes_95, f.no_crimes_96,
+       CASE WHEN p.num_trans > 0 THEN p.num_trans END AS num_trans,
+       p.total_actual_amount, p.min_balance, p.type_credit, p.type_withdrawal,
+       p.operation_cc_withdrawal, p.operation_credit_in_cash, p.operation_col_other_bank,
+       p.operation_withdrawal_cash, p.operation_remittance_other_bank,
+       p.operation_interest_credit, p.account_type,
+       f.amount, f.balance, f.order_bank_recipient, f.order_acc_recipient, f.order_amount,
+       f.order_k_symbol, f.disp_type, f.client_birthdate, f.card_type
+FROM f JOIN p ON f.loan_id = p.loan_id
+"""
