@@ -87,6 +87,16 @@ def card_issuance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.card_issuance_trend(card_holder_profile(spark, tables_dir))
 
 
+def card_issuance_by_region_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards issued per region and year, with each region's running total."""
+    return reports.card_issuance_by_region_year(card_holder_profile(spark, tables_dir))
+
+
+def account_balance_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, first and last balance in date order and days with a negative balance."""
+    return prof.account_balance_extremes(read_table(spark, tables_dir, "trans"))
+
+
 def reference_orphan_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, NULL references and dangling references of every foreign reference."""
     return reports.reference_orphan_counts(_tables(spark, tables_dir))

@@ -13,7 +13,8 @@ SQL_ONLY = ["top_district_by_clients", "clients_by_gender", "client_age", "card_
             "card_issuance_trend", "reference_orphan_counts", "transaction_flags",
             "account_transaction_profile", "amount_match_transactions", "loan_features",
             "loan_features_account_join", "loan_features_without_amount_join",
-            "loan_row_multiplicity"]
+            "loan_row_multiplicity", "card_issuance_by_region_year",
+            "account_balance_extremes", "loan_profile_before_grant"]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "FlatMapCoGroupsInPandas")

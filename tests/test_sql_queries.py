@@ -36,6 +36,8 @@ CASES = {
     "label_class_balance": (jobs.label_class_balance, lf.LABEL_CLASS_BALANCE_SQL, False),
     "loan_profile_before_grant": (jobs.loan_profile_before_grant, lf.LOAN_PROFILE_BEFORE_GRANT_SQL, False),
     "loan_features_before_grant": (jobs.loan_features_before_grant, lf.LOAN_FEATURES_BEFORE_GRANT_SQL, False),
+    "card_issuance_by_region_year": (jobs.card_issuance_by_region_year, reports.CARD_ISSUANCE_BY_REGION_YEAR_SQL, False),
+    "account_balance_extremes": (jobs.account_balance_extremes, profile.ACCOUNT_BALANCE_EXTREMES_SQL, False),
     "one_hot_vocabulary": (jobs.one_hot_vocabulary, fs.ONE_HOT_VOCABULARY_SQL, False),
     "confusion_matrix": (jobs.confusion_matrix, jobs.CONFUSION_MATRIX_SQL, False),
     "classification_scores": (jobs.classification_scores, jobs.CLASSIFICATION_SCORES_SQL, False),
