@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.profile import profile_aggregates
+from ledgerline.session import scoped_conf
 from ledgerline.sources import table_io
 from ledgerline.sources.schemas import TRANS
 
 BATCH_COLUMN = "load_batch"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # A micro-batch with at most this many distinct ids is checked against the
 # committed table by broadcasting its ids (8 bytes each, about 40 MB).
 BROADCAST_IDS = 5_000_000
@@ -70,7 +72,11 @@ def start_account_profile(spark: SparkSession, source: str, target: str, checkpo
     writer = (profile.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(write_changes))
-    return _trigger(writer, available_now).start()
+    # One state row per account: kept in RocksDB on local disk (and in the
+    # checkpoint), not on the JVM heap. The choice is recorded with the
+    # checkpoint at the first start.
+    with scoped_conf(spark, spark__sql__streaming__stateStore__providerClass=ROCKSDB_STATE):
+        return _trigger(writer, available_now).start()
 
 
 def current_profile(spark: SparkSession, target: str) -> DataFrame:
