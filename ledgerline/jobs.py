@@ -278,8 +278,9 @@ def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _model_predictions(spark: SparkSession, tables_dir: str, model: str) -> DataFrame:
     split = materialize(train_test_split(spark, tables_dir))
-    train, test = split.where("split = 'train'"), split.where("split = 'test'")
-    return models.fit_predict(model, train.drop("split"), test.drop("split"))
+    train = split.where("split = 'train'").drop("split")
+    train = materialize(models.canonical_layout(train, train.count()))
+    return models.fit_predict(model, train, split.where("split = 'test'").drop("split"))
 
 
 def decision_tree_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -147,14 +147,18 @@ def smallest(rows: DataFrame, u_col: str, tie_cols: list[str], n_rows: int, keep
 # --- splits ------------------------------------------------------------------------
 
 def train_test_split(rows: DataFrame, seed: int = 1, test_fraction: float = 0.3,
-                     cols: list[str] | None = None, split_col: str = "split") -> DataFrame:
+                     cols: list[str] | None = None, split_col: str = "split",
+                     key_col: str | None = None) -> DataFrame:
     """Every row once, with ``split`` 'train' or 'test'; each copy goes to test
-    independently with probability ``test_fraction``."""
+    independently with probability ``test_fraction``. With ``key_col``, each row
+    also gets a 64-bit key from its content and copy index, stable under any
+    later transformation of the row."""
     cols = cols or rows.columns
     occ = occurrences(rows, cols)
     u = uniform(seed, "split", _H1, _H2, _OCC)
+    extra = [F.xxhash64(_H1, _H2, _OCC).alias(key_col)] if key_col else []
     return occ.select(*cols, F.when(u < test_fraction, F.lit("test")).otherwise(F.lit("train"))
-                      .alias(split_col))
+                      .alias(split_col), *extra)
 
 
 def split_by_key(rows: DataFrame, key: str, seed: int = 1, test_fraction: float = 0.3,
