@@ -78,7 +78,7 @@ def test_publish_replaces_whole(spark):
     path = tempfile.mkdtemp(prefix="pub-") + "/t"
     assert table_io.publish(spark.range(10).toDF("x"), path) == 10
     assert table_io.publish(spark.range(3).toDF("x"), path) == 3
-    assert spark.read.parquet(path).count() == 3
+    assert table_io.read_published(spark, path).count() == 3
 
 
 def test_sql_over_registered_views(spark, sf001):
