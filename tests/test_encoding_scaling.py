@@ -70,3 +70,31 @@ def test_vocabulary_clash_fails(spark):
 
 def test_dummy_name():
     assert encoding.dummy_name("district_name", "St. Alder") == "district_name_StAlder"
+
+
+def test_pca_matches_numpy(spark, sf001):
+    rows = jobs.assemble_features(spark, sf001).collect()
+    x = np.array([r.features for r in rows])
+    got = np.array([r.pca for r in jobs.pca_projection(spark, sf001).collect()])
+    values, vectors = np.linalg.eigh(np.cov(x, rowvar=False))
+    top = vectors[:, np.argsort(values)[::-1][:2]]
+    want = x @ top
+    # Row order is not promised: compare the sorted projections, each up to sign.
+    for j in range(2):
+        a = np.sort(got[:, j])
+        b = np.sort(want[:, j])
+        assert np.allclose(a, b, rtol=1e-6, atol=1e-3) or np.allclose(a, np.sort(-want[:, j]),
+                                                                        rtol=1e-6, atol=1e-3)
+
+
+def test_scalers_match_numpy(spark, sf001):
+    x = np.array([r.features for r in jobs.assemble_features(spark, sf001).collect()])
+    std = np.array(sorted(map(tuple, (r.scaled for r in jobs.standard_scale(spark, sf001).collect()))))
+    s = x.std(axis=0, ddof=1)
+    want = np.array(sorted(map(tuple, np.where(s > 0, x / np.where(s > 0, s, 1), 0.0))))
+    assert np.allclose(std, want, rtol=1e-9, atol=1e-9)
+    mm = np.array(sorted(map(tuple, (r.scaled for r in jobs.minmax_scale(spark, sf001).collect()))))
+    lo, hi = x.min(axis=0), x.max(axis=0)
+    span = np.where(hi > lo, hi - lo, 1)
+    want = np.array(sorted(map(tuple, np.where(hi > lo, (x - lo) / span, 0.5))))
+    assert np.allclose(mm, want, rtol=1e-9, atol=1e-9)
