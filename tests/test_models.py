@@ -34,3 +34,21 @@ def test_refit_repeats(spark, sf001, name):
     job = getattr(jobs, name)
     first = sorted(map(_key, job(spark, sf001).collect()))
     assert first == sorted(map(_key, job(spark, sf001).collect()))
+
+
+def test_scores_match_spark_evaluator(spark, sf001):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    from ledgerline.operators import models
+
+    # The negative-balance rule over all labelled rows: both classes occur.
+    preds = jobs._rule_predictions(spark, sf001)
+    ours = {r.positive: r for r in models.classification_scores(preds).collect()}
+    ev = MulticlassClassificationEvaluator(labelCol="Defaulter", predictionCol="prediction")
+    assert abs(ours[0].accuracy - ev.evaluate(preds, {ev.metricName: "accuracy"})) < 1e-12
+    for label in (0, 1):
+        for metric, ours_value in (("precisionByLabel", ours[label].precision),
+                                   ("recallByLabel", ours[label].recall)):
+            theirs = ev.evaluate(preds, {ev.metricName: metric, ev.metricLabel: float(label)})
+            # Spark reports 0 where a denominator is 0; the scores report NULL.
+            assert (ours_value is None and theirs == 0.0) or abs(ours_value - theirs) < 1e-12
