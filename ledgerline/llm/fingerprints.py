@@ -104,7 +104,7 @@ def with_next(documents: DataFrame, documents_per_block: int = DOCUMENTS_PER_BLO
     ids = documents.select(order.alias("doc_id"))
     blocks = max(1, -(-ids.count() // documents_per_block))
     # One id per block.
-    firsts = sorted(row[0] for row in ids.repartitionByRange(blocks, "doc_id")
+    firsts = sorted(row[1] for row in ids.repartitionByRange(blocks, "doc_id")
                     .groupBy(F.spark_partition_id()).agg(F.min("doc_id")).collect())
 
     @F.pandas_udf("array<int>")

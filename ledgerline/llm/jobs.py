@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (decontamination, fingerprints, languages, packing, sharding, toxicity)
+from ledgerline.llm import decontamination, fingerprints, languages, likelihood, packing, sharding, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,10 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merkle fingerprints of each document and of an edited version, and how alike they are."""
     return fingerprints.compare_with_edit(_table(spark, tables_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each document is to a language model learned from six sevenths of them."""
+    found = likelihood.score_documents(_table(spark, tables_dir, "documents"), fold(7) != 2, topic="lang")
+    return found.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
