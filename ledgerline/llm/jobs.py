@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, fingerprints, languages, likelihood, packing, sharding, toxicity
+from ledgerline.llm import decontamination, fingerprints, languages, likelihood, packing, sharding, similarity, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,8 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = likelihood.score_documents(_table(spark, tables_dir, "documents"), fold(7) != 2, topic="lang")
     return found.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                         "base_score", "score")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return similarity.near_duplicate_groups(_table(spark, tables_dir, "documents"))
