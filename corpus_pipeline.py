@@ -7,10 +7,14 @@ is written as Parquet to the shared working folder and read again by the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, packing, toxicity
+from ledgerline.llm import decontamination, lines, packing, similarity, toxicity
 from ledgerline.session import run_dir
 
+SHINGLE_WORDS = 5
+SIMILAR_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier learned from ``labels`` finds toxic."""
@@ -18,6 +22,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity.toxicity_of(model, spark)("text") < 0.5)
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Remove lines that come earlier in the corpus, and the documents of which nothing else is left."""
+    return lines.without_repeated_lines(docs)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document, that of the smallest id, of each group of near-duplicates."""
+    groups = similarity.near_duplicate_groups(docs, percent=SIMILAR_PERCENT, width=SHINGLE_WORDS)
+    copies = groups.where("component_id != doc_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain passages of ``benchmark``."""
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
@@ -30,6 +46,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("toxicity", drop_toxic),
+    ("line_dedup", drop_repeated_lines),
+    ("near_duplicates", drop_near_duplicates),
     ("decontamination", drop_benchmark),
     ("packing", pack),
 ]

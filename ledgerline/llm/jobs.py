@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, fingerprints, languages, likelihood, packing, sharding, similarity, toxicity
+from ledgerline.llm import decontamination, fingerprints, languages, likelihood, lines, packing, sharding, similarity, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,8 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return similarity.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that come earlier in the corpus."""
+    return lines.repeated_lines(_table(spark, tables_dir, "documents"))

@@ -70,11 +70,11 @@ def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return np.concatenate(out)
 
 
-def document_sets(documents: DataFrame) -> DataFrame:
+def document_sets(documents: DataFrame, width: int) -> DataFrame:
     """doc_id, n_shingles and set (its id; null if empty) of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), set_id(s) if len(s) else None) for s in shingle_sets(batch["text"])]
+            found = [(len(s), set_id(s) if len(s) else None) for s in shingle_sets(batch["text"], width)]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([n for n, _ in found], pa.int64()), pa.array([s for _, s in found], pa.int64())],
                 ["doc_id", "n_shingles", "set"])
@@ -82,12 +82,12 @@ def document_sets(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set long")
 
 
-def set_parts(documents: DataFrame, percent: int) -> DataFrame:
+def set_parts(documents: DataFrame, percent: int, width: int) -> DataFrame:
     """key and set of every part; sets that a task has met before are left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             met, keys, sets = set(), [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-            for shingles in shingle_sets(batch["text"]):
+            for shingles in shingle_sets(batch["text"], width):
                 if len(shingles) and (one := set_id(shingles)) not in met:
                     met.add(one)
                     keys.append(part_keys(shingles, percent))
@@ -131,7 +131,7 @@ def join_region(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[in
     return out
 
 
-def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
     Two documents are linked if their shingle sets are at least ``percent`` percent
@@ -140,9 +140,9 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
     rows with equal texts are grouped like any others.
     """
     documents = documents.select("doc_id", "text")
-    found = materialize(document_sets(documents))
+    found = materialize(document_sets(documents, width))
     firsts = found.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("first"))
-    parts = set_parts(documents, percent)
+    parts = set_parts(documents, percent, width)
     shared = parts.groupBy("key").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a < b")
     near = materialize(parts.join(shared.select("key", "a"), "key").groupBy(F.col("set").alias("b"), "a")
                        .agg(F.count("*").alias("n")))
@@ -156,7 +156,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
         F.col("first").alias("doc_id"), F.col("component").alias("region"), "node", "pivot")
     members = materialize(documents.join(F.broadcast(members) if small else members, "doc_id")
                           .dropDuplicates(["node"]).select("region", "node", "pivot", "text"))
-    measured = materialize(_measure(members, percent))
+    measured = materialize(_measure(members, percent, width))
     beyond = measured.where("distance > 0").groupBy("region").agg(F.min("distance").alias("beyond"))
     # A document near the pivot stays only if one beyond the radius may be near it.
     radius = 1 - percent / 100
@@ -166,7 +166,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("node", ignore_index=True)
         nodes = rows["node"].to_numpy()
-        links = np.array(join_region(list(shingle_sets(pa.array(rows["text"]))), percent), np.int64).reshape(-1, 2)
+        links = np.array(join_region(list(shingle_sets(pa.array(rows["text"]), width)), percent), np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": nodes[links[:, 0]], "b": nodes[links[:, 1]]})
 
     links = (measured.where("distance = 0").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
@@ -179,7 +179,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 
 
-def _measure(members: DataFrame, percent: int) -> DataFrame:
+def _measure(members: DataFrame, percent: int, width: int) -> DataFrame:
     """Distance of every member from its region's pivot.
 
     ``distance`` is 0 within the radius, where ``within`` has the true one.
@@ -190,9 +190,9 @@ def _measure(members: DataFrame, percent: int) -> DataFrame:
         last, own = None, np.empty(0, np.uint64)
         for batch in batches:
             out = []
-            for k, (shingles, region) in enumerate(zip(shingle_sets(batch["text"]), batch["region"].to_pylist())):
+            for k, (shingles, region) in enumerate(zip(shingle_sets(batch["text"], width), batch["region"].to_pylist())):
                 if region != last:
-                    last, own = region, next(shingle_sets(batch["pivot_text"].slice(k, 1)))
+                    last, own = region, next(shingle_sets(batch["pivot_text"].slice(k, 1), width))
                 common = len(np.intersect1d(shingles, own, assume_unique=True))
                 apart = 1 - common / (len(shingles) + len(own) - common)
                 out.append((0.0 if linked(common, len(shingles), len(own), percent) else apart, apart))
