@@ -30,7 +30,7 @@ from ledgerline.session import materialize
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 LONGEST_PIECE = 16       # bytes
-COMMON_WORDS = 300_000   # words whose scores go to every task
+COMMON_WORDS = 200_000   # words whose scores go to every task
 MOST_TOPICS = 8          # the most frequent ones; documents of others count without a topic
 TOPIC_SHARE = 0.9        # of a word's probability within a topic, the rest being its overall one
 END = 0                  # hash of the end token
@@ -177,7 +177,14 @@ def score_documents(documents: DataFrame, training: Column, topic: str | None =
     scores, tokens, weights = score_words(vocabulary, topics, folder)
     scores = materialize(scores)
     sums = ["base", *(f"s{k}" for k in range(topics))]
-    common = scores.orderBy(F.desc("n"), "hash").limit(common_words).toPandas().sort_values("hash")
+    # How many words have each count says from which count on a word is common.
+    least, met = 0, 0
+    for n, size in scores.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        met += size
+        if met > common_words:
+            least = n + 1
+            break
+    common = scores.where(F.col("n") >= least).toPandas().sort_values("hash")
     shared = spark.sparkContext.broadcast((common["hash"].to_numpy(), common["n"].to_numpy() > 0,
                                            [common[c].to_numpy() for c in sums]))
     names = ["doc_id", "hash", "times", "n_tokens", "n_known", *sums]
@@ -192,8 +199,8 @@ def score_documents(documents: DataFrame, training: Column, topic: str | None =
                 # Each document's words and its end token.
                 docs = np.concatenate([np.repeat(np.arange(size), np.diff(w.offsets)), np.arange(size)])
                 keys = np.concatenate([w.hashes.view(np.int64), np.full(size, END, np.int64)])
-                at = np.minimum(np.searchsorted(hashes, keys), len(hashes) - 1)
-                common = hashes[at] == keys
+                at = np.minimum(np.searchsorted(hashes, keys), max(len(hashes) - 1, 0))
+                common = hashes[at] == keys if len(hashes) else np.zeros(len(keys), bool)
                 add = lambda x: np.bincount(docs[common], x[at[common]], size)
                 own = ids[first:first + size]
                 # A document's own sums: times is 0, and the key only spreads them.
