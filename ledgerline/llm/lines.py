@@ -36,20 +36,36 @@ def _half_keys(words: Column) -> Column:
     return F.array(*keys)
 
 
-def _variants(words: Column) -> Column:
-    """Keys of a line of hashed words, with the kind of match each stands for.
+def _variants(words: Column, replaced: list[Column], whole: Column, shorter: list[Column]) -> Column:
+    """Keys of a line, with the kind of match each stands for.
 
     Lines with equal ``replaced`` keys differ in one word, at the same place. A
     ``whole`` key equal to another line's ``shorter`` key means that the other line
-    has one word more.
+    has one word more. The flags say which are needed, and on which side of the
+    middle: ``replaced`` and ``shorter`` each for an edit after it and before it.
+
+    A line's hash is the exclusive or of its words' hashes with their places, so
+    taking a word out of it takes one step whatever the line's length.
     """
     n = F.size(words)
-    key = lambda kind, value: F.struct(F.lit(kind).alias("kind"), value.alias("key"))
-    rest = lambda i: F.concat(F.slice(words, 1, i), F.slice(words, i + 2, n))
-    places = F.sequence(F.lit(0), n - 1)
-    return F.concat(F.array(key("whole", F.xxhash64(words))),
-                    F.transform(places, lambda i: key("shorter", F.xxhash64(rest(i)))),
-                    F.transform(places, lambda i: key("replaced", F.xxhash64(i, n, rest(i)))))
+    key = lambda kind, *values: F.struct(F.lit(kind).alias("kind"), F.xxhash64(*values).alias("key"))
+    xor = lambda x, y: x.bitwiseXOR(y)
+    placed = F.transform(words, lambda w, i: F.xxhash64(w, i))
+    moved = F.transform(words, lambda w, i: F.xxhash64(w, i - 1))   # as if a word before were gone
+    total = F.aggregate(placed, F.lit(0).cast("long"), xor)
+    side = lambda i, flags, size: (flags[0] & (i >= F.floor(size / 2))) | (flags[1] & (i < F.floor(size / 2)))
+    one_replaced = F.filter(F.transform(placed, lambda x, i: F.when(side(i, replaced, n), key("replaced", n, i, xor(total, x)))),
+                            lambda v: v.isNotNull())
+    # Without the first word; each next one puts the word before back and takes its own out.
+    first = F.aggregate(F.slice(moved, 2, n), F.lit(0).cast("long"), xor)
+    steps = F.zip_with(F.slice(placed, 1, n - 1), F.slice(moved, 2, n), xor)
+    without = F.aggregate(steps, F.array(first), lambda done, x: F.concat(done, F.array(xor(F.element_at(done, -1), x))))
+    one_gone = F.filter(F.transform(without, lambda x, i: F.when(side(i, shorter, n - 1), key("shorter", n - 1, x))),
+                        lambda v: v.isNotNull())
+    none = F.filter(F.array(key("whole", n, total)), lambda v: F.lit(False))
+    return F.concat(F.when(replaced[0] | replaced[1], one_replaced).otherwise(none),
+                    F.when(whole, F.array(key("whole", n, total))).otherwise(none),
+                    F.when(shorter[0] | shorter[1], one_gone).otherwise(none))
 
 
 def within_one_edit(a: Column, b: Column) -> Column:
@@ -76,21 +92,29 @@ def find_repeated_lines(documents: DataFrame) -> DataFrame:
         F.when(F.size("words") >= LEAST_WORDS, _half_keys(F.col("words"))).alias("halves")))
     firsts = materialize(lines.groupBy("hash").agg(F.min(F.struct("id", "line", "version")).alias("first")))
 
-    halves = lines.where("halves IS NOT NULL").select("hash", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a < b")
-    alike = halves.join(shared.select("half"), "half", "left_semi").select("hash").distinct()
+    # Places 0 and 1 are a line's own halves; 2 and 3 those it has if it is one word longer than its match.
+    halves = lines.where("halves IS NOT NULL").select("hash", F.posexplode("halves").alias("place", "half"))
+    own = F.when(F.col("place") < 2, F.col("hash"))
+    shared = halves.groupBy("half").agg(F.min(own).alias("a"), F.max(own).alias("b"), F.max("place").alias("last")).where(
+        "a < b OR (a IS NOT NULL AND last > 1)")
+    flag = lambda *places, also: F.max(F.col("place").isin(*places) & F.expr(also))
+    alike = halves.join(shared, "half").groupBy("hash").agg(F.struct(
+        flag(0, also="a < b").alias("replaced_after"), flag(1, also="a < b").alias("replaced_before"),
+        flag(0, 1, also="last > 1").alias("whole"), flag(2, also="true").alias("shorter_after"),
+        flag(3, also="true").alias("shorter_before")).alias("flags"))
     # Where to find the text of lines that may have a near match.
     wanted = materialize(firsts.join(alike, "hash").groupBy("first.id", "first.version")
-                         .agg(F.collect_list(F.struct("first.line", "hash")).alias("wanted")))
+                         .agg(F.collect_list(F.struct("first.line", "hash", "flags")).alias("wanted")))
     small = wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0
     candidates = materialize(
         documents.join(F.broadcast(wanted) if small <= BROADCAST_ROWS else wanted, ["id", "version"])
         .select("id", F.explode("wanted").alias("w"), split.alias("lines"))
-        .select("w.hash", F.struct("id", "w.line", "w.hash").alias("at"),
+        .select("w.hash", "w.flags", F.struct("id", "w.line", "w.hash").alias("at"),
                 F.split(F.trim(F.col("lines")[F.col("w.line")]), " ").alias("words")).dropDuplicates(["hash"]))
 
-    keys = candidates.select("at", F.explode(_variants(F.transform("words", lambda w: F.xxhash64(w)))).alias("v")).select(
-        "at", "v.kind", "v.key")
+    flags = [F.col(f"flags.{name}") for name in ("replaced_after", "replaced_before", "whole", "shorter_after", "shorter_before")]
+    keys = materialize(candidates.select("at", F.explode(
+        _variants(F.col("words"), flags[:2], flags[2], flags[3:])).alias("v")).select("at", "v.kind", "v.key"))
     first_of = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("at"))).alias(f"first_{kind}")
     meetings = keys.groupBy("key").agg(first_of("whole"), first_of("shorter"), first_of("replaced"),
                                        F.min("at.hash").alias("a"), F.max("at.hash").alias("b")).where("a < b")
