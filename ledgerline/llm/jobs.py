@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, fingerprints, languages, likelihood, lines, packing, sharding, similarity, toxicity
+from ledgerline.llm import decontamination, fingerprints, languages, likelihood, lines, packing, passages, sharding, similarity, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -80,3 +80,9 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that come earlier in the corpus."""
     return lines.repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document repeat earlier passages, and a digest of the rest."""
+    return passages.without_repeats(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
