@@ -79,7 +79,7 @@ def within_one_edit(a: Column, b: Column) -> Column:
 
 def _identified(documents: DataFrame) -> DataFrame:
     return documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("version"), "text",
-                            F.struct("*").alias("row"))
+                            F.struct([c for c in documents.columns if c != "text"]).alias("row"))
 
 
 def find_repeated_lines(documents: DataFrame) -> DataFrame:
