@@ -136,10 +136,14 @@ def order_purpose_label(k_symbol: Column | str = "k_symbol") -> Column:
     return _decode(k_symbol, ORDER_PURPOSE_LABELS, ORDER_PURPOSE_OTHERWISE)
 
 
+# A decimal number as text; casts alone also take 'NaN', 'inf' and '12d'.
+DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def clean_measure(text: Column | str) -> Column:
     """A measure held as text: '?' gives 0.0, a number gives itself, other text NULL."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.when(col == F.lit(MISSING_MEASURE), F.lit(0.0)).otherwise(col.try_cast("double"))
+    return F.when(col == F.lit(MISSING_MEASURE), F.lit(0.0)).when(col.rlike(DECIMAL), col.try_cast("double"))
 
 
 def card_issued(card_type: Column | str) -> Column:

@@ -279,7 +279,7 @@ def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _model_predictions(spark: SparkSession, tables_dir: str, model: str) -> DataFrame:
     split = materialize(train_test_split(spark, tables_dir))
     train = split.where("split = 'train'").drop("split")
-    train = materialize(models.canonical_layout(train, train.count()))
+    train = materialize(models.canonical_layout(train))
     return models.fit_predict(model, train, split.where("split = 'test'").drop("split"))
 
 
@@ -340,40 +340,6 @@ def leakage_free_model_comparison(spark: SparkSession, tables_dir: str) -> DataF
     return table_io.replace_table(scores, "leakage_free_model_result", location)
 
 
-# --- the rule-based scores stated in SQL (DuckDB dialect) -----------------------------
-
-_RULE_PREDICTIONS_SQL = f"""
-SELECT CAST(CASE WHEN loan_status IN ('A', 'C') THEN 0.0 ELSE 1.0 END AS DOUBLE) AS Defaulter,
-       CAST(CASE WHEN min_balance < 0 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS prediction
-FROM ({lf.LOAN_FEATURES_SQL}) AS features
-WHERE loan_status IN ('A', 'B', 'C', 'D')
-"""
-
-CONFUSION_MATRIX_SQL = f"""
-WITH p AS ({_RULE_PREDICTIONS_SQL}),
-grid AS (SELECT a.v AS Defaulter, b.v AS prediction
-         FROM (VALUES (0.0), (1.0)) AS a(v), (VALUES (0.0), (1.0)) AS b(v))
-SELECT CAST(g.Defaulter AS DOUBLE) AS Defaulter, CAST(g.prediction AS DOUBLE) AS prediction,
-       CAST(count(p.Defaulter) AS BIGINT) AS count
-FROM grid AS g LEFT JOIN p ON p.Defaulter = g.Defaulter AND p.prediction = g.prediction
-GROUP BY g.Defaulter, g.prediction
-"""
-
-CLASSIFICATION_SCORES_SQL = f"""
-WITH p AS ({_RULE_PREDICTIONS_SQL}),
-c AS (SELECT CAST(count(*) FILTER (WHERE Defaulter = 0 AND prediction = 0) AS DOUBLE) AS c00,
-             CAST(count(*) FILTER (WHERE Defaulter = 0 AND prediction = 1) AS DOUBLE) AS c01,
-             CAST(count(*) FILTER (WHERE Defaulter = 1 AND prediction = 0) AS DOUBLE) AS c10,
-             CAST(count(*) FILTER (WHERE Defaulter = 1 AND prediction = 1) AS DOUBLE) AS c11
-      FROM p)
-SELECT 0 AS positive, (c00 + c11) / nullif(c00 + c01 + c10 + c11, 0) AS accuracy,
-       c00 / nullif(c00 + c10, 0) AS precision, c00 / nullif(c00 + c01, 0) AS recall FROM c
-UNION ALL
-SELECT 1 AS positive, (c00 + c11) / nullif(c00 + c01 + c10 + c11, 0) AS accuracy,
-       c11 / nullif(c11 + c01, 0) AS precision, c11 / nullif(c11 + c10, 0) AS recall FROM c
-"""
-
-
 # --- files, tables and databases ---------------------------------------------------------
 
 DEFAULT_JDBC_URL = "jdbc:derby:memory:ledgerline;create=true"
@@ -467,35 +433,3 @@ def streaming_trans_dedup_load(spark: SparkSession, tables_dir: str) -> DataFram
                                        work + "/trans", work + "/checkpoint")
     stream_tx.run_to_end(query)
     return stream_tx.loaded_transactions(spark, work + "/trans")
-
-
-# --- files, tables and streams stated in SQL (DuckDB dialect) -----------------------------
-# A lossless round trip returns its source table; the streaming jobs end equal to
-# the batch profile and to the distinct transactions.
-
-COMMA_CSV_ROUNDTRIP_SQL = "SELECT * FROM orderlist"
-SEMICOLON_CSV_ROUNDTRIP_SQL = "SELECT * FROM trans"
-KEYLESS_CSV_EXPORT_SQL = "SELECT district_id, frequency, date FROM account"
-TABLE_REPLACE_WRITE_SQL = "SELECT * FROM loan"
-JDBC_TABLE_ROUNDTRIP_SQL = "SELECT * FROM client"
-NUMBERED_CSV_EXPORT_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY district_id) - 1 AS BIGINT) AS index,
-       district_id, district_name, region
-FROM district
-"""
-STREAMING_ACCOUNT_PROFILE_SQL = prof.ACCOUNT_TRANSACTION_PROFILE_SQL
-STREAMING_TRANS_DEDUP_LOAD_SQL = "SELECT DISTINCT * FROM trans"
-
-
-def _report_long_form_sql() -> str:
-    parts = []
-    for name in reports.REPORT_NAMES:
-        dims, value = reports.REPORT_LAYOUT[name]
-        sql = getattr(reports, f"{name.upper()}_SQL")
-        cols = [f"CAST({d} AS VARCHAR)" for d in dims] + ["CAST(NULL AS VARCHAR)"] * (3 - len(dims))
-        parts.append(f"SELECT '{name}' AS report, {cols[0]} AS dim1, {cols[1]} AS dim2, "
-                     f"{cols[2]} AS dim3, CAST({value} AS BIGINT) AS value FROM ({sql}) AS r")
-    return "\nUNION ALL\n".join(parts)
-
-
-CUSTOMER_CARD_REPORTS_SQL = _report_long_form_sql()

@@ -22,8 +22,6 @@ KEY = "account_id"
 # Names dropped from the model columns besides those containing "date".
 DROPPED_NAMES = ("loan_status",)
 
-# A vocabulary larger than this is refused rather than silently truncated.
-MAX_LEVELS = 100_000
 
 
 @dataclass(frozen=True)
@@ -108,16 +106,19 @@ class Level:
     dummy: str
 
 
-def collect_vocabulary(vocabulary: DataFrame, max_levels: int = MAX_LEVELS) -> list[Level]:
-    """Bring the fitted vocabulary (metadata, one row per level) to the driver."""
-    head = vocabulary.orderBy("position").limit(max_levels + 1).collect()
-    if len(head) > max_levels:
-        raise ValueError(f"vocabulary has more than {max_levels} levels; "
-                         "raise max_levels or encode that column another way")
-    levels = [Level(r.column_name, r.value, r.dummy) for r in head]
-    names = [lv.dummy for lv in levels]
-    if len(set(names)) != len(names):
-        raise ValueError("one-hot dummy name clash")
+def collect_vocabulary(vocabulary: DataFrame) -> list[Level]:
+    """Bring the fitted vocabulary (metadata, one row per level) to the driver.
+
+    Column names are compared ignoring case, so of levels that differ only in their
+    letters' case ('OWNER', 'owner') all but the first get their position appended.
+    """
+    levels, taken = [], set()
+    for r in vocabulary.orderBy("position").collect():
+        name = r.dummy if r.dummy.lower() not in taken else f"{r.dummy}_{r.position}"
+        if name.lower() in taken:
+            raise ValueError(f"one-hot column name clash: {name}")
+        taken.add(name.lower())
+        levels.append(Level(r.column_name, r.value, name))
     return levels
 
 
@@ -137,12 +138,8 @@ def _indicators(levels: list[Level]):
 
 def one_hot_encode(rows: DataFrame, numeric: list[str], levels: list[Level],
                    label: str = LABEL, keep: list[str] | None = None) -> DataFrame:
-    """Numeric columns (NULL as 0), the label, then one 0/1 column per level.
-
-    Levels that differ only in letter case ('OWNER', 'owner') give dummy names that
-    differ only in case; write such a table with ``spark.sql.caseSensitive`` on.
-    """
-    names = [*numeric, label, *[lv.dummy for lv in levels]]
+    """Numeric columns (NULL as 0), the label, then one 0/1 column per level."""
+    names = [name.lower() for name in (*numeric, label, *[lv.dummy for lv in levels])]
     if len(set(names)) != len(names):
         raise ValueError("encoded column names clash")
     dummies = [ind.cast("int").alias(lv.dummy) for ind, lv in zip(_indicators(levels), levels)]

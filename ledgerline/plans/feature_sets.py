@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ledgerline.functions import codes
 from ledgerline.operators import encoding
 from ledgerline.operators.encoding import LABEL, ColumnRoles, Level
-from ledgerline.plans.loan_features import LOAN_FEATURES_SQL as _FEATURES_SQL
 from ledgerline.plans.loan_features import feature_schema, loan_features
 
 
@@ -73,26 +72,3 @@ def feature_count(prepared: PreparedFeatures) -> int:
 def label_counts(rows: DataFrame, label: str = LABEL) -> dict[float, int]:
     """Rows per label value (a handful of numbers) on the driver."""
     return {r[label]: r["n"] for r in rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-
-
-# --- the same results stated in SQL (DuckDB dialect) --------------------------------
-
-_CATEGORICAL = ["acc_statement_issue_frequency", "district_name", "region", "account_type",
-                "order_bank_recipient", "order_k_symbol", "disp_type", "card_type"]
-
-ONE_HOT_VOCABULARY_SQL = f"""
-WITH features AS ({_FEATURES_SQL}),
-labelled AS (SELECT * FROM features WHERE loan_status IN ('A', 'B', 'C', 'D')),
-stacked AS (
-{" UNION ALL ".join(
-    f"SELECT {i} AS col_index, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM labelled"
-    for i, c in enumerate(_CATEGORICAL))}
-),
-counts AS (
-  SELECT col_index, column_name, value, CAST(count(*) AS BIGINT) AS rows
-  FROM stacked WHERE value IS NOT NULL GROUP BY col_index, column_name, value)
-SELECT column_name, value,
-       replace(replace(column_name || '_' || value, ' ', ''), '.', '') AS dummy,
-       CAST(row_number() OVER (ORDER BY col_index, value) AS INTEGER) AS position, rows
-FROM counts
-"""

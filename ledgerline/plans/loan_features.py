@@ -33,7 +33,6 @@ from pyspark.sql.window import Window
 
 from ledgerline.functions import codes
 from ledgerline.operators.joins import left_join_splittable
-from ledgerline.operators.profile import ACCOUNT_TRANSACTION_PROFILE_SQL as _PROFILE_SQL
 from ledgerline.operators.profile import (PROFILE_COLUMNS, account_transaction_profile,
                                           integral_amount_key, profile_aggregates)
 from ledgerline.session import materialize
@@ -278,192 +277,3 @@ def loan_profile_before_grant(tables: dict[str, DataFrame]) -> DataFrame:
     return out.select("loan_id", "account_id",
                       F.coalesce("num_trans", F.lit(0)).cast("bigint").alias("num_trans"),
                       *[c for c in PROFILE_COLUMNS if c != "num_trans"])
-
-
-# --- the same results stated in SQL (DuckDB dialect) --------------------------------
-# The feature query as one SQL statement over the raw tables, every join spelled
-# out and the profile as a subquery.
-
-STATEMENT_FREQUENCY_LABELS_SQL = """
-SELECT account_id,
-       CASE WHEN lower(frequency) = 'poplatek mesicne' THEN 'monthly issuance'
-            WHEN lower(frequency) = 'poplatek tydne' THEN 'weekly issuance'
-            WHEN lower(frequency) = 'poplatek po obratu' THEN 'issuance after transaction'
-       END AS acc_statement_issue_frequency
-FROM account
-"""
-
-ORDER_PURPOSE_LABELS_SQL = """
-SELECT order_id,
-       CASE WHEN lower(k_symbol) = 'pojistne' THEN 'insurance payment'
-            WHEN lower(k_symbol) = 'sipo' THEN 'household payment'
-            WHEN lower(k_symbol) = 'leasing' THEN 'leasing'
-            WHEN lower(k_symbol) = 'uver' THEN 'loan payment'
-            ELSE 'others' END AS order_k_symbol
-FROM orderlist
-"""
-
-DISTRICT_MEASURES_CLEAN_SQL = """
-SELECT district_id,
-       CASE WHEN unemployment_rate_95 = '?' THEN 0.0
-            ELSE TRY_CAST(unemployment_rate_95 AS DOUBLE) END AS unemployment_rate_95,
-       CASE WHEN no_crimes_95 = '?' THEN 0.0
-            ELSE TRY_CAST(no_crimes_95 AS DOUBLE) END AS no_crimes_95
-FROM district
-"""
-
-LOAN_DEFAULT_LABEL_SQL = """
-SELECT loan_id, status,
-       CAST(CASE WHEN status IN ('A', 'C') THEN 0.0 WHEN status IN ('B', 'D') THEN 1.0 END
-            AS DOUBLE) AS Defaulter
-FROM loan
-"""
-
-
-def _loan_features_sql(trans_join: str, with_loan_id: bool = False) -> str:
-    if trans_join == "amount":
-        trans_join_sql = "LEFT JOIN trans AS t2 ON a.account_id = t2.amount"
-    elif trans_join == "account":
-        trans_join_sql = "LEFT JOIN trans AS t2 ON a.account_id = t2.account_id"
-    else:
-        trans_join_sql = ("LEFT JOIN (SELECT CAST(NULL AS BIGINT) AS account_id, "
-                          "CAST(NULL AS DECIMAL(14,2)) AS amount, "
-                          "CAST(NULL AS DECIMAL(14,2)) AS balance WHERE false) AS t2 ON false")
-    loan_id = "l.loan_id, " if with_loan_id else ""
-    return f"""
-SELECT {loan_id}a.account_id, a.date AS acc_create_date,
-       CASE WHEN lower(a.frequency) = 'poplatek mesicne' THEN 'monthly issuance'
-            WHEN lower(a.frequency) = 'poplatek tydne' THEN 'weekly issuance'
-            WHEN lower(a.frequency) = 'poplatek po obratu' THEN 'issuance after transaction'
-       END AS acc_statement_issue_frequency,
-       l.date AS loan_date, l.amount AS loan_amount, l.duration AS loan_duration,
-       l.payments AS loan_payments, l.status AS loan_status,
-       d.district_name, d.region, d.no_inhabitants, d.no_municipalities_1,
-       d.no_municipalities_2, d.no_municipalities_3, d.no_municipalities_4, d.no_cities,
-       d.ratio_urban_inhabitants, d.avg_salary,
-       CASE WHEN d.unemployment_rate_95 = '?' THEN 0.0
-            ELSE TRY_CAST(d.unemployment_rate_95 AS DOUBLE) END AS unemployment_rate_95,
-       d.unemployment_rate_96, d.entrepreneurs_per_1000_inhabitants,
-       CASE WHEN d.no_crimes_95 = '?' THEN 0.0
-            ELSE TRY_CAST(d.no_crimes_95 AS DOUBLE) END AS no_crimes_95,
-       d.no_crimes_96,
-       t.num_trans, t.total_actual_amount, t.min_balance, t.type_credit, t.type_withdrawal,
-       t.operation_cc_withdrawal, t.operation_credit_in_cash, t.operation_col_other_bank,
-       t.operation_withdrawal_cash, t.operation_remittance_other_bank,
-       t.operation_interest_credit, t.account_type,
-       CAST(coalesce(t2.amount, 0) AS DECIMAL(14,2)) AS amount,
-       CAST(coalesce(t2.balance, 0) AS DECIMAL(14,2)) AS balance,
-       o.bank_to AS order_bank_recipient, o.account_to AS order_acc_recipient,
-       o.amount AS order_amount,
-       CASE WHEN lower(o.k_symbol) = 'pojistne' THEN 'insurance payment'
-            WHEN lower(o.k_symbol) = 'sipo' THEN 'household payment'
-            WHEN lower(o.k_symbol) = 'leasing' THEN 'leasing'
-            WHEN lower(o.k_symbol) = 'uver' THEN 'loan payment'
-            ELSE 'others' END AS order_k_symbol,
-       r.type AS disp_type, cl.birth_number AS client_birthdate,
-       CASE WHEN c.type IS NOT NULL THEN 'card issued' ELSE 'no card issued' END AS card_type
-FROM loan AS l
-LEFT JOIN account AS a ON l.account_id = a.account_id
-LEFT JOIN district AS d ON a.district_id = d.district_id
-LEFT JOIN orderlist AS o ON a.account_id = o.account_id
-LEFT JOIN relationship AS r ON a.account_id = r.account_id
-LEFT JOIN client AS cl ON r.client_id = cl.client_id
-LEFT JOIN card AS c ON r.disp_id = c.disp_id
-{trans_join_sql}
-LEFT JOIN ({_PROFILE_SQL}) AS t ON a.account_id = t.account_id
-"""
-
-
-LOAN_FEATURES_SQL = _loan_features_sql("amount")
-LOAN_FEATURES_ACCOUNT_JOIN_SQL = _loan_features_sql("account")
-LOAN_FEATURES_WITHOUT_AMOUNT_JOIN_SQL = _loan_features_sql("none")
-
-LOAN_ROW_MULTIPLICITY_SQL = """
-WITH acc AS (SELECT DISTINCT account_id FROM account),
-orders AS (SELECT account_id, count(*) AS n FROM orderlist GROUP BY account_id),
-disp AS (SELECT r.account_id, count(*) AS n
-         FROM relationship AS r LEFT JOIN card AS c ON r.disp_id = c.disp_id
-         GROUP BY r.account_id),
-matches AS (SELECT a.account_id, count(*) AS n
-            FROM acc AS a JOIN trans AS t ON a.account_id = t.amount GROUP BY a.account_id),
-per_loan AS (
-  SELECT l.loan_id,
-         CAST(coalesce(o.n, 0) AS BIGINT) AS orders,
-         CAST(coalesce(dc.n, 0) AS BIGINT) AS disp_cards,
-         CAST(coalesce(m.n, 0) AS BIGINT) AS amount_matches
-  FROM loan AS l
-  LEFT JOIN acc AS a ON l.account_id = a.account_id
-  LEFT JOIN orders AS o ON a.account_id = o.account_id
-  LEFT JOIN disp AS dc ON a.account_id = dc.account_id
-  LEFT JOIN matches AS m ON a.account_id = m.account_id)
-SELECT loan_id, orders, disp_cards, amount_matches,
-       CAST(greatest(orders, 1) * greatest(disp_cards, 1) * greatest(amount_matches, 1)
-            AS BIGINT) AS rows
-FROM per_loan
-"""
-
-LABEL_CLASS_BALANCE_SQL = f"""
-WITH features AS ({LOAN_FEATURES_SQL}),
-labelled AS (
-  SELECT CAST(CASE WHEN loan_status IN ('A', 'C') THEN 0.0
-                   WHEN loan_status IN ('B', 'D') THEN 1.0 END AS DOUBLE) AS Defaulter
-  FROM features),
-counts AS (SELECT Defaulter, CAST(count(*) AS BIGINT) AS rows FROM labelled GROUP BY Defaulter)
-SELECT Defaulter, rows,
-       CAST(CASE WHEN Defaulter IS NOT NULL THEN
-            rows / (SELECT sum(rows) FROM counts WHERE Defaulter IS NOT NULL) END AS DOUBLE)
-         AS share
-FROM counts
-"""
-
-LOAN_PROFILE_BEFORE_GRANT_SQL = f"""
-WITH earlier AS (
-  SELECT l.loan_id,
-         CAST(count(*) AS BIGINT) AS num_trans,
-         CAST(sum(CASE WHEN lower(t.type) = 'prijem' THEN t.amount ELSE -t.amount END)
-              AS DECIMAL(24,2)) AS total_actual_amount,
-         CAST(min(t.balance) AS DECIMAL(14,2)) AS min_balance,
-         CAST(count(*) FILTER (WHERE lower(t.type) = 'prijem') AS BIGINT) AS type_credit,
-         CAST(count(*) FILTER (WHERE lower(t.type) = 'vydaj') AS BIGINT) AS type_withdrawal,
-         CAST(count(*) FILTER (WHERE lower(t.operation) = 'vyber kartou') AS BIGINT)
-           AS operation_cc_withdrawal,
-         CAST(count(*) FILTER (WHERE lower(t.operation) = 'vklad') AS BIGINT)
-           AS operation_credit_in_cash,
-         CAST(count(*) FILTER (WHERE lower(t.operation) = 'prevod z uctu') AS BIGINT)
-           AS operation_col_other_bank,
-         CAST(count(*) FILTER (WHERE lower(t.operation) = 'vyber') AS BIGINT)
-           AS operation_withdrawal_cash,
-         CAST(count(*) FILTER (WHERE lower(t.operation) = 'prevod na ucet') AS BIGINT)
-           AS operation_remittance_other_bank,
-         CAST(count(*) FILTER (WHERE t.operation IS NULL) AS BIGINT) AS operation_interest_credit,
-         CASE WHEN count(t.bank) > 0 THEN 'Partner' ELSE 'Single' END AS account_type
-  FROM loan AS l
-  JOIN (SELECT DISTINCT account_id FROM account) AS a ON l.account_id = a.account_id
-  JOIN trans AS t ON t.account_id = l.account_id AND t.date < l.date
-  GROUP BY l.loan_id)
-SELECT l.loan_id, l.account_id, CAST(coalesce(e.num_trans, 0) AS BIGINT) AS num_trans,
-       e.total_actual_amount, e.min_balance, e.type_credit, e.type_withdrawal,
-       e.operation_cc_withdrawal, e.operation_credit_in_cash, e.operation_col_other_bank,
-       e.operation_withdrawal_cash, e.operation_remittance_other_bank,
-       e.operation_interest_credit, e.account_type
-FROM loan AS l LEFT JOIN earlier AS e ON l.loan_id = e.loan_id
-"""
-
-LOAN_FEATURES_BEFORE_GRANT_SQL = f"""
-WITH f AS ({_loan_features_sql("amount", with_loan_id=True)}),
-p AS ({LOAN_PROFILE_BEFORE_GRANT_SQL})
-SELECT f.account_id, f.acc_create_date, f.acc_statement_issue_frequency, f.loan_date,
-       f.loan_amount, f.loan_duration, f.loan_payments, f.loan_status, f.district_name,
-       f.region, f.no_inhabitants, f.no_municipalities_1, f.no_municipalities_2,
-       f.no_municipalities_3, f.no_municipalities_4, f.no_cities, f.ratio_urban_inhabitants,
-       f.avg_salary, f.unemployment_rate_95, f.unemployment_rate_96,
-       f.entrepreneurs_per_1000_inhabitants, f.no_crimes_95, f.no_crimes_96,
-       CASE WHEN p.num_trans > 0 THEN p.num_trans END AS num_trans,
-       p.total_actual_amount, p.min_balance, p.type_credit, p.type_withdrawal,
-       p.operation_cc_withdrawal, p.operation_credit_in_cash, p.operation_col_other_bank,
-       p.operation_withdrawal_cash, p.operation_remittance_other_bank,
-       p.operation_interest_credit, p.account_type,
-       f.amount, f.balance, f.order_bank_recipient, f.order_acc_recipient, f.order_amount,
-       f.order_k_symbol, f.disp_type, f.client_birthdate, f.card_type
-FROM f JOIN p ON f.loan_id = p.loan_id
-"""

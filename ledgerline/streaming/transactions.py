@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerline.operators.profile import profile_aggregates
 from ledgerline.session import scoped_conf
@@ -98,7 +99,9 @@ def start_dedup_load(spark: SparkSession, source: str, target: str, checkpoint:
         session = batch.sparkSession
         fresh = batch.dropDuplicates(["trans_id"])
         if table_io.exists(session, target):
-            committed = (session.read.parquet(target)
+            # Declared, as a table whose first batches were empty has no file to tell its columns.
+            columns = StructType([*TRANS.fields, StructField(BATCH_COLUMN, LongType())])
+            committed = (session.read.schema(columns).parquet(target)
                          .where(F.col(BATCH_COLUMN) < batch_id).select("trans_id"))
             ids = fresh.select("trans_id")
             if ids.count() <= BROADCAST_IDS:
@@ -119,7 +122,7 @@ def start_dedup_load(spark: SparkSession, source: str, target: str, checkpoint:
 
 def loaded_transactions(spark: SparkSession, target: str) -> DataFrame:
     """The clean table's rows, with the declared transaction columns."""
-    return spark.read.parquet(target).select(*[f.name for f in TRANS.fields])
+    return spark.read.schema(TRANS).parquet(target).select(*TRANS.names)
 
 
 def run_to_end(query: StreamingQuery) -> None:
