@@ -54,6 +54,10 @@ def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     ``a * (100 - percent) / percent``. Sizes fall into classes whose bounds grow by
     ``100 / percent``, so the larger set is in the same class or the next; each set
     is therefore cut by its own class and by the one below.
+
+    Empty parts would make unrelated sets meet. There are some parts to spare, all
+    of which two linked sets share too; a set with no more empty parts than that
+    shares a filled one, and leaves its empty ones out.
     """
     ratio = 100 / percent
     size_class = int(math.log(len(shingles)) / math.log(ratio))
@@ -62,11 +66,15 @@ def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     np.cumsum(mix(shingles ^ np.uint64(percent)), out=sums[1:])
     for k in (size_class, size_class - 1):
         if k >= 0:
-            parts = int(ratio ** (k + 1) * (ratio - 1) + 1e-9) + 1
+            differing = int(ratio ** (k + 1) * (ratio - 1) + 1e-9)
+            spare = differing // 8 + 2 if differing else 0
+            parts = differing + 1 + spare
             # Parts are ranges of hashes, so each is a run of the sorted set.
             edges = np.searchsorted(((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32), np.arange(parts + 1))
             names = mix(np.arange(parts, dtype=np.uint64) + np.uint64((k + 1) << 40))
-            out.append(mix(sums[edges[1:]] - sums[edges[:-1]] + names))
+            filled = edges[1:] > edges[:-1]
+            keys = mix(sums[edges[1:]] - sums[edges[:-1]] + names)
+            out.append(keys if (~filled).sum() > spare else keys[filled])
     return np.concatenate(out)
 
 
@@ -114,19 +122,24 @@ def join_region(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[in
     _, ids = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     typical = np.add.reduceat(np.bincount(ids)[ids], starts) / sizes
-    mark, out = np.zeros(ids.max() + 1, np.int64), []
+    # Which sets hold each shingle, so a pivot only meets sets that share one with it.
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(ids, kind="stable")]
+    held = np.bincount(ids)
+    first = np.cumsum(held) - held
+    out = []
     todo, boundary = np.ones(len(sets), bool), np.zeros(len(sets), bool)
     for pivot in np.argsort(-typical, kind="stable").tolist():
         if not todo[pivot]:
             continue
         own = ids[starts[pivot]:starts[pivot] + sizes[pivot]]
-        mark[own] = 1
-        common = np.add.reduceat(mark[ids], starts)
-        mark[own] = 0
-        near = linked(common, sizes, sizes[pivot], percent)
-        out += [(pivot, k) for k in np.flatnonzero(near).tolist() if k != pivot]
-        boundary |= ~near & linked(common, sizes, sizes[pivot], 2 * percent - 100)
-        todo &= ~near | boundary
+        n = held[own]
+        at = np.arange(n.sum()) + np.repeat(first[own] - np.cumsum(n) + n, n)
+        met, common = np.unique(holders[at], return_counts=True)
+        near = linked(common, sizes[met], sizes[pivot], percent)
+        out += [(pivot, k) for k in met[near].tolist() if k != pivot]
+        boundary[met[~near & linked(common, sizes[met], sizes[pivot], 2 * percent - 100)]] = True
+        inside = met[near]
+        todo[inside] &= boundary[inside]
         todo[pivot] = False
     return out
 
