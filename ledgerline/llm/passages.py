@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.fm_index import FMIndex
 from ledgerline.llm.frames import record_batch
-from ledgerline.llm.text import SPACED, blocks, window_hashes, words
+from ledgerline.llm.text import SPACED, blocks, span_hashes, window_hashes, words
 from ledgerline.session import materialize
 
 PASSAGE_WORDS = 20
@@ -43,17 +43,21 @@ def anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _anchor_rows(documents: DataFrame) -> DataFrame:
+    """Every anchor with its context: the words of all passages it stands for, as a hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["id"].to_numpy()
-            for first, data, offsets in blocks(batch["text"]):
+            for row, data, offsets in blocks(batch["text"]):
                 w = words(data, offsets, SPACED, lower=False)
-                found = [anchors(w.hashes[a:b]) for a, b in zip(w.offsets[:-1], w.offsets[1:])]
+                found = []
+                for a, b in zip(w.offsets[:-1], w.offsets[1:]):
+                    anchor, first, last = anchors(w.hashes[a:b])
+                    found.append((anchor, first, last, span_hashes(w.hashes[a:b], first, last + PASSAGE_WORDS).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(ids[first:first + len(found)], [len(k) for k, _, _ in found])),
-                     *(pa.array(np.concatenate(c)) for c in zip(*found))], ["id", "anchor", "first", "last"])
+                    [pa.array(np.repeat(ids[row:row + len(found)], [len(x[0]) for x in found])),
+                     *(pa.array(np.concatenate(c)) for c in zip(*found))], ["id", "anchor", "first", "last", "context"])
 
-    return documents.mapInArrow(run, "id long, anchor long, first long, last long")
+    return documents.mapInArrow(run, "id long, anchor long, first long, last long, context long")
 
 
 def _with_rows(documents: DataFrame, rows: DataFrame, size: str, how: str) -> DataFrame:
@@ -62,25 +66,30 @@ def _with_rows(documents: DataFrame, rows: DataFrame, size: str, how: str) -> Da
     return documents.join(F.broadcast(rows) if small else rows, "id", how)
 
 
-def _contexts(documents: DataFrame) -> DataFrame:
-    """The words of all passages of each anchor listed in ``found``."""
+def _context_words(documents: DataFrame) -> DataFrame:
+    """The words of each context listed in ``found``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = batch["id"].to_pylist(), batch["found"].to_pylist()
+            ids, found = batch["id"].to_pylist(), batch["found"]
             for row, data, offsets in blocks(batch["text"]):
                 w = words(data, offsets, SPACED, lower=False)
                 out = []
-                for k, start in enumerate(w.offsets[:-1].tolist()):
-                    out += [(ids[row + k], x["anchor"], x["first"],
-                             w.text(start + x["first"], start + x["last"] + PASSAGE_WORDS)) for x in found[row + k]]
+                for k, (a, b) in enumerate(zip(w.offsets[:-1].tolist(), w.offsets[1:].tolist())):
+                    # Another row of the same id may be the one that holds the context.
+                    listed = [x for x in found[row + k].as_py() if x["last"] + PASSAGE_WORDS <= b - a]
+                    first = np.array([x["first"] for x in listed], np.int64)
+                    end = np.array([x["last"] for x in listed], np.int64) + PASSAGE_WORDS
+                    hashes = span_hashes(w.hashes[a:b], first, end).view(np.int64).tolist()
+                    out += [(ids[row + k], x["anchor"], x["first"], w.text(a + x["first"], a + x["last"] + PASSAGE_WORDS))
+                            for x, h in zip(listed, hashes) if x["context"] == h]
                 yield record_batch(out, {"id": pa.int64(), "anchor": pa.int64(), "first": pa.int64(), "words": pa.binary()})
 
     return documents.select("id", "text", "found").mapInArrow(run, "id long, anchor long, first long, words binary")
 
 
 def _repeats(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """Starts of the repeated passages of each context of a shard."""
-    rows = rows.sort_values(["id", "first"], ignore_index=True)
+    """Runs of repeated passages, by their first and last start, in the contexts of a shard."""
+    rows = rows.drop_duplicates(["id", "first", "anchor"]).sort_values(["id", "first"], ignore_index=True)
     texts = pa.array(rows["words"], pa.binary()).cast(pa.string())
     parts = [words(data, offsets, SPACED, lower=False) for _, data, offsets in blocks(texts)]
     lengths = np.concatenate([np.diff(w.offsets) for w in parts])
@@ -105,27 +114,33 @@ def _repeats(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     intervals, back = np.unique(np.stack([low, high]), axis=1, return_inverse=True)
     earliest = np.minimum.reduceat(by_suffix, intervals.T.ravel())[::2]
     again = earliest[back.ravel()] < order
-    return pd.DataFrame({"id": ids[again], "start": firsts[again]})
+    ids, starts = ids[again], firsts[again]
+    new = np.ones(len(ids), bool)
+    new[1:] = (np.diff(ids) != 0) | (np.diff(starts) != 1)
+    return pd.DataFrame({"id": ids[new], "first": starts[new], "last": starts[np.roll(new, -1)]})
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
-    """id and starts (word numbers from 0, sorted) of the passages of each document that occur earlier."""
-    found = materialize(_anchor_rows(documents))
+    """id and spans of the passages of each document that occur earlier.
+
+    A span is the first and last of consecutive starts (word numbers from 0).
+    """
+    found = _anchor_rows(documents)
     repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    listed = materialize(found.join(repeated, "anchor").groupBy("id").agg(
-        F.collect_list(F.struct("anchor", "first", "last")).alias("found")))
-    contexts = materialize(_contexts(_with_rows(documents, listed, "found", "inner")))
+    contexts = materialize(found.join(repeated, "anchor"))
     # Of equal contexts only the earliest is indexed; in the others every passage is a repeat.
     place = F.struct("id", "first")
-    distinct = contexts.groupBy("anchor", "words").agg(F.min(place).alias("at"), F.count("*").alias("n"))
-    distinct = materialize(distinct)
+    distinct = materialize(contexts.groupBy("anchor", "context").agg(
+        F.min(F.struct("id", "first", "last")).alias("at"), F.count("*").alias("n")))
     shards = max(1, -(-distinct.count() // CONTEXTS_PER_SHARD))
-    within = (distinct.select("at.id", "at.first", "words", F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
-              .groupBy("shard").applyInPandas(_repeats, "id long, start long"))
-    passages = (F.size(F.split(F.col("words").cast("string"), " ")) - PASSAGE_WORDS).cast("long")
-    copies = (contexts.join(distinct.where("n > 1").select("anchor", "words", "at"), ["anchor", "words"]).where(place > F.col("at"))
-              .select("id", F.explode(F.sequence("first", F.col("first") + passages)).alias("start")))
-    return within.union(copies).groupBy("id").agg(F.array_sort(F.collect_set("start")).alias("starts"))
+    listed = materialize(distinct.groupBy("at.id").agg(
+        F.collect_list(F.struct("anchor", "context", "at.first", "at.last")).alias("found")))
+    within = (_context_words(_with_rows(documents, listed, "found", "inner"))
+              .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
+              .applyInPandas(_repeats, "id long, first long, last long"))
+    copies = (contexts.join(distinct.where("n > 1").select("anchor", "context", "at"), ["anchor", "context"])
+              .where(place > F.struct("at.id", "at.first")).select("id", "first", "last"))
+    return within.union(copies).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -136,23 +151,23 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     are joined by one space. A null text has no words. Ids are taken to be unique.
     """
     documents = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
-    starts = materialize(repeated_passages(documents))
+    spans = materialize(repeated_passages(documents))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, gone = batch["id"].to_pylist(), batch["starts"]
+            ids, gone = batch["id"].to_pylist(), batch["spans"]
             for row, data, offsets in blocks(batch["text"]):
                 w, out = words(data, offsets, SPACED, lower=False), []
                 for k, (a, b) in enumerate(zip(w.offsets[:-1].tolist(), w.offsets[1:].tolist())):
                     edge, found = np.zeros(b - a + 1, np.int64), gone[row + k].as_py()
-                    if found:
-                        edge[found] += 1
-                        edge[np.array(found) + PASSAGE_WORDS] -= 1
+                    for span in found or ():
+                        edge[min(span["first"], b - a)] += 1
+                        edge[min(span["last"] + PASSAGE_WORDS, b - a)] -= 1
                     kept = a + np.flatnonzero(np.cumsum(edge)[:-1] == 0)
                     text = w.text(a, b) if len(kept) == b - a else b" ".join(
                         w.data[w.starts[i]:w.ends[i]].tobytes() for i in kept.tolist())
                     out.append((ids[row + k] if ids[row + k] != NO_ID else None, b - a, b - a - len(kept), text.decode()))
                 yield record_batch(out, {"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "text": pa.string()})
 
-    return _with_rows(documents, starts, "starts", "left").select("id", "text", "starts").mapInArrow(
+    return _with_rows(documents, spans, "spans", "left").select("id", "text", "spans").mapInArrow(
         run, "doc_id long, n_words long, n_removed long, text string")

@@ -124,6 +124,13 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix((total[width:] - total[:n]) * powers(pow(WORD_BASE, -1, 1 << 64), n))
 
 
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the words from each start to before its end, the same wherever they stand."""
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers(WORD_BASE, len(hashes)), out=total[1:])
+    return mix((total[ends] - total[starts]) * powers(pow(WORD_BASE, -1, 1 << 64), len(hashes) + 1)[starts])
+
+
 def complete_windows(offsets: np.ndarray, width: int) -> np.ndarray:
     """For each window of ``window_hashes``, whether it lies within one text."""
     n = int(offsets[-1]) - width + 1
