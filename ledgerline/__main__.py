@@ -15,8 +15,12 @@ import inspect
 import sys
 
 from ledgerline import jobs
+from ledgerline.plans import refresh
 from ledgerline.session import build_session
 
+# Flows from the folder of source files to a folder of their own layout.
+FLOWS = {"ingest": refresh.ingest, "full_refresh": refresh.full_refresh}
+
 
 def available_jobs() -> dict[str, object]:
     """Public functions of :mod:`ledgerline.jobs` taking (spark, tables_dir)."""
@@ -39,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master; default: from spark-submit")
     parser.add_argument("--list", action="store_true", help="print the available jobs")
     args = parser.parse_args(argv)
-    registry = available_jobs()
+    registry = available_jobs() | FLOWS
     if args.list:
         for name, fn in sorted(registry.items()):
             print(f"{name}: {(inspect.getdoc(fn) or '').splitlines()[0]}")
@@ -49,6 +53,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; use --list")
     spark = build_session(args.master, app_name=f"ledgerline-{args.job}")
+    if args.job in FLOWS:
+        FLOWS[args.job](spark, args.tables_dir, args.output).show(100, truncate=False)
+        return 0
     result = registry[args.job](spark, args.tables_dir)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":

@@ -126,6 +126,13 @@ def issue_year(issued: Column | str = "issued") -> Column:
     return (F.lit(CENTURY) + F.substring(col, 1, 2).try_cast("int")).cast("int")
 
 
+def packed_date(date: Column | str = "date") -> Column:
+    """A YYMMDD number as a date in 19YY (NULL if there is no such day)."""
+    col = F.col(date) if isinstance(date, str) else date
+    digits = F.concat(F.lit(CENTURY_PREFIX), F.lpad(col.cast("string"), 6, "0"))
+    return F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date")
+
+
 # --- account, order and district codes -------------------------------------------
 
 def statement_frequency_label(frequency: Column | str = "frequency") -> Column:

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators import encoding, models, reports, sampling, scaling, smote
+from ledgerline.operators import encoding, models, reports, sampling, scaling, smote, statements
 from ledgerline.operators import profile as prof
-from ledgerline.plans import experiment, refresh
+from ledgerline.plans import experiment, loan_scoring, quarantine, refresh
 from ledgerline.plans import feature_sets as fs
 from ledgerline.plans import loan_features as lf
-from ledgerline.session import materialize, run_dir
+from ledgerline.session import materialize, run_dir, shared_dir
 from ledgerline.sources import csv_io, jdbc, schemas, table_io
 from ledgerline.sources.schemas import BANK_TABLES
 from ledgerline.sources.tables import read_table, read_tables, table_path
@@ -178,6 +178,18 @@ def loan_profile_before_grant(spark: SparkSession, tables_dir: str) -> DataFrame
     return lf.loan_profile_before_grant(_tables(spark, tables_dir, "loan", "account", "trans"))
 
 
+def loan_default_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans and defaults per region and grant year, with subtotals."""
+    t = _tables(spark, tables_dir, "loan", "account", "district")
+    return reports.loan_default_report(t["loan"], t["account"], t["district"])
+
+
+def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account's statements, with balances and turnover."""
+    t = _tables(spark, tables_dir, "account", "trans")
+    return statements.account_statements(t["account"], t["trans"])
+
+
 # --- encoding, scaling and projection -------------------------------------------------
 
 def _prepared(spark: SparkSession, tables_dir: str) -> fs.PreparedFeatures:
@@ -332,6 +344,12 @@ def scaled_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experiment.compare_as_published(main, experiment.SCALED_DATASETS, start_index=20)
 
 
+def running_loan_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unfinished loan's probability of default, published as table ``running_loan_scores``."""
+    model = run_dir(spark, "running_loan_scoring") + "/model"
+    return table_io.publish_table(loan_scoring.score_running_loans(_tables(spark, tables_dir), model), "running_loan_scores")
+
+
 def leakage_free_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 28 scores with a loan-grouped split and preparation fitted on training rows,
     published as table ``leakage_free_model_result`` (replacing it)."""
@@ -397,9 +415,9 @@ def jdbc_table_roundtrip(spark: SparkSession, tables_dir: str,
 # --- ingest, feature files, report tables and model scores ---------------------------
 
 def customer_card_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The seven reports written as tables, returned in one long form."""
-    return refresh.write_reports(_tables(spark, tables_dir),
-                                  run_dir(spark, "customer_card_reports"), AS_OF_YEAR)
+    """The seven reports written as catalog tables of their names, returned in one long form."""
+    results = reports.customer_card_reports(_tables(spark, tables_dir), AS_OF_YEAR)
+    return reports.reports_long_form({name: table_io.publish_table(df, name) for name, df in results.items()})
 
 
 def loan_feature_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -415,6 +433,11 @@ def default_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.compare_models_from_files(spark, out)
 
 
+def bank_quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tables loaded without orphans and repeated transactions; lists the rows set aside."""
+    return quarantine.quarantine_load(spark, _tables(spark, tables_dir), shared_dir(spark) + "/bank_quarantine_load")
+
+
 # --- streaming ---------------------------------------------------------------------------
 
 def streaming_account_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,12 +63,3 @@ def prepare(tables: dict[str, DataFrame], trans_join: str = "amount",
 def with_fixed_vocabulary(prepared: PreparedFeatures, rows: DataFrame) -> PreparedFeatures:
     """The same roles and levels applied to other rows (levels unseen there give zeros)."""
     return PreparedFeatures(rows, prepared.roles, prepared.vocabulary, prepared.levels)
-
-
-def feature_count(prepared: PreparedFeatures) -> int:
-    return len(prepared.feature_names)
-
-
-def label_counts(rows: DataFrame, label: str = LABEL) -> dict[float, int]:
-    """Rows per label value (a handful of numbers) on the driver."""
-    return {r[label]: r["n"] for r in rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}

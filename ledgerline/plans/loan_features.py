@@ -18,6 +18,8 @@ Plan shape, chosen for scale:
   counts) come before the joins that multiply rows, and every child join uses
   the same key (the account id), so the growing side is hashed once;
 * dispositions are joined to their clients and cards before they meet the loans;
+* joins on the same key would share one partitioning, and adaptive execution then
+  leaves a hot account whole; it is told to split it and shuffle again;
 * the transaction join is split into an inner join for loans with at least one
   match and a pass-through for the rest. A left outer join cannot split a skewed
   right side, an inner join can, so AQE's skew-join handling spreads a hot
@@ -35,7 +37,7 @@ from ledgerline.functions import codes
 from ledgerline.operators.joins import left_join_splittable
 from ledgerline.operators.profile import (PROFILE_COLUMNS, account_transaction_profile,
                                           integral_amount_key, profile_aggregates)
-from ledgerline.session import materialize
+from ledgerline.session import SPLIT_HOT_KEYS, materialize, scoped_conf
 from ledgerline.sources.schemas import MONEY
 
 TRANS_JOINS = ("amount", "account", "none")
@@ -135,7 +137,7 @@ def _dispositions(tables: dict[str, DataFrame]) -> DataFrame:
     card = tables["card"].select(F.col("disp_id").alias("k_disp_id"),
                                  F.col("type").alias("k_type"))
     holders = rel.join(client, F.col("r_client_id") == F.col("c_client_id"), "left")
-    return (left_join_splittable(holders, card, F.col("r_disp_id") == F.col("k_disp_id"))
+    return (left_join_splittable(holders, card, "r_disp_id", "k_disp_id", keys=rel)
             .select("r_account_id", "disp_type", "client_birthdate", "k_type"))
 
 
@@ -188,13 +190,13 @@ def loan_features(tables: dict[str, DataFrame], trans_join: str = "amount",
     # halves), so they are computed once: one pass over trans for the profile.
     base = keep(base)
     # Orders and dispositions multiply rows; a hot account among them is split.
-    with_orders = left_join_splittable(base, _orders(tables),
-                                       F.col("account_id") == F.col("o_account_id"))
-    chain = left_join_splittable(with_orders, _dispositions(tables),
-                                 F.col("account_id") == F.col("r_account_id"))
+    with_orders = left_join_splittable(base, _orders(tables), "account_id", "o_account_id")
+    chain = left_join_splittable(with_orders, _dispositions(tables), "account_id", "r_account_id",
+                                 keys=base)
     if trans_join == "none":
         return _final_columns(chain, F.lit(0), F.lit(0), keep_loan_id)
-    chain = keep(chain)
+    with scoped_conf(chain.sparkSession, **SPLIT_HOT_KEYS):
+        chain = keep(chain)
     unmatched = _final_columns(chain.where(F.col("n_matches").isNull()), F.lit(0), F.lit(0),
                                keep_loan_id)
     with_rows = (chain.where(F.col("n_matches").isNotNull())

@@ -12,16 +12,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Splits an oversized join partition even if the next join must then shuffle again.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 # Settings every job relies on. AQE re-plans joins and coalesces shuffle
 # partitions from runtime sizes and splits skewed join partitions; the session
 # time zone is pinned so dates never shift.
 RECOMMENDED_CONF = {
+    **SPLIT_HOT_KEYS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state lives in RocksDB on local disk, checkpointed to the shared
     # folder, instead of on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
@@ -83,9 +88,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
 @contextmanager
 def scoped_conf(spark: SparkSession, **settings: str):
     """Apply SQL settings for the duration of a block, then restore them."""
-    keys = {k.replace("__", "."): v for k, v in settings.items()}
-    before = {k: spark.conf.get(k, None) for k in keys}
-    for k, v in keys.items():
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
         spark.conf.set(k, v)
     try:
         yield spark

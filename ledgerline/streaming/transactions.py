@@ -76,7 +76,7 @@ def start_account_profile(spark: SparkSession, source: str, target: str, checkpo
     # One state row per account: kept in RocksDB on local disk (and in the
     # checkpoint), not on the JVM heap. The choice is recorded with the
     # checkpoint at the first start.
-    with scoped_conf(spark, spark__sql__streaming__stateStore__providerClass=ROCKSDB_STATE):
+    with scoped_conf(spark, **{"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE}):
         return _trigger(writer, available_now).start()
 
 

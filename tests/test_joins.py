@@ -20,7 +20,7 @@ def test_same_rows_as_left_outer_join(spark, left, right):
     b = spark.createDataFrame(right, "rk int, rv string")
     cond = a.lk == b.rk
     want = Counter(map(tuple, a.join(b, cond, "left").collect()))
-    got = Counter(map(tuple, left_join_splittable(a, b, cond).select("lk", "lv", "rk", "rv")
+    got = Counter(map(tuple, left_join_splittable(a, b, "lk", "rk").select("lk", "lv", "rk", "rv")
                       .collect()))
     assert got == want
 
@@ -29,5 +29,5 @@ def test_hot_right_key(spark):
     # A made-up right side where one key holds most rows.
     a = spark.createDataFrame([(1, 0), (2, 0), (None, 0)], "lk int, lv int")
     b = spark.createDataFrame([(1, "x")] * 500 + [(3, "y")], "rk int, rv string")
-    out = left_join_splittable(a, b, a.lk == b.rk)
+    out = left_join_splittable(a, b, "lk", "rk")
     assert out.count() == 500 + 2
