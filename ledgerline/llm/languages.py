@@ -8,8 +8,9 @@ characters down to one.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,42 +52,51 @@ def sample_rows(rows: DataFrame, most: int) -> DataFrame:
 
 
 class LanguageModel:
-    """Log frequencies of words and character n-grams in each language."""
+    """Log frequencies of words and character n-grams in each language.
+
+    ``logs`` has a row for each word and n-gram, the first for what is wholly unknown;
+    ``rows`` finds a word's row at 0 and an n-gram's at its length.
+    """
 
     def __init__(self, counts: list[tuple[str, str, int]]):
         self.languages = sorted({lang for lang, _, _ in counts})
         place = {lang: k for k, lang in enumerate(self.languages)}
-        tables = defaultdict(lambda: np.zeros(len(self.languages)))
-        for lang, word, n in counts:
-            tables[word][place[lang]] += n
-        self.words = self._logs(tables)
-        self.grams = {}
-        for size in range(1, LONGEST_GRAM + 1):
-            tables = defaultdict(lambda: np.zeros(len(self.languages)))
+        self.rows, logs = [], [np.zeros((1, len(self.languages)), np.float32)]
+        for size in range(LONGEST_GRAM + 1):
+            rows, cells, weights = {}, [], []
             for lang, word, n in counts:
-                for gram in self._grams(word, size):
-                    tables[gram][place[lang]] += n
-            self.grams[size] = self._logs(tables)
+                for part in self._grams(word, size) if size else (word,):
+                    cells.append(rows.setdefault(part, len(rows)) * len(place) + place[lang])
+                    weights.append(n)
+            table = np.bincount(np.array(cells, np.int64), weights, len(rows) * len(place)).reshape(len(rows), len(place)) + SMOOTHING
+            first = sum(map(len, logs))
+            self.rows.append({part: first + k for part, k in rows.items()})
+            logs.append(np.log(table / table.sum(0)).astype(np.float32))
+        self.logs = np.concatenate(logs)
 
     @staticmethod
     def _grams(word: str, size: int) -> list[str]:
         return [word[k:k + size] for k in range(len(word) - size + 1)]
 
-    @staticmethod
-    def _logs(tables: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        if not tables:
-            return {}
-        counts = np.array(list(tables.values())) + SMOOTHING
-        return dict(zip(tables, np.log(counts / counts.sum(0)).astype(np.float32)))
-
-    def backoff(self, word: str) -> np.ndarray:
-        """Scores of an unseen word: the mean over its longest known n-grams."""
+    def parts(self, word: str) -> list[int]:
+        """Rows that stand for a word: its own, or those of its longest known n-grams."""
+        if word in self.rows[0]:
+            return [self.rows[0][word]]
         for size in range(min(LONGEST_GRAM, len(word)), 0, -1):
-            table = self.grams[size]
+            table = self.rows[size]
             known = [table[g] for g in self._grams(word, size) if g in table]
             if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages), np.float32)
+                return known
+        return [0]
+
+    def scores(self, words: list[str]) -> np.ndarray:
+        """Scores of each word in each language: the mean over the rows that stand for it."""
+        if not words:
+            return np.empty((0, len(self.languages)), np.float32)
+        parts = [self.parts(word) for word in words]
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        rows = np.fromiter(chain.from_iterable(parts), np.int64, sizes.sum())
+        return np.add.reduceat(self.logs[rows], np.cumsum(sizes) - sizes, axis=0) / sizes[:, None].astype(np.float32)
 
     def predict(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Most probable language of each row of summed scores, and its probability."""
@@ -116,29 +126,23 @@ def language_of(model: LanguageModel, spark) -> Callable[[Column], Column]:
 
     @F.arrow_udf("lang string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model, known, table = shared.value, {}, []
-
-        def place(word: bytes) -> int:
-            text = word.decode()
-            scores = model.words.get(text)
-            table.append(model.backoff(text) if scores is None else scores)
-            return len(table) - 1
+        model, known = shared.value, {}
+        table = model.scores([])
 
         for texts in batches:
             out = []
             for first, data, offsets in blocks(texts):
                 if len(known) > KNOWN_WORDS:
-                    known, table = {}, []
+                    known, table = {}, model.scores([])
                 w = words(data, offsets, ALNUM)
                 distinct, at, back = np.unique(w.hashes, return_index=True, return_inverse=True)
-                places = np.empty(len(distinct), np.int64)
-                for k, h in enumerate(distinct.tolist()):
-                    if h not in known:
-                        known[h] = place(w.data[w.starts[at[k]]:w.ends[at[k]]].tobytes())
-                    places[k] = known[h]
+                new = [(h, k) for h, k in zip(distinct.tolist(), at.tolist()) if h not in known]
+                known.update((h, len(table) + k) for k, (h, _) in enumerate(new))
+                text = w.data.tobytes()
+                table = np.concatenate([table, model.scores([text[w.starts[k]:w.ends[k]].decode() for _, k in new])])
+                places = np.fromiter(map(known.__getitem__, distinct.tolist()), np.int64, len(distinct))
                 sums = np.zeros((len(w.hashes) + 1, len(model.languages)))
-                if len(w.hashes) and model.languages:
-                    np.cumsum(np.array([table[p] for p in places.tolist()])[back], axis=0, out=sums[1:])
+                np.cumsum(table[places[back]], axis=0, dtype=np.float64, out=sums[1:])
                 if not model.languages:
                     out += [(UNDETERMINED, 0.0)] * (len(offsets) - 1)
                     continue
