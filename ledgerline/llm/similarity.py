@@ -7,13 +7,16 @@ documents that share a part form a region around its smallest document. Each reg
 then has a pivot. Documents within the radius of the pivot are linked to it, and by
 the triangle inequality they can only be linked to others up to twice the radius
 away. Only those boundary documents, and what lies beyond, are joined further, with
-pivots of their own, until none is left. Equal sets count as one throughout.
+pivots of their own, until none is left: a small region in one task, a large one in
+rounds, in each of which several pivots meet all its parts at once. Equal sets count
+as one throughout.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,6 +31,8 @@ from ledgerline.session import materialize
 SHINGLE_WORDS = 3
 PERCENT = 90                   # least similarity of linked documents
 BROADCAST_ROWS = 1_000_000     # of two numbers each
+REGION_SETS = 500              # a region of more sets is shared among tasks
+PIVOTS = 32                    # of a large region in each round, about
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -111,12 +116,14 @@ def linked(common: np.ndarray, a: np.ndarray, b: int, percent: int) -> np.ndarra
     return 100 * common >= percent * (a + b - common)
 
 
-def join_region(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
+def join_region(sets: list[np.ndarray], percent: int = PERCENT, todo: np.ndarray | None = None,
+                boundary: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect all sets of a region that are linked, directly or not.
 
     Pivots are taken one by one, the most typical set first. Sets within the radius
     of a pivot need no search of their own, unless an earlier pivot found them at its
-    boundary: between one and two radii away.
+    boundary: between one and two radii away. If there were pivots before, ``todo``
+    and ``boundary`` tell which sets they left to search and found at their boundary.
     """
     sizes = np.array([len(s) for s in sets])
     _, ids = np.unique(np.concatenate(sets), return_inverse=True)
@@ -127,7 +134,8 @@ def join_region(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[in
     held = np.bincount(ids)
     first = np.cumsum(held) - held
     out = []
-    todo, boundary = np.ones(len(sets), bool), np.zeros(len(sets), bool)
+    todo = np.ones(len(sets), bool) if todo is None else todo.copy()
+    boundary = np.zeros(len(sets), bool) if boundary is None else boundary.copy()
     for pivot in np.argsort(-typical, kind="stable").tolist():
         if not todo[pivot]:
             continue
@@ -144,7 +152,93 @@ def join_region(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[in
     return out
 
 
-def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
+def meet_pivots(sets: list[np.ndarray], pivots: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which sets (rows) lie within the radius of which pivots (columns), and which at their boundary."""
+    sizes = np.array([len(s) for s in sets])
+    names, ids = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    near, edge = np.zeros((2, len(sets), len(pivots)), bool)
+    for k, pivot in enumerate(pivots):
+        common = np.add.reduceat(np.isin(names, pivot, assume_unique=True).astype(np.int64)[ids], starts)
+        near[:, k] = linked(common, sizes, len(pivot), percent)
+        edge[:, k] = ~near[:, k] & linked(common, sizes, len(pivot), 2 * percent - 100)
+    return near, edge
+
+
+def join_large_regions(sets: DataFrame, percent: int, width: int, region_sets: int = REGION_SETS,
+                       pivots: int = PIVOTS) -> DataFrame:
+    """Links (a, b) that connect all linked sets of regions too large for one task.
+
+    ``sets`` has region, node, text, and todo and boundary as in ``join_region``. Each
+    region is dealt into parts of about ``region_sets``. In a round every part meets the
+    same few pivots, in the same order, so a set is done under the same condition as in
+    a small region. Rounds go on while each halves what is left to search; the rest,
+    which no pivot can bring together, is compared part by part.
+    """
+    parts = sets.groupBy("region").agg(F.ceil(F.count("*") / region_sets).alias("parts"))
+    sets = materialize(sets.join(F.broadcast(parts), "region").withColumn("part", F.pmod(F.xxhash64("node"), "parts")))
+    texts, state = sets.select("region", "part", "parts", "node", "text"), sets.select("region", "node", "todo", "boundary")
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        chosen = rows[rows["pivot"]].sort_values("node")
+        rows = rows[~rows["pivot"]]
+        shingles = lambda x: list(shingle_sets(pa.array(x["text"], pa.string()), width))
+        names, nodes = chosen["node"].to_numpy(), rows["node"].to_numpy()
+        if not len(names) or not len(nodes):
+            return rows[["region", "node", "todo", "boundary"]].assign(link=nodes)
+        near, edge = meet_pivots(shingles(rows), shingles(chosen), percent)
+        # Boundaries of the pivots before each one.
+        before = np.logical_or.accumulate(np.c_[rows["boundary"].to_numpy(bool), edge], axis=1)
+        done = (near & ~before[:, :-1]).any(1) | np.isin(nodes, names)
+        first = near.argmax(1)
+        state = pd.DataFrame({"region": rows["region"].to_numpy(), "node": nodes, "todo": rows["todo"].to_numpy(bool) & ~done,
+                              "boundary": before[:, -1], "link": np.where(near.any(1), names[first], nodes)})
+        # Pivots near the same set are connected through it.
+        at, other = np.nonzero(near)
+        pairs = np.unique(np.stack([first[at], other]), axis=1)
+        pairs = pairs[:, pairs[0] != pairs[1]]
+        return pd.concat([state, pd.DataFrame({"region": None, "node": names[pairs[1]], "todo": None, "boundary": None,
+                                               "link": names[pairs[0]]})]) if pairs.size else state
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates("node").sort_values("node", ignore_index=True)
+        nodes = rows["node"].to_numpy()
+        links = join_region(list(shingle_sets(pa.array(rows["text"], pa.string()), width)), percent,
+                            rows["todo"].to_numpy(bool), rows["boundary"].to_numpy(bool))
+        links = np.array(links, np.int64).reshape(-1, 2)
+        return pd.DataFrame({"a": nodes[links[:, 0]], "b": nodes[links[:, 1]]})
+
+    links, number, before = [], 0, None
+    while True:
+        left = materialize(state.where("todo").groupBy("region").agg(F.count("*").alias("left")))
+        now = left.agg(F.sum("left")).first()[0] or 0
+        if not now or (before is not None and 2 * now > before):
+            break
+        chosen = state.where("todo").join(F.broadcast(left), "region").where(
+            F.pmod(F.xxhash64("node", F.lit(number)), "left") < pivots).select("node")
+        meeting = texts.join(state.drop("region"), "node").select(
+            "region", "part", "node", "text", "todo", "boundary", F.lit(False).alias("pivot")).union(
+            texts.join(chosen, "node").select("region", every_part, "node", "text", F.lit(True), F.lit(True), F.lit(True)))
+        found = materialize(meeting.groupBy("region", "part").applyInPandas(
+            meet, "region long, node long, todo boolean, boundary boolean, link long"))
+        links.append(found.where("link != node").select(F.col("link").alias("a"), F.col("node").alias("b")))
+        state = found.where("todo IS NOT NULL").select("region", "node", "todo", "boundary")
+        number, before = number + 1, now
+    if now:
+        # Every block of the sets left to search meets every part of its region.
+        rows = texts.join(state.drop("region"), "node").join(
+            F.broadcast(left.select("region", F.ceil(F.col("left") / region_sets).alias("blocks"))), "region")
+        every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
+        meeting = rows.select("region", "part", every_block, "node", "text", "todo", "boundary").union(
+            rows.where("todo").select("region", every_part, F.pmod(F.xxhash64("node", F.lit("block")), "blocks"),
+                                      "node", "text", "todo", "boundary"))
+        links.append(meeting.groupBy("region", "part", "block").applyInPandas(compare, "a long, b long"))
+    return reduce(DataFrame.union, links)
+
+
+def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT, width: int = SHINGLE_WORDS,
+                          region_sets: int = REGION_SETS) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
     Two documents are linked if their shingle sets are at least ``percent`` percent
@@ -173,8 +267,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT, width: i
     beyond = measured.where("distance > 0").groupBy("region").agg(F.min("distance").alias("beyond"))
     # A document near the pivot stays only if one beyond the radius may be near it.
     radius = 1 - percent / 100
-    rest = (measured.join(beyond, "region").where((F.col("distance") > 0) | (F.col("within") + radius + 1e-9 >= F.col("beyond")))
-            .select("node").join(members, "node").select("region", "node", "text"))
+    rest = materialize(
+        measured.join(beyond, "region").where((F.col("distance") > 0) | (F.col("within") + radius + 1e-9 >= F.col("beyond")))
+        .select("region", "node", (F.col("distance") > 0).alias("todo"),
+                ((F.col("distance") > 0) & (F.col("within") <= 2 * radius + 1e-9)).alias("boundary")))
+    large = materialize(rest.groupBy("region").count().where(F.col("count") > region_sets).select("region"))
+    texts = members.select("node", "text")
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("node", ignore_index=True)
@@ -183,7 +281,11 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT, width: i
         return pd.DataFrame({"a": nodes[links[:, 0]], "b": nodes[links[:, 1]]})
 
     links = (measured.where("distance = 0").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-             .union(rest.groupBy("region").applyInPandas(run, "a long, b long")))
+             .union(rest.join(large, "region", "left_anti").join(texts, "node")
+                    .groupBy("region").applyInPandas(run, "a long, b long")))
+    if not large.isEmpty():
+        links = links.union(join_large_regions(rest.join(F.broadcast(large), "region").join(texts, "node").select(
+            "region", "node", "text", "todo", "boundary"), percent, width, region_sets))
     groups = components(links).join(firsts, F.col("node") == F.col("set"))
     smallest = groups.groupBy("component").agg(F.min("first").alias("smallest"))
     of_set = firsts.join(groups.join(smallest, "component").select("set", "smallest"), "set", "left").select(

@@ -183,8 +183,8 @@ def test_passages_that_occur_earlier_go(documents, rows):
         assert found[i]["text"] == " ".join(w for k, w in enumerate(words) if k not in gone)
 
 
-def test_near_duplicate_groups_are_exact(documents, rows):
-    found = by_id(similarity.near_duplicate_groups(documents, percent=80))
+def near_groups(rows: list[tuple], percent: int) -> dict:
+    """Smallest id of each document's group, by comparing all pairs."""
     sets = {}
     for i, text, *_ in rows:
         words = (text or "").lower().split()
@@ -192,10 +192,39 @@ def test_near_duplicate_groups_are_exact(documents, rows):
     group = {i: i for i in sets}
     for i in sets:
         for j in range(i):
-            if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and group[i] != group[j]:
+            if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
-    assert {i: r["component_id"] for i, r in found.items()} == group
+    return group
+
+
+def test_near_duplicate_groups_are_exact(documents, rows):
+    found = by_id(similarity.near_duplicate_groups(documents, percent=80))
+    assert {i: r["component_id"] for i, r in found.items()} == near_groups(rows, 80)
+
+
+@pytest.mark.parametrize("edits, pivots", [(4, 32), (12, 2)])
+def test_large_regions_are_shared_among_tasks(spark, monkeypatch, edits, pivots):
+    # Made-up fillings of one template, some within the radius of each other and some not.
+    rng = random.Random(edits)
+    template = [f"w{k}" for k in range(150)]
+    rows = []
+    for i in range(150):
+        words = list(rng.choice(rows)[1].split() if rows and rng.random() < 0.3 else template)
+        for _ in range(rng.randint(0, edits)):
+            words[rng.randrange(len(words))] = f"x{rng.randrange(1000)}"
+        rows.append((i, " ".join(words)))
+    sizes, compare = spark.sparkContext.accumulator(0), similarity.join_region
+
+    def counted(sets, *rest):
+        sizes.add(len(sets) > 60)
+        return compare(sets, *rest)
+
+    monkeypatch.setattr(similarity, "join_region", counted)
+    monkeypatch.setattr(similarity.join_large_regions, "__defaults__", (similarity.REGION_SETS, pivots))
+    found = by_id(similarity.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent=90, region_sets=20))
+    assert {i: r["component_id"] for i, r in found.items()} == near_groups(rows, 90)
+    assert sizes.value == 0
 
 
 def test_lines_with_one_edited_word_go(spark):
