@@ -29,9 +29,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that of the smallest id, of each group of near-duplicates."""
-    groups = similarity.near_duplicate_groups(docs, percent=SIMILAR_PERCENT, width=SHINGLE_WORDS)
-    copies = groups.where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return similarity.without_near_duplicates(docs, percent=SIMILAR_PERCENT, width=SHINGLE_WORDS)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

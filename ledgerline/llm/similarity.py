@@ -33,6 +33,7 @@ PERCENT = 90                   # least similarity of linked documents
 BROADCAST_ROWS = 1_000_000     # of two numbers each
 REGION_SETS = 500              # a region of more sets is shared among tasks
 PIVOTS = 32                    # of a large region in each round, about
+NO_ID = (1 << 63) - 1          # a document without an id comes last
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -84,15 +85,15 @@ def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
 
 
 def document_sets(documents: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles and set (its id; null if empty) of every document."""
+    """id, version, n_shingles and set (its id; null if empty) of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(len(s), set_id(s) if len(s) else None) for s in shingle_sets(batch["text"], width)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([n for n, _ in found], pa.int64()), pa.array([s for _, s in found], pa.int64())],
-                ["doc_id", "n_shingles", "set"])
+                [batch["id"], batch["version"], pa.array([n for n, _ in found], pa.int64()), pa.array([s for _, s in found], pa.int64())],
+                ["id", "version", "n_shingles", "set"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set long")
+    return documents.select("id", "version", "text").mapInArrow(run, "id long, version long, n_shingles long, set long")
 
 
 def set_parts(documents: DataFrame, percent: int, width: int) -> DataFrame:
@@ -237,18 +238,19 @@ def join_large_regions(sets: DataFrame, percent: int, width: int, region_sets: i
     return reduce(DataFrame.union, links)
 
 
-def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT, width: int = SHINGLE_WORDS,
-                          region_sets: int = REGION_SETS) -> DataFrame:
-    """doc_id, n_shingles and component_id of every document.
+def _identified(documents: DataFrame) -> DataFrame:
+    """``documents`` with id and version, which tell texts apart that share an id or have none."""
+    return documents.withColumns({"id": F.coalesce("doc_id", F.lit(NO_ID)), "version": F.xxhash64("text")})
 
-    Two documents are linked if their shingle sets are at least ``percent`` percent
-    similar; a component's id is its smallest doc_id. Null texts and texts without
-    words have no shingles and are linked with nothing. Rows that share an id and
-    rows with equal texts are grouped like any others.
+
+def _grouped(documents: DataFrame, percent: int, width: int, region_sets: int = REGION_SETS) -> DataFrame:
+    """id, version, n_shingles and smallest, the first id and version of its group, of every document.
+
+    ``smallest`` is null for documents without shingles.
     """
-    documents = documents.select("doc_id", "text")
+    documents = documents.select("id", "version", "text")
     found = materialize(document_sets(documents, width))
-    firsts = found.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("first"))
+    firsts = found.where("set IS NOT NULL").groupBy("set").agg(F.min(F.struct("id", "version")).alias("first"))
     parts = set_parts(documents, percent, width)
     shared = parts.groupBy("key").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a < b")
     near = materialize(parts.join(shared.select("key", "a"), "key").groupBy(F.col("set").alias("b"), "a")
@@ -260,8 +262,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT, width: i
     pivots = placed.groupBy("component").agg(F.max_by("node", F.struct("degree", "node")).alias("pivot"))
     small = placed.count() <= BROADCAST_ROWS
     members = placed.join(pivots, "component").select(
-        F.col("first").alias("doc_id"), F.col("component").alias("region"), "node", "pivot")
-    members = materialize(documents.join(F.broadcast(members) if small else members, "doc_id")
+        "first.id", "first.version", F.col("component").alias("region"), "node", "pivot")
+    members = materialize(documents.join(F.broadcast(members) if small else members, ["id", "version"])
                           .dropDuplicates(["node"]).select("region", "node", "pivot", "text"))
     measured = materialize(_measure(members, percent, width))
     beyond = measured.where("distance > 0").groupBy("region").agg(F.min("distance").alias("beyond"))
@@ -290,8 +292,35 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT, width: i
     smallest = groups.groupBy("component").agg(F.min("first").alias("smallest"))
     of_set = firsts.join(groups.join(smallest, "component").select("set", "smallest"), "set", "left").select(
         "set", F.coalesce("smallest", "first").alias("smallest"))
-    return found.join(of_set, "set", "left").select(
-        "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+    return found.join(of_set, "set", "left").select("id", "version", "n_shingles", "smallest")
+
+
+def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT, width: int = SHINGLE_WORDS,
+                          region_sets: int = REGION_SETS) -> DataFrame:
+    """doc_id, n_shingles and component_id of every document.
+
+    Two documents are linked if their shingle sets are at least ``percent`` percent
+    similar; a component's id is its smallest doc_id. Null texts and texts without
+    words have no shingles and are linked with nothing. Rows that share an id or have
+    none and rows with equal texts are grouped like any others.
+    """
+    given = lambda c: F.nullif(c, F.lit(NO_ID))
+    return _grouped(_identified(documents), percent, width, region_sets).select(
+        given(F.col("id")).alias("doc_id"), "n_shingles", given(F.coalesce("smallest.id", "id")).alias("component_id"))
+
+
+def without_near_duplicates(documents: DataFrame, percent: int = PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
+    """One row of ``documents``, that of the smallest id, for each group of near-duplicates.
+
+    Documents without shingles are in no group and all stay.
+    """
+    columns, documents = documents.columns, _identified(documents)
+    found = _grouped(documents, percent, width).where("smallest IS NOT NULL")
+    rows = materialize(found.groupBy("id", "version").agg(
+        F.count("*").alias("n"), F.first(F.struct("id", "version") == F.col("smallest")).alias("kept")).where("n > 1 OR NOT kept"))
+    # Only the few rows that repeat an id and its text are compared as a whole.
+    again = documents.join(rows.where("kept"), ["id", "version"], "left_semi").dropDuplicates(["id", "version"])
+    return documents.join(rows, ["id", "version"], "left_anti").select(columns).union(again.select(columns))
 
 
 def _measure(members: DataFrame, percent: int, width: int) -> DataFrame:

@@ -227,6 +227,20 @@ def test_large_regions_are_shared_among_tasks(spark, monkeypatch, edits, pivots)
     assert sizes.value == 0
 
 
+def test_near_duplicates_with_missing_and_repeated_ids(spark):
+    # Made-up texts; the second and third are near copies of the first.
+    words = [f"w{k}" for k in range(100)]
+    text, near, nearer = " ".join(words), " ".join([*words, "x"]), " ".join([*words, "x", "y"])
+    other, third = " ".join(reversed(words)), "a clean text of its own"
+    rows = [(None, text), (5, near), (7, nearer), (7, other), (8, third), (8, third), (None, third + " too"), (None, None), (9, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in similarity.near_duplicate_groups(documents).collect()}
+    assert found == {(None, 98, 5), (5, 99, 5), (7, 100, 5), (7, 98, 7), (8, 4, 8), (None, 5, None), (None, 0, None), (9, 0, 9)}
+    kept = similarity.without_near_duplicates(documents)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, spark.createDataFrame(
+        [(5, near), (7, other), (8, third), (None, third + " too"), (None, None), (9, "")], documents.schema).collect()))
+
+
 def test_lines_with_one_edited_word_go(spark):
     texts = ["a b c d e f\n\nshort line", "a b c d e f", "a b X d e f", "a b c d e f g", "b c d e f", "a b X Y e f", "short lime",
              None, "a b c d e f\nnew words stand in this line"]
