@@ -46,50 +46,48 @@ def _anchor_rows(documents: DataFrame) -> DataFrame:
     """Every anchor with its context: the words of all passages it stands for, as a hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["id"].to_numpy()
+            ids, versions = batch["id"].to_numpy(), batch["version"].to_numpy()
             for row, data, offsets in blocks(batch["text"]):
                 w = words(data, offsets, SPACED, lower=False)
                 found = []
                 for a, b in zip(w.offsets[:-1], w.offsets[1:]):
                     anchor, first, last = anchors(w.hashes[a:b])
                     found.append((anchor, first, last, span_hashes(w.hashes[a:b], first, last + PASSAGE_WORDS).view(np.int64)))
+                counts = [len(x[0]) for x in found]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(ids[row:row + len(found)], [len(x[0]) for x in found])),
-                     *(pa.array(np.concatenate(c)) for c in zip(*found))], ["id", "anchor", "first", "last", "context"])
+                    [*(pa.array(np.repeat(c[row:row + len(found)], counts)) for c in (ids, versions)),
+                     *(pa.array(np.concatenate(c)) for c in zip(*found))], ["id", "version", "anchor", "first", "last", "context"])
 
-    return documents.mapInArrow(run, "id long, anchor long, first long, last long, context long")
+    return documents.mapInArrow(run, "id long, version long, anchor long, first long, last long, context long")
 
 
 def _with_rows(documents: DataFrame, rows: DataFrame, size: str, how: str) -> DataFrame:
     """Join rows of arrays to the documents, in place if all arrays together are small."""
     small = (rows.agg(F.sum(F.size(size))).first()[0] or 0) <= BROADCAST_SPANS
-    return documents.join(F.broadcast(rows) if small else rows, "id", how)
+    return documents.join(F.broadcast(rows) if small else rows, ["id", "version"], how)
 
 
 def _context_words(documents: DataFrame) -> DataFrame:
     """The words of each context listed in ``found``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = batch["id"].to_pylist(), batch["found"]
+            ids, versions, found = batch["id"].to_pylist(), batch["version"].to_pylist(), batch["found"]
             for row, data, offsets in blocks(batch["text"]):
                 w = words(data, offsets, SPACED, lower=False)
                 out = []
-                for k, (a, b) in enumerate(zip(w.offsets[:-1].tolist(), w.offsets[1:].tolist())):
-                    # Another row of the same id may be the one that holds the context.
-                    listed = [x for x in found[row + k].as_py() if x["last"] + PASSAGE_WORDS <= b - a]
-                    first = np.array([x["first"] for x in listed], np.int64)
-                    end = np.array([x["last"] for x in listed], np.int64) + PASSAGE_WORDS
-                    hashes = span_hashes(w.hashes[a:b], first, end).view(np.int64).tolist()
-                    out += [(ids[row + k], x["anchor"], x["first"], w.text(a + x["first"], a + x["last"] + PASSAGE_WORDS))
-                            for x, h in zip(listed, hashes) if x["context"] == h]
-                yield record_batch(out, {"id": pa.int64(), "anchor": pa.int64(), "first": pa.int64(), "words": pa.binary()})
+                for k, a in enumerate(w.offsets[:-1].tolist()):
+                    out += [(ids[row + k], versions[row + k], x["anchor"], x["first"],
+                             w.text(a + x["first"], a + x["last"] + PASSAGE_WORDS)) for x in found[row + k].as_py()]
+                yield record_batch(out, {"id": pa.int64(), "version": pa.int64(), "anchor": pa.int64(), "first": pa.int64(),
+                                         "words": pa.binary()})
 
-    return documents.select("id", "text", "found").mapInArrow(run, "id long, anchor long, first long, words binary")
+    return documents.select("id", "version", "text", "found").mapInArrow(
+        run, "id long, version long, anchor long, first long, words binary")
 
 
 def _repeats(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """Runs of repeated passages, by their first and last start, in the contexts of a shard."""
-    rows = rows.drop_duplicates(["id", "first", "anchor"]).sort_values(["id", "first"], ignore_index=True)
+    rows = rows.drop_duplicates(["id", "version", "first", "anchor"]).sort_values(["id", "version", "first"], ignore_index=True)
     texts = pa.array(rows["words"], pa.binary()).cast(pa.string())
     parts = [words(data, offsets, SPACED, lower=False) for _, data, offsets in blocks(texts)]
     lengths = np.concatenate([np.diff(w.offsets) for w in parts])
@@ -105,23 +103,24 @@ def _repeats(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     index = FMIndex(joined, PASSAGE_WORDS + 1)
     low, high = index.search(np.lib.stride_tricks.sliding_window_view(joined, PASSAGE_WORDS)[at])
     # Passages in the order of their documents, by their place in the index.
-    ids, firsts = rows["id"].to_numpy()[context], rows["first"].to_numpy()[context] + offset
+    ids, versions = rows["id"].to_numpy()[context], rows["version"].to_numpy()[context]
+    firsts = rows["first"].to_numpy()[context] + offset
     order = np.empty(len(at), np.int64)
-    order[np.lexsort((firsts, ids))] = np.arange(len(at))
+    order[np.lexsort((firsts, versions, ids))] = np.arange(len(at))
     by_place = np.full(len(joined), len(at))
     by_place[at] = order
     by_suffix = np.append(by_place[index.suffixes], len(at))
     intervals, back = np.unique(np.stack([low, high]), axis=1, return_inverse=True)
     earliest = np.minimum.reduceat(by_suffix, intervals.T.ravel())[::2]
     again = earliest[back.ravel()] < order
-    ids, starts = ids[again], firsts[again]
+    ids, versions, starts = ids[again], versions[again], firsts[again]
     new = np.ones(len(ids), bool)
-    new[1:] = (np.diff(ids) != 0) | (np.diff(starts) != 1)
-    return pd.DataFrame({"id": ids[new], "first": starts[new], "last": starts[np.roll(new, -1)]})
+    new[1:] = (np.diff(ids) != 0) | (np.diff(versions) != 0) | (np.diff(starts) != 1)
+    return pd.DataFrame({"id": ids[new], "version": versions[new], "first": starts[new], "last": starts[np.roll(new, -1)]})
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
-    """id and spans of the passages of each document that occur earlier.
+    """id, version and spans of the passages of each document that occur earlier.
 
     A span is the first and last of consecutive starts (word numbers from 0).
     """
@@ -129,18 +128,18 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
     contexts = materialize(found.join(repeated, "anchor"))
     # Of equal contexts only the earliest is indexed; in the others every passage is a repeat.
-    place = F.struct("id", "first")
+    place = F.struct("id", "version", "first")
     distinct = materialize(contexts.groupBy("anchor", "context").agg(
-        F.min(F.struct("id", "first", "last")).alias("at"), F.count("*").alias("n")))
+        F.min(F.struct("id", "version", "first", "last")).alias("at"), F.count("*").alias("n")))
     shards = max(1, -(-distinct.count() // CONTEXTS_PER_SHARD))
-    listed = materialize(distinct.groupBy("at.id").agg(
-        F.collect_list(F.struct("anchor", "context", "at.first", "at.last")).alias("found")))
+    listed = materialize(distinct.groupBy("at.id", "at.version").agg(
+        F.collect_list(F.struct("anchor", "at.first", "at.last")).alias("found")))
     within = (_context_words(_with_rows(documents, listed, "found", "inner"))
               .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
-              .applyInPandas(_repeats, "id long, first long, last long"))
+              .applyInPandas(_repeats, "id long, version long, first long, last long"))
     copies = (contexts.join(distinct.where("n > 1").select("anchor", "context", "at"), ["anchor", "context"])
-              .where(place > F.struct("at.id", "at.first")).select("id", "first", "last"))
-    return within.union(copies).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+              .where(place > F.struct("at.id", "at.version", "at.first")).select("id", "version", "first", "last"))
+    return within.union(copies).groupBy("id", "version").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -148,9 +147,11 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     A word goes if any passage over it occurs earlier: in a document of smaller id,
     or further up. Words are what stands between white space, unchanged; kept ones
-    are joined by one space. A null text has no words. Ids are taken to be unique.
+    are joined by one space. A null text has no words. Documents without an id come
+    first; different texts of one id are documents of their own, in the order of their
+    hashes, and rows that repeat an id and its text are the same document.
     """
-    documents = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
+    documents = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("version"), "text")
     spans = materialize(repeated_passages(documents))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

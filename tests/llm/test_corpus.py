@@ -183,6 +183,17 @@ def test_passages_that_occur_earlier_go(documents, rows):
         assert found[i]["text"] == " ".join(w for k, w in enumerate(words) if k not in gone)
 
 
+def test_passages_of_texts_without_an_id_of_their_own(spark):
+    # Made-up texts: each id has a text that repeats a passage and a clean one.
+    words = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    shared, rows = words("s", 25), []
+    for i in (None, 5):
+        rows += [(i, f"{words(f'a{i}', 10)} {shared}"), (i, words(f"b{i}", 60))]
+    rows.append((9, f"{shared} end"))
+    found = passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {(r["doc_id"], r["text"]) for r in found} == {rows[0], rows[1], (5, words("a5", 10)), rows[3], (9, "end")}
+
+
 def near_groups(rows: list[tuple], percent: int) -> dict:
     """Smallest id of each document's group, by comparing all pairs."""
     sets = {}
