@@ -162,5 +162,5 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     Other columns stay as they are, but for ``n_chars``, which follows the text.
     """
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return _without_lines(documents).where((F.col("n_removed") == 0) | (F.trim("text") != "")).select(
+    return _without_lines(documents).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).select(
         [changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in documents.columns])

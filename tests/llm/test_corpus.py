@@ -254,7 +254,7 @@ def test_near_duplicates_with_missing_and_repeated_ids(spark):
 
 def test_lines_with_one_edited_word_go(spark):
     texts = ["a b c d e f\n\nshort line", "a b c d e f", "a b X d e f", "a b c d e f g", "b c d e f", "a b X Y e f", "short lime",
-             None, "a b c d e f\nnew words stand in this line"]
+             None, "a b c d e f\nnew words stand in this line", "a b c d e f\n\n\n"]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
     found = by_id(lines.repeated_lines(documents))
     assert [found[i]["text"] for i in range(9)] == [texts[0], "", "", "", "", "", "short lime", None, "new words stand in this line"]
