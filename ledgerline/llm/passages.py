@@ -6,7 +6,8 @@ around an anchor go to the shard of its hash, and no document has to be searched
 every shard. Anchors that occur once cannot be in a repeated passage and go nowhere.
 Each shard indexes the distinct contexts of its anchors and searches every passage in
 it backwards; the interval found holds all occurrences, and those after the earliest
-are repeats.
+are repeats. An anchor with very many contexts, as at the edge of a common footer,
+would fill a shard by itself: its passages are dealt one by one, by their own hash.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from ledgerline.session import materialize
 PASSAGE_WORDS = 20
 ANCHOR_WORDS = 10
 CONTEXTS_PER_SHARD = 50_000
+CONTEXTS_PER_ANCHOR = 1_000    # with more, its passages are dealt one by one
 BROADCAST_SPANS = 1_000_000
 NO_ID = -(1 << 63)
 
@@ -85,6 +87,23 @@ def _context_words(documents: DataFrame) -> DataFrame:
         run, "id long, version long, anchor long, first long, words binary")
 
 
+def _single_passages(documents: DataFrame) -> DataFrame:
+    """Start and hash of every passage in the contexts listed in ``found``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, versions, found = batch["id"].to_pylist(), batch["version"].to_pylist(), batch["found"]
+            for row, data, offsets in blocks(batch["text"]):
+                w, out = words(data, offsets, SPACED, lower=False), []
+                for k, (a, b) in enumerate(zip(w.offsets[:-1].tolist(), w.offsets[1:].tolist())):
+                    starts = np.concatenate([np.arange(x["first"], x["last"] + 1) for x in found[row + k].as_py()])
+                    hashes = span_hashes(w.hashes[a:b], starts, starts + PASSAGE_WORDS).view(np.int64)
+                    out += [(ids[row + k], versions[row + k], s, h) for s, h in zip(starts.tolist(), hashes.tolist())]
+                yield record_batch(out, {"id": pa.int64(), "version": pa.int64(), "first": pa.int64(), "passage": pa.int64()})
+
+    return documents.select("id", "version", "text", "found").mapInArrow(
+        run, "id long, version long, first long, passage long")
+
+
 def _repeats(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """Runs of repeated passages, by their first and last start, in the contexts of a shard."""
     rows = rows.drop_duplicates(["id", "version", "first", "anchor"]).sort_values(["id", "version", "first"], ignore_index=True)
@@ -119,7 +138,7 @@ def _repeats(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"id": ids[new], "version": versions[new], "first": starts[new], "last": starts[np.roll(new, -1)]})
 
 
-def repeated_passages(documents: DataFrame) -> DataFrame:
+def repeated_passages(documents: DataFrame, contexts_per_anchor: int = CONTEXTS_PER_ANCHOR) -> DataFrame:
     """id, version and spans of the passages of each document that occur earlier.
 
     A span is the first and last of consecutive starts (word numbers from 0).
@@ -132,17 +151,24 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     distinct = materialize(contexts.groupBy("anchor", "context").agg(
         F.min(F.struct("id", "version", "first", "last")).alias("at"), F.count("*").alias("n")))
     shards = max(1, -(-distinct.count() // CONTEXTS_PER_SHARD))
-    listed = materialize(distinct.groupBy("at.id", "at.version").agg(
+    common = materialize(distinct.groupBy("anchor").count().where(F.col("count") > contexts_per_anchor).select("anchor"))
+    by_document = lambda rows: materialize(rows.groupBy("at.id", "at.version").agg(
         F.collect_list(F.struct("anchor", "at.first", "at.last")).alias("found")))
+    listed = by_document(distinct.join(common, "anchor", "left_anti"))
     within = (_context_words(_with_rows(documents, listed, "found", "inner"))
               .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
               .applyInPandas(_repeats, "id long, version long, first long, last long"))
     copies = (contexts.join(distinct.where("n > 1").select("anchor", "context", "at"), ["anchor", "context"])
               .where(place > F.struct("at.id", "at.version", "at.first")).select("id", "version", "first", "last"))
+    if not common.isEmpty():
+        single = materialize(_single_passages(_with_rows(documents, by_document(distinct.join(common, "anchor")), "found", "inner")))
+        earliest = single.groupBy("passage").agg(F.min(place).alias("at"), F.count("*").alias("n")).where("n > 1")
+        copies = copies.union(single.join(earliest, "passage").where(place > F.col("at")).select(
+            "id", "version", "first", F.col("first").alias("last")))
     return within.union(copies).groupBy("id", "version").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
-def without_repeats(documents: DataFrame) -> DataFrame:
+def without_repeats(documents: DataFrame, contexts_per_anchor: int = CONTEXTS_PER_ANCHOR) -> DataFrame:
     """doc_id, n_words, n_removed and the kept text of every document.
 
     A word goes if any passage over it occurs earlier: in a document of smaller id,
@@ -152,7 +178,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     hashes, and rows that repeat an id and its text are the same document.
     """
     documents = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("version"), "text")
-    spans = materialize(repeated_passages(documents))
+    spans = materialize(repeated_passages(documents, contexts_per_anchor))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

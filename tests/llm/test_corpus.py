@@ -171,8 +171,9 @@ def test_spelling_sums_over_segmentations():
     assert np.exp(score(b"ab")) == pytest.approx(0.25 * 0.5 + 0.5 * 0.25 * 0.5 * 0.5)
 
 
-def test_passages_that_occur_earlier_go(documents, rows):
-    found, seen = by_id(passages.without_repeats(documents)), set()
+@pytest.mark.parametrize("contexts_per_anchor", [passages.CONTEXTS_PER_ANCHOR, 2])
+def test_passages_that_occur_earlier_go(documents, rows, contexts_per_anchor):
+    found, seen = by_id(passages.without_repeats(documents, contexts_per_anchor)), set()
     for i, text, *_ in rows:
         words = (text or "").split()
         gone = set()
