@@ -144,7 +144,8 @@ def repeated_passages(documents: DataFrame, contexts_per_anchor: int = CONTEXTS_
     A span is the first and last of consecutive starts (word numbers from 0).
     """
     found = _anchor_rows(documents)
-    repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Held by itself, so that the join can split a very common anchor.
+    repeated = materialize(found.groupBy("anchor").count().where("count > 1").select("anchor"))
     contexts = materialize(found.join(repeated, "anchor"))
     # Of equal contexts only the earliest is indexed; in the others every passage is a repeat.
     place = F.struct("id", "version", "first")
