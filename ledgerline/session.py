@@ -85,6 +85,34 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+class Workspace:
+    """Intermediate tables of one run, as compressed Parquet in the shared folder.
+
+    Like ``materialize`` it computes a result once and cuts its lineage, in less space
+    and with each table deleted as soon as its job says so.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.folder, self.paths = spark, run_dir(spark, job), {}
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        df.write.option("compression", "zstd").parquet(path)
+        kept = self.spark.read.schema(df.schema).parquet(path)
+        self.paths[id(kept)] = (path, kept)
+        return kept
+
+    def drop(self, *kept: DataFrame) -> None:
+        """Delete tables that ``keep`` returned; nothing may read them any more."""
+        for df in kept:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.paths.pop(id(df))[0])
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    def drop_all_but(self, *needed: DataFrame) -> None:
+        """Delete the tables of this run, except those given."""
+        self.drop(*(df for _, df in list(self.paths.values()) if all(df is not other for other in needed)))
+
+
 @contextmanager
 def scoped_conf(spark: SparkSession, **settings: str):
     """Apply SQL settings for the duration of a block, then restore them."""
