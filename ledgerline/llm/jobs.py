@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, fingerprints, languages, likelihood, lines, packing, passages, sharding, similarity, toxicity
+from ledgerline.llm import alignment, clustering, decontamination, fingerprints, languages, likelihood, lines, packing, passages, sharding, similarity, toxicity, vectors
+from ledgerline.session import Workspace
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -86,3 +87,27 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document repeat earlier passages, and a digest of the rest."""
     return passages.without_repeats(_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual their pairs are."""
+    found = alignment.alignments(_table(spark, tables_dir, "documents"))
+    links = Workspace(spark, "token_alignment").keep(
+        found.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise(F.lit(""))).drop("groups"))
+    return alignment.score_links(links.withColumn("n_groups", F.size("a").cast("long")).withColumn("n_links", F.col("n_groups")))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each embedding, its distance from the centroid, and how tight the clusters are."""
+    whole = clustering.whole_vectors(_table(spark, tables_dir, "embeddings"))
+    found = clustering.cluster(whole, F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256))
+    clusters = spark.createDataFrame([(k, n, sum(found.inertia.values()), clustering.digest(found.centroids[k]))
+                                      for k, n in found.inertia.items()],
+                                     "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near-duplicates each embedding has within its label, and the group it belongs to."""
+    return vectors.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
