@@ -26,12 +26,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.packing import CACHED_WORDS, SPLIT
+from ledgerline.llm.packing import SPLIT
 from ledgerline.llm.text import blocks
 
 # A space beside other white space: the words around it can't be encoded apart.
 IRREGULAR = re.compile(r"\s | \s| \Z")
 PAIR = 1 << 32
+CACHED_WORDS = 1 << 16    # words whose ids a Python worker remembers
 
 
 class Tokenizer(NamedTuple):
@@ -139,6 +140,7 @@ def alignments(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFr
                 part = batch.slice(row, len(offsets) - 1)
                 found = align(part["text"], a, b)
                 yield pa.RecordBatch.from_arrays([part["doc_id"], *(found[k].cast(t) for k, t in names.items())], ["doc_id", *names])
+            pa.default_memory_pool().release_unused()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_a long, n_b long, groups string, a array<int>, b array<int>")
