@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ledgerline.operators import encoding, models, reports, sampling, scaling, smote, statements
 from ledgerline.operators import profile as prof
-from ledgerline.plans import experiment, loan_scoring, quarantine, refresh
+from ledgerline.plans import experiment, loan_scoring, quarantine, refresh, tuning
 from ledgerline.plans import feature_sets as fs
 from ledgerline.plans import loan_features as lf
 from ledgerline.session import materialize, run_dir, shared_dir
@@ -350,6 +350,11 @@ def running_loan_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_io.publish_table(loan_scoring.score_running_loans(_tables(spark, tables_dir), model), "running_loan_scores")
 
 
+def default_model_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well ten classifier settings tell defaulters apart; the best one is fitted and saved."""
+    return tuning.tune(_tables(spark, tables_dir), run_dir(spark, "default_model_tuning"))
+
+
 def leakage_free_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 28 scores with a loan-grouped split and preparation fitted on training rows,
     published as table ``leakage_free_model_result`` (replacing it)."""
