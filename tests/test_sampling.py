@@ -7,6 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from ledgerline.operators import sampling, smote
 
 SCHEMA = "features array<double>, Defaulter double"
@@ -103,10 +105,10 @@ def test_exact_neighbours_over_several_blocks(spark, rows):
     distinct = smote.distinct_contents(minority)
     m = distinct.count()
     found = smote.exact_neighbours(distinct, m, 5, block_rows=2).collect()
-    single = {tuple(r.features): r.neighbour_distances
+    single = {tuple(r.features): [x.d for x in r.neighbours]
               for r in smote.exact_neighbours(distinct, m, 5).collect()}
     for r in found:
-        assert np.allclose(r.neighbour_distances, single[tuple(r.features)])
+        assert np.allclose([x.d for x in r.neighbours], single[tuple(r.features)])
 
 
 def test_approx_neighbours_are_real_and_recall_high(spark):
@@ -117,13 +119,14 @@ def test_approx_neighbours_are_real_and_recall_high(spark):
     approx = smote.approx_neighbours(distinct, 400, 5, block_rows=40, rounds=8).collect()
     truth = _brute_force_distances(pts, 5)
     true_kth = {tuple(p): t[-1] for p, t in zip(pts, truth)}
+    features = {(r.h1, r.h2): np.array(r.features) for r in approx}
     found = 0
     for r in approx:
-        assert len(r.neighbour_distances) == 5
-        assert r.neighbour_distances[-1] >= true_kth[tuple(r.features)] - 1e-9
-        for f, d in zip(r.neighbour_features, r.neighbour_distances):
-            assert abs(np.linalg.norm(np.array(f) - np.array(r.features)) - d) < 1e-6
-        found += sum(d <= true_kth[tuple(r.features)] + 1e-9 for d in r.neighbour_distances)
+        assert len(r.neighbours) == 5
+        assert r.neighbours[-1].d >= true_kth[tuple(r.features)] - 1e-9
+        for x in r.neighbours:
+            assert abs(np.linalg.norm(features[x.h1, x.h2] - np.array(r.features)) - x.d) < 1e-6
+        found += sum(x.d <= true_kth[tuple(r.features)] + 1e-9 for x in r.neighbours)
     assert found / (5 * len(pts)) >= 0.9
 
 
@@ -167,4 +170,14 @@ def test_banded_exact_search_matches_brute_force(spark):
         want[tuple(p)] = d
     assert len(found) == m
     for r in found:
-        assert np.allclose(r.neighbour_distances, want[tuple(r.features)], atol=1e-9)
+        assert np.allclose([x.d for x in r.neighbours], want[tuple(r.features)], atol=1e-9)
+
+
+def test_sorted_blocks_are_full_and_in_order(spark):
+    # Made-up values, half of them equal.
+    rows = spark.range(5000).select(F.when(F.col("id") % 2 == 0, 0.5).otherwise(F.rand(3)).alias("p"), "id")
+    blocks = smote.sorted_blocks(rows, ["p", "id"], 300).groupBy("block").agg(
+        F.count("*").alias("n"), F.min("p").alias("low"), F.max("p").alias("high")).orderBy("block").collect()
+    assert [b.block for b in blocks] == list(range(17))
+    assert [b.n for b in blocks] == [300] * 16 + [200]
+    assert all(a.high <= b.low for a, b in zip(blocks, blocks[1:]))
