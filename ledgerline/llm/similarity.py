@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.graph import components
 from ledgerline.llm.text import SPACED, blocks, mix, window_hashes, words
-from ledgerline.session import materialize
+from ledgerline.session import Workspace
 
 SHINGLE_WORDS = 3
 PERCENT = 90                   # least similarity of linked documents
@@ -112,6 +112,27 @@ def set_parts(documents: DataFrame, percent: int, width: int) -> DataFrame:
     return documents.select("text").mapInArrow(run, "key long, set long")
 
 
+def shared_parts(parts: DataFrame) -> DataFrame:
+    """b, a and n: sets that have parts in common, and how many, such that all holders of a part are connected.
+
+    Equal keys come one after the other, so a task only remembers the last one, however
+    many sets hold it.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, holder = np.empty(0, np.int64), np.empty(0, np.int64)
+        for batch in batches:
+            keys, sets = np.r_[key, batch["key"].to_numpy()], np.r_[holder, batch["set"].to_numpy()]
+            key, holder = keys[-1:], sets[-1:]
+            first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            held = np.diff(np.r_[first, len(keys)])
+            of = np.repeat(sets[first], held)
+            pairs, n = np.unique(np.stack([sets, of])[:, (np.repeat(held, held) > 1) & (sets != of)], axis=1, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1]), pa.array(n)], ["b", "a", "n"])
+
+    found = parts.repartition("key").sortWithinPartitions("key", "set").mapInArrow(run, "b long, a long, n long")
+    return found.groupBy("b", "a").agg(F.sum("n").alias("n"))
+
+
 def linked(common: np.ndarray, a: np.ndarray, b: int, percent: int) -> np.ndarray:
     """Whether sets of ``a`` and ``b`` elements with ``common`` shared ones are similar enough."""
     return 100 * common >= percent * (a + b - common)
@@ -166,7 +187,7 @@ def meet_pivots(sets: list[np.ndarray], pivots: list[np.ndarray], percent: int)
     return near, edge
 
 
-def join_large_regions(sets: DataFrame, percent: int, width: int, region_sets: int = REGION_SETS,
+def join_large_regions(sets: DataFrame, space: Workspace, percent: int, width: int, region_sets: int = REGION_SETS,
                        pivots: int = PIVOTS) -> DataFrame:
     """Links (a, b) that connect all linked sets of regions too large for one task.
 
@@ -177,7 +198,7 @@ def join_large_regions(sets: DataFrame, percent: int, width: int, region_sets: i
     which no pivot can bring together, is compared part by part.
     """
     parts = sets.groupBy("region").agg(F.ceil(F.count("*") / region_sets).alias("parts"))
-    sets = materialize(sets.join(F.broadcast(parts), "region").withColumn("part", F.pmod(F.xxhash64("node"), "parts")))
+    sets = space.keep(sets.join(F.broadcast(parts), "region").withColumn("part", F.pmod(F.xxhash64("node"), "parts")))
     texts, state = sets.select("region", "part", "parts", "node", "text"), sets.select("region", "node", "todo", "boundary")
     every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
 
@@ -212,7 +233,7 @@ def join_large_regions(sets: DataFrame, percent: int, width: int, region_sets: i
 
     links, number, before = [], 0, None
     while True:
-        left = materialize(state.where("todo").groupBy("region").agg(F.count("*").alias("left")))
+        left = space.keep(state.where("todo").groupBy("region").agg(F.count("*").alias("left")))
         now = left.agg(F.sum("left")).first()[0] or 0
         if not now or (before is not None and 2 * now > before):
             break
@@ -221,7 +242,7 @@ def join_large_regions(sets: DataFrame, percent: int, width: int, region_sets: i
         meeting = texts.join(state.drop("region"), "node").select(
             "region", "part", "node", "text", "todo", "boundary", F.lit(False).alias("pivot")).union(
             texts.join(chosen, "node").select("region", every_part, "node", "text", F.lit(True), F.lit(True), F.lit(True)))
-        found = materialize(meeting.groupBy("region", "part").applyInPandas(
+        found = space.keep(meeting.groupBy("region", "part").applyInPandas(
             meet, "region long, node long, todo boolean, boundary boolean, link long"))
         links.append(found.where("link != node").select(F.col("link").alias("a"), F.col("node").alias("b")))
         state = found.where("todo IS NOT NULL").select("region", "node", "todo", "boundary")
@@ -239,8 +260,12 @@ def join_large_regions(sets: DataFrame, percent: int, width: int, region_sets: i
 
 
 def _identified(documents: DataFrame) -> DataFrame:
-    """``documents`` with id and version, which tell texts apart that share an id or have none."""
-    return documents.withColumns({"id": F.coalesce("doc_id", F.lit(NO_ID)), "version": F.xxhash64("text")})
+    """Every row of ``documents``, whole, beside its text and id and version.
+
+    Those two tell texts apart that share an id or have none.
+    """
+    return documents.select(F.struct("*").alias("document"), "text", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"),
+                            F.xxhash64("text").alias("version"))
 
 
 def _grouped(documents: DataFrame, percent: int, width: int, region_sets: int = REGION_SETS) -> DataFrame:
@@ -248,32 +273,30 @@ def _grouped(documents: DataFrame, percent: int, width: int, region_sets: int =
 
     ``smallest`` is null for documents without shingles.
     """
+    space = Workspace(documents.sparkSession, "near_duplicates")
     documents = documents.select("id", "version", "text")
-    found = materialize(document_sets(documents, width))
+    found = space.keep(document_sets(documents, width))
     firsts = found.where("set IS NOT NULL").groupBy("set").agg(F.min(F.struct("id", "version")).alias("first"))
-    parts = set_parts(documents, percent, width)
-    shared = parts.groupBy("key").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a < b")
-    near = materialize(parts.join(shared.select("key", "a"), "key").groupBy(F.col("set").alias("b"), "a")
-                       .agg(F.count("*").alias("n")))
+    near = space.keep(shared_parts(set_parts(documents, percent, width)))
     regions = components(near)
     # The pivot of a region shares the most parts with others.
-    degree = near.groupBy(F.col("b").alias("node")).agg(F.sum("n").alias("degree"))
-    placed = materialize(regions.join(degree, "node").join(firsts.withColumnRenamed("set", "node"), "node"))
+    degree = near.select("b", "n").union(near.select("a", "n")).toDF("node", "n").groupBy("node").agg(F.sum("n").alias("degree"))
+    placed = space.keep(regions.join(degree, "node").join(firsts.withColumnRenamed("set", "node"), "node"))
     pivots = placed.groupBy("component").agg(F.max_by("node", F.struct("degree", "node")).alias("pivot"))
     small = placed.count() <= BROADCAST_ROWS
     members = placed.join(pivots, "component").select(
         "first.id", "first.version", F.col("component").alias("region"), "node", "pivot")
-    members = materialize(documents.join(F.broadcast(members) if small else members, ["id", "version"])
-                          .dropDuplicates(["node"]).select("region", "node", "pivot", "text"))
-    measured = materialize(_measure(members, percent, width))
+    members = space.keep(documents.join(F.broadcast(members) if small else members, ["id", "version"])
+                         .dropDuplicates(["node"]).select("region", "node", "pivot", "text"))
+    measured = space.keep(_measure(members, percent, width))
     beyond = measured.where("distance > 0").groupBy("region").agg(F.min("distance").alias("beyond"))
     # A document near the pivot stays only if one beyond the radius may be near it.
     radius = 1 - percent / 100
-    rest = materialize(
+    rest = space.keep(
         measured.join(beyond, "region").where((F.col("distance") > 0) | (F.col("within") + radius + 1e-9 >= F.col("beyond")))
         .select("region", "node", (F.col("distance") > 0).alias("todo"),
                 ((F.col("distance") > 0) & (F.col("within") <= 2 * radius + 1e-9)).alias("boundary")))
-    large = materialize(rest.groupBy("region").count().where(F.col("count") > region_sets).select("region"))
+    large = space.keep(rest.groupBy("region").count().where(F.col("count") > region_sets).select("region"))
     texts = members.select("node", "text")
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
@@ -287,7 +310,9 @@ def _grouped(documents: DataFrame, percent: int, width: int, region_sets: int =
                     .groupBy("region").applyInPandas(run, "a long, b long")))
     if not large.isEmpty():
         links = links.union(join_large_regions(rest.join(F.broadcast(large), "region").join(texts, "node").select(
-            "region", "node", "text", "todo", "boundary"), percent, width, region_sets))
+            "region", "node", "text", "todo", "boundary"), space, percent, width, region_sets))
+    links = space.keep(links)
+    space.drop_all_but(found, links)
     groups = components(links).join(firsts, F.col("node") == F.col("set"))
     smallest = groups.groupBy("component").agg(F.min("first").alias("smallest"))
     of_set = firsts.join(groups.join(smallest, "component").select("set", "smallest"), "set", "left").select(
@@ -314,13 +339,13 @@ def without_near_duplicates(documents: DataFrame, percent: int = PERCENT, width:
 
     Documents without shingles are in no group and all stay.
     """
-    columns, documents = documents.columns, _identified(documents)
+    documents = _identified(documents)
     found = _grouped(documents, percent, width).where("smallest IS NOT NULL")
-    rows = materialize(found.groupBy("id", "version").agg(
+    rows = Workspace(documents.sparkSession, "near_duplicates").keep(found.groupBy("id", "version").agg(
         F.count("*").alias("n"), F.first(F.struct("id", "version") == F.col("smallest")).alias("kept")).where("n > 1 OR NOT kept"))
     # Only the few rows that repeat an id and its text are compared as a whole.
     again = documents.join(rows.where("kept"), ["id", "version"], "left_semi").dropDuplicates(["id", "version"])
-    return documents.join(rows, ["id", "version"], "left_anti").select(columns).union(again.select(columns))
+    return documents.join(rows, ["id", "version"], "left_anti").union(again).select("document.*")
 
 
 def _measure(members: DataFrame, percent: int, width: int) -> DataFrame:
