@@ -33,6 +33,7 @@ from ledgerline.llm.text import blocks
 IRREGULAR = re.compile(r"\s | \s| \Z")
 PAIR = 1 << 32
 CACHED_WORDS = 1 << 16    # words whose ids a Python worker remembers
+ROWS = 500                 # whose links are looked up at once
 
 
 class Tokenizer(NamedTuple):
@@ -146,11 +147,18 @@ def alignments(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFr
         run, "doc_id long, n_a long, n_b long, groups string, a array<int>, b array<int>")
 
 
+def few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in small batches, whose links take little memory."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def pair_counts(links: DataFrame) -> DataFrame:
     """a, b and n, how often the two are linked, over the lists of linked ids ``a`` and ``b``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = pa.table({"a": pa.array([], pa.int32()), "b": pa.array([], pa.int32()), "n": pa.array([], pa.int64())})
-        for batch in batches:
+        for batch in few_at_once(batches):
             pairs = pa.table({k: pc.list_flatten(batch[k]) for k in "ab"})
             counted = pairs.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")]).rename_columns(["a", "b", "n"])
             total = (pa.concat_tables([total, counted]).group_by(["a", "b"], use_threads=False)
@@ -177,7 +185,7 @@ def score_links(links: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = sent.value
-        for batch in batches:
+        for batch in few_at_once(batches):
             a, b = (pc.list_flatten(batch[k]).to_numpy().astype(np.int64) for k in "ab")
             at = np.searchsorted(pairs, a * PAIR + b)
             ends = np.cumsum(pc.list_value_length(batch["a"]).to_numpy())
