@@ -360,7 +360,7 @@ def leakage_free_model_comparison(spark: SparkSession, tables_dir: str) -> DataF
     published as table ``leakage_free_model_result`` (replacing it)."""
     scores = experiment.compare_without_leakage(_tables(spark, tables_dir))
     location = run_dir(spark, "leakage_free_model_comparison") + "/leakage_free_model_result"
-    return table_io.replace_table(scores, "leakage_free_model_result", location)
+    return table_io.publish_table(scores, "leakage_free_model_result", location)
 
 
 # --- files, tables and databases ---------------------------------------------------------
@@ -406,8 +406,8 @@ def table_replace_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A named table written twice; the second write replaces the first entirely."""
     loan = read_table(spark, tables_dir, "loan")
     location = run_dir(spark, "table_replace_write") + "/loan_copy"
-    table_io.replace_table(loan.where(F.col("loan_id") % 2 == 1), "loan_copy", location)
-    return table_io.replace_table(loan, "loan_copy", location)
+    table_io.publish_table(loan.where(F.col("loan_id") % 2 == 1), "loan_copy", location)
+    return table_io.publish_table(loan, "loan_copy", location)
 
 
 def jdbc_table_roundtrip(spark: SparkSession, tables_dir: str,

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,9 +132,35 @@ def _numeric_values(numeric: list[str]):
     return [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in numeric]
 
 
+def _level_columns(levels: list[Level]) -> dict[str, list[str]]:
+    """The values of each categorical column, in the order of their levels."""
+    values: dict[str, list[str]] = {}
+    for lv in levels:
+        values.setdefault(lv.column, []).append(lv.value)
+    return values
+
+
+def _with_level_numbers(rows: DataFrame, levels: list[Level]) -> DataFrame:
+    """``rows`` with the number of each categorical value among its column's levels.
+
+    One hash lookup for each column, so no text is compared with every level.
+    """
+    values = _level_columns(levels)
+    if not values:
+        return rows
+    texts = rows.withColumns({f"__text_{c}": F.col(c).cast("string") for c in values})
+    return StringIndexerModel.from_arrays_of_labels(
+        list(values.values()), inputCols=[f"__text_{c}" for c in values],
+        outputCols=[f"__level_{c}" for c in values], handleInvalid="keep").transform(texts)
+
+
 def _indicators(levels: list[Level]):
-    return [F.when(F.col(lv.column).cast("string") == F.lit(lv.value), F.lit(1.0))
-            .otherwise(F.lit(0.0)) for lv in levels]
+    """0/1 for each level, over the columns of ``_with_level_numbers``.
+
+    The levels of a column stand together, as in the vocabulary.
+    """
+    return [F.when(F.col(f"__level_{column}") == number, F.lit(1.0)).otherwise(F.lit(0.0))
+            for column, values in _level_columns(levels).items() for number in range(len(values))]
 
 
 def one_hot_encode(rows: DataFrame, numeric: list[str], levels: list[Level],
@@ -143,17 +170,17 @@ def one_hot_encode(rows: DataFrame, numeric: list[str], levels: list[Level],
     if len(set(names)) != len(names):
         raise ValueError("encoded column names clash")
     dummies = [ind.cast("int").alias(lv.dummy) for ind, lv in zip(_indicators(levels), levels)]
-    return rows.select(*(keep or []),
-                       *[v.alias(c) for v, c in zip(_numeric_values(numeric), numeric)],
-                       F.col(label).cast("double").alias(label), *dummies)
+    return _with_level_numbers(rows, levels).select(
+        *(keep or []), *[v.alias(c) for v, c in zip(_numeric_values(numeric), numeric)],
+        F.col(label).cast("double").alias(label), *dummies)
 
 
 def assemble(rows: DataFrame, numeric: list[str], levels: list[Level], label: str = LABEL,
              output: str = "features", keep: list[str] | None = None) -> DataFrame:
     """Pack numerics (NULL as 0.0) and level indicators into one ARRAY<DOUBLE>."""
     vector = F.array(*_numeric_values(numeric), *_indicators(levels))
-    return rows.select(*(keep or []), vector.alias(output),
-                       F.col(label).cast("double").alias(label))
+    return _with_level_numbers(rows, levels).select(
+        *(keep or []), vector.alias(output), F.col(label).cast("double").alias(label))
 
 
 def assemble_columns(rows: DataFrame, columns: list[str], label: str = LABEL,

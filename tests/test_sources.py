@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ledgerline import jobs
+from ledgerline.plans import refresh
+from ledgerline.session import scoped_conf
 from ledgerline.sources import csv_io, jdbc, schemas, table_io
 from tests.helpers import normalise
 
@@ -87,3 +91,33 @@ def test_sql_over_registered_views(spark, sf001):
     by_sql = spark.sql("SELECT account_id, count(*) AS n FROM trans GROUP BY account_id")
     by_job = jobs.account_transaction_profile(spark, sf001).select("account_id", "num_trans")
     assert Counter(map(tuple, by_sql.collect())) == Counter(map(tuple, by_job.collect()))
+
+
+def test_a_published_table_can_be_read_at_any_time(spark):
+    """Readers go on while the table is replaced, and see all of one version."""
+    table_io.publish_table(spark.range(100).toDF("x"), "always_there")
+    stop, seen = threading.Event(), []
+
+    def read():
+        while not stop.is_set():
+            seen.append(spark.sql("SELECT count(*) FROM always_there").first()[0])
+
+    with ThreadPoolExecutor(1) as pool:
+        reader = pool.submit(read)
+        for size in (200, 300, 400):
+            assert table_io.publish_table(spark.range(size).toDF("x"), "always_there").count() == size
+        stop.set()
+        reader.result()
+    assert set(seen) <= {100, 200, 300, 400}
+    assert table_io.publish_table(spark.createDataFrame([("a",)], "other string"), "always_there").columns == ["other"]
+
+
+def test_files_without_line_breaks_are_shared_among_tasks(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="ingest-")
+    order = jobs.read_table(spark, odd_dir, "orderlist")
+    csv_io.write_csv(order, f"{work}/order.csv")
+    with scoped_conf(spark, **{"spark.sql.files.maxPartitionBytes": "4096"}):
+        whole = refresh.read_source_file(spark, work, "orderlist")
+        shared = refresh.read_source_file(spark, work, "orderlist", multi_line=False)
+        assert shared.rdd.getNumPartitions() > whole.rdd.getNumPartitions()
+        assert _same(shared, order) and _same(whole, order)
