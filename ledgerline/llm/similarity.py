@@ -33,6 +33,7 @@ PERCENT = 90                   # least similarity of linked documents
 BROADCAST_ROWS = 1_000_000     # of two numbers each
 REGION_SETS = 500              # a region of more sets is shared among tasks
 PIVOTS = 32                    # of a large region in each round, about
+SPARE = 0.5                    # of the parts that may differ
 NO_ID = (1 << 63) - 1          # a document without an id comes last
 
 
@@ -61,9 +62,10 @@ def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     ``100 / percent``, so the larger set is in the same class or the next; each set
     is therefore cut by its own class and by the one below.
 
-    Empty parts would make unrelated sets meet. There are some parts to spare, all
-    of which two linked sets share too; a set with no more empty parts than that
-    shares a filled one, and leaves its empty ones out.
+    Small parts would make unrelated sets meet, by a single common shingle or none. So
+    there are parts to spare, and each set leaves out that many, the smallest ones. Two
+    linked sets share one part more than that, and the largest of those is left out by
+    neither.
     """
     ratio = 100 / percent
     size_class = int(math.log(len(shingles)) / math.log(ratio))
@@ -73,14 +75,13 @@ def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     for k in (size_class, size_class - 1):
         if k >= 0:
             differing = int(ratio ** (k + 1) * (ratio - 1) + 1e-9)
-            spare = differing // 8 + 2 if differing else 0
+            spare = int(differing * SPARE) + 2 if differing else 0
             parts = differing + 1 + spare
             # Parts are ranges of hashes, so each is a run of the sorted set.
             edges = np.searchsorted(((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32), np.arange(parts + 1))
             names = mix(np.arange(parts, dtype=np.uint64) + np.uint64((k + 1) << 40))
-            filled = edges[1:] > edges[:-1]
             keys = mix(sums[edges[1:]] - sums[edges[:-1]] + names)
-            out.append(keys if (~filled).sum() > spare else keys[filled])
+            out.append(keys[np.lexsort((keys, np.diff(edges)))[spare:]])
     return np.concatenate(out)
 
 
@@ -115,15 +116,15 @@ def set_parts(documents: DataFrame, percent: int, width: int) -> DataFrame:
 def shared_parts(parts: DataFrame) -> DataFrame:
     """b, a and n: sets that have parts in common, and how many, such that all holders of a part are connected.
 
-    Equal keys come one after the other, so a task only remembers the last one, however
-    many sets hold it.
+    Equal keys come one after the other, so a task only remembers the last one and its
+    first holder, however many sets hold it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, holder = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
             keys, sets = np.r_[key, batch["key"].to_numpy()], np.r_[holder, batch["set"].to_numpy()]
-            key, holder = keys[-1:], sets[-1:]
             first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            key, holder = keys[first[-1:]], sets[first[-1:]]
             held = np.diff(np.r_[first, len(keys)])
             of = np.repeat(sets[first], held)
             pairs, n = np.unique(np.stack([sets, of])[:, (np.repeat(held, held) > 1) & (sets != of)], axis=1, return_counts=True)

@@ -270,3 +270,23 @@ def test_empty_tables_give_empty_results(empty, spark):
                similarity.near_duplicate_groups(empty), lines.repeated_lines(empty),
                likelihood.score_documents(empty, F.lit(True))]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_linked_sets_share_a_part_whatever_they_leave_out():
+    rng = np.random.default_rng(1)
+    for size in (1, 4, 9, 30, 101, 400):
+        for _ in range(40):
+            one = np.unique(rng.integers(0, 1 << 64, size, np.uint64))
+            gone = int(rng.integers(0, size * 0.2 + 1))
+            added = int(rng.integers(0, (size - gone) / 0.8 - size + 1)) if (size - gone) / 0.8 >= size else 0
+            other = np.unique(np.r_[one[gone:], rng.integers(0, 1 << 64, added, np.uint64)])
+            if len(other) and similarity.linked(np.array([size - gone]), np.array([size]), len(other), 80)[0]:
+                assert set(similarity.part_keys(one, 80)) & set(similarity.part_keys(other, 80))
+
+
+def test_columns_named_like_the_keys_stay_as_they_are(spark):
+    rows = [(1, "a b c d e f g", 900, "v1", 3), (2, "a b c d e f g", 901, "v2", 4), (3, "something else altogether", 902, "v3", 5)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, id int, version string, document int")
+    kept = similarity.without_near_duplicates(documents)
+    assert kept.columns == documents.columns
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
