@@ -22,13 +22,13 @@ PENALTY = 0.05                 # of squared weights: finished loans are few
 def _history(loan: DataFrame, trans: DataFrame) -> DataFrame:
     """Per loan, what its account's transactions before the grant date say."""
     trans = trans.dropDuplicates(["trans_id"]).select(
-        F.col("account_id"), F.col("date").alias("day"), F.col("balance").cast("double").alias("balance"),
+        F.col("account_id"), F.col("trans_id"), F.col("date").alias("day"), F.col("balance").cast("double").alias("balance"),
         codes.signed_amount().cast("double").alias("signed"))
     known = loan.select("loan_id", "account_id", "date").join(trans, "account_id").where("day < date OR day IS NULL")
     return known.groupBy("loan_id").agg(
         F.count("*").cast("double").alias("num_trans"), F.min("balance").alias("lowest"),
         F.avg("balance").alias("usual"), F.stddev_pop("balance").alias("spread"),
-        F.max_by("balance", "day").alias("latest"), F.avg(F.greatest("signed", F.lit(0.0))).alias("income"),
+        F.max_by("balance", F.struct("day", "trans_id")).alias("latest"), F.avg(F.greatest("signed", F.lit(0.0))).alias("income"),
         F.avg((F.col("balance") < 0).cast("double")).alias("overdrawn"))
 
 
