@@ -243,9 +243,14 @@ SPLIT_SEED = 1
 RESAMPLE_SEED = 42
 
 
+def _keyed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of ``assemble_features`` with the key that the samplers draw by."""
+    return fs.prepare(_tables(spark, tables_dir), row_key=True).assembled(keep=[lf.ROW_KEY])
+
+
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows split about 70/30 into train and test, repeatably (seed 1)."""
-    return sampling.train_test_split(assemble_features(spark, tables_dir), seed=SPLIT_SEED)
+    return sampling.train_test_split(_keyed_features(spark, tables_dir), seed=SPLIT_SEED, source_key=lf.ROW_KEY)
 
 
 def loan_grouped_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,14 +263,14 @@ def loan_grouped_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def undersample_majority(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every minority row plus as many majority rows drawn without replacement."""
-    rows = materialize(assemble_features(spark, tables_dir))
-    return sampling.undersample(rows, seed=RESAMPLE_SEED)
+    rows = materialize(_keyed_features(spark, tables_dir))
+    return sampling.undersample(rows, seed=RESAMPLE_SEED, source_key=lf.ROW_KEY)
 
 
 def oversample_minority(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row plus random minority copies until both classes are equally large."""
-    rows = materialize(assemble_features(spark, tables_dir))
-    return sampling.oversample(rows, seed=RESAMPLE_SEED)
+    rows = materialize(_keyed_features(spark, tables_dir))
+    return sampling.oversample(rows, seed=RESAMPLE_SEED, source_key=lf.ROW_KEY)
 
 
 def smote_minority_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,17 +287,18 @@ def smote_neighbours_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row plus synthetic minority rows interpolated towards near neighbours."""
-    rows = materialize(assemble_features(spark, tables_dir))
-    return smote.smote(rows, seed=RESAMPLE_SEED)
+    rows = materialize(_keyed_features(spark, tables_dir))
+    return smote.smote(rows, seed=RESAMPLE_SEED, source_key=lf.ROW_KEY)
 
 
 # --- models and scores -------------------------------------------------------------------
 
 def _model_predictions(spark: SparkSession, tables_dir: str, model: str) -> DataFrame:
-    split = materialize(train_test_split(spark, tables_dir))
+    split = materialize(sampling.train_test_split(
+        _keyed_features(spark, tables_dir), seed=SPLIT_SEED, key_col=lf.ROW_KEY, source_key=lf.ROW_KEY))
     train = split.where("split = 'train'").drop("split")
-    train = materialize(models.canonical_layout(train))
-    return models.fit_predict(model, train, split.where("split = 'test'").drop("split"))
+    train = materialize(models.canonical_layout(train, lf.ROW_KEY).drop(lf.ROW_KEY))
+    return models.fit_predict(model, train, split.where("split = 'test'").drop("split", lf.ROW_KEY))
 
 
 def decision_tree_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,13 +340,13 @@ def classification_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resampled_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of four classifiers on the PCA, plain and three rebalanced datasets."""
-    main = materialize(assemble_features(spark, tables_dir))
+    main = materialize(_keyed_features(spark, tables_dir))
     return experiment.compare_as_published(main, experiment.RESAMPLED_DATASETS, start_index=0)
 
 
 def scaled_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of four classifiers on standard- and min-max-scaled features."""
-    main = materialize(assemble_features(spark, tables_dir))
+    main = materialize(_keyed_features(spark, tables_dir))
     return experiment.compare_as_published(main, experiment.SCALED_DATASETS, start_index=20)
 
 

@@ -4,8 +4,9 @@ Randomness comes from the data, not from task order: every draw is a seeded
 64-bit hash turned into a uniform number in [0, 1). The same seed and the same
 input multiset therefore give the same result however the data is partitioned.
 
-Rows carry no key, and identical rows are interchangeable. Copies are first
-pre-aggregated into (content, count) with partial aggregation, so a hot group
+Rows may carry a key of their own (``source_key``), as loan feature rows do: it is
+hashed, and nothing else needs to be compared, sorted or counted. Without one,
+identical rows are interchangeable. Copies are first pre-aggregated into (content, count) with partial aggregation, so a hot group
 of copies costs one row per map task. :func:`occurrences` then gives each copy
 an index 0..count-1, expanding hot groups in bounded chunks spread over many
 tasks. A copy's random number is a hash of (seed, content, index).
@@ -31,7 +32,7 @@ EXPANSION_CHUNK = 50_000
 ROWS_PER_BUCKET = 20_000
 MAX_BUCKETS = 1 << 20
 
-_H1, _H2, _N, _OCC, _U = "__h1", "__h2", "__n", "__occ", "__u"
+_H1, _H2, _N, _OCC, _U, _KEY = "__h1", "__h2", "__n", "__occ", "__u", "__key"
 
 
 def uniform(seed: int, salt: str, *cols: Column | str) -> Column:
@@ -78,6 +79,17 @@ def occurrences(rows: DataFrame, cols: list[str]) -> DataFrame:
     return expand_counts(counted, _N, _OCC).drop(_N)
 
 
+def identified(rows: DataFrame, cols: list[str], source_key: str | None) -> tuple[DataFrame, list[str]]:
+    """The rows with columns that tell them apart, and the names of these."""
+    if source_key:
+        return rows.select(*cols, F.col(source_key).alias(_KEY)), [_KEY]
+    return occurrences(rows, cols), [_H1, _H2, _OCC]
+
+
+def _columns(rows: DataFrame, cols: list[str] | None, source_key: str | None) -> list[str]:
+    return cols or [c for c in rows.columns if c != source_key]
+
+
 def class_sizes(rows: DataFrame, label: str = LABEL) -> dict[float, int]:
     """Row count per label value (one number per class) on the driver."""
     return {r[0]: r[1] for r in rows.groupBy(label).agg(F.count(F.lit(1))).collect()}
@@ -148,15 +160,15 @@ def smallest(rows: DataFrame, u_col: str, tie_cols: list[str], n_rows: int, keep
 
 def train_test_split(rows: DataFrame, seed: int = 1, test_fraction: float = 0.3,
                      cols: list[str] | None = None, split_col: str = "split",
-                     key_col: str | None = None) -> DataFrame:
+                     key_col: str | None = None, source_key: str | None = None) -> DataFrame:
     """Every row once, with ``split`` 'train' or 'test'; each copy goes to test
     independently with probability ``test_fraction``. With ``key_col``, each row
     also gets a 64-bit key from its content and copy index, stable under any
     later transformation of the row."""
-    cols = cols or rows.columns
-    occ = occurrences(rows, cols)
-    u = uniform(seed, "split", _H1, _H2, _OCC)
-    extra = [F.xxhash64(_H1, _H2, _OCC).alias(key_col)] if key_col else []
+    cols = _columns(rows, cols, source_key)
+    occ, ids = identified(rows, cols, source_key)
+    u = uniform(seed, "split", *ids)
+    extra = [F.xxhash64(*ids).alias(key_col)] if key_col else []
     return occ.select(*cols, F.when(u < test_fraction, F.lit("test")).otherwise(F.lit("train"))
                       .alias(split_col), *extra)
 
@@ -172,17 +184,17 @@ def split_by_key(rows: DataFrame, key: str, seed: int = 1, test_fraction: float
 # --- rebalancing -------------------------------------------------------------------
 
 def undersample(rows: DataFrame, seed: int = 42, label: str = LABEL,
-                cols: list[str] | None = None) -> DataFrame:
+                cols: list[str] | None = None, source_key: str | None = None) -> DataFrame:
     """Every minority row plus exactly n_min majority rows drawn without replacement."""
-    cols = cols or rows.columns
+    cols = _columns(rows, cols, source_key)
     lo, n_lo, hi, n_hi = minority_majority(rows, label)
     if n_lo == n_hi:
         return rows.select(*cols)
     minority = rows.where(F.col(label) == lo).select(*cols)
     # Read twice (bucket counts, then the selection): computed once.
-    majority = materialize(occurrences(rows.where(F.col(label) == hi), cols).withColumn(
-        _U, uniform(seed, "undersample", _H1, _H2, _OCC)))
-    kept = smallest(majority, _U, [_H1, _H2, _OCC], n_hi, n_lo).select(*cols)
+    majority, ids = identified(rows.where(F.col(label) == hi), cols, source_key)
+    majority = materialize(majority.withColumn(_U, uniform(seed, "undersample", *ids)))
+    kept = smallest(majority, _U, ids, n_hi, n_lo).select(*cols)
     return minority.unionByName(kept)
 
 
@@ -194,17 +206,17 @@ def _draw_counts(spark, draws: int, population: int, seed: int, salt: str) -> Da
 
 
 def oversample(rows: DataFrame, seed: int = 42, label: str = LABEL,
-               cols: list[str] | None = None, added_col: str = "added") -> DataFrame:
+               cols: list[str] | None = None, added_col: str = "added", source_key: str | None = None) -> DataFrame:
     """Every row (``added`` false) plus n_max - n_min copies of minority rows drawn
     uniformly with replacement (``added`` true)."""
-    cols = cols or rows.columns
+    cols = _columns(rows, cols, source_key)
     lo, n_lo, hi, n_hi = minority_majority(rows, label)
     original = rows.select(*cols, F.lit(False).alias(added_col))
     if n_lo == n_hi:
         return original
-    minority = materialize(occurrences(rows.where(F.col(label) == lo), cols).withColumn(
-        _U, uniform(seed, "oversample-rank", _H1, _H2, _OCC)))
-    numbered = ranked(minority, _U, [_H1, _H2, _OCC], n_lo)
+    minority, ids = identified(rows.where(F.col(label) == lo), cols, source_key)
+    minority = materialize(minority.withColumn(_U, uniform(seed, "oversample-rank", *ids)))
+    numbered = ranked(minority, _U, ids, n_lo)
     copies = _draw_counts(rows.sparkSession, n_hi - n_lo, n_lo, seed, "oversample-draw")
     picked = numbered.join(copies, "__rank", "inner")
     added = expand_counts(picked.select(*cols, "__copies"), "__copies", "__copy")

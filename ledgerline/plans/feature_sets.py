@@ -44,16 +44,16 @@ class PreparedFeatures:
 
 
 def labelled_loan_features(tables: dict[str, DataFrame], trans_join: str = "amount",
-                           keep_loan_id: bool = False) -> DataFrame:
-    features = loan_features(tables, trans_join=trans_join, keep_loan_id=keep_loan_id)
+                           keep_loan_id: bool = False, row_key: bool = False) -> DataFrame:
+    features = loan_features(tables, trans_join=trans_join, keep_loan_id=keep_loan_id, row_key=row_key)
     return encoding.labelled(features, codes.default_label("loan_status"))
 
 
 def prepare(tables: dict[str, DataFrame], trans_join: str = "amount",
-            keep_loan_id: bool = False, rows: DataFrame | None = None) -> PreparedFeatures:
+            keep_loan_id: bool = False, rows: DataFrame | None = None, row_key: bool = False) -> PreparedFeatures:
     """Label, assign roles and fit the vocabulary (on ``rows`` if given)."""
     labelled_rows = rows if rows is not None else labelled_loan_features(
-        tables, trans_join, keep_loan_id)
+        tables, trans_join, keep_loan_id, row_key)
     schema = feature_schema(tables)
     roles = encoding.column_roles(schema)
     vocab = encoding.fit_vocabulary(labelled_rows, roles.categorical)

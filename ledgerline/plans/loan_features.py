@@ -42,6 +42,11 @@ from ledgerline.sources.schemas import MONEY
 
 TRANS_JOINS = ("amount", "account", "none")
 
+# Optional column: tells apart all feature rows, even those with equal values.
+ROW_KEY = "row_key"
+# The source rows that make up a feature row; transactions also by their copy.
+SOURCE_IDS = ["loan_id", "o_order_id", "r_disp_id", "k_card_id", "t_trans_id", "t_copy"]
+
 DISTRICT_MEASURES = [
     "no_inhabitants", "no_municipalities_1", "no_municipalities_2", "no_municipalities_3",
     "no_municipalities_4", "no_cities", "ratio_urban_inhabitants", "avg_salary",
@@ -87,17 +92,23 @@ def _district_side(district: DataFrame) -> DataFrame:
           for c in DISTRICT_MEASURES])
 
 
-def _matched_transactions(trans: DataFrame, trans_join: str) -> DataFrame:
-    """(key, amount, balance) rows that the transaction join attaches to an account."""
+def _matched_transactions(trans: DataFrame, trans_join: str, numbered: bool) -> DataFrame:
+    """(key, amount, balance) rows that the transaction join attaches to an account.
+
+    If ``numbered``, with their id and the number of each among its copies.
+    """
     if trans_join == "amount":
         key = integral_amount_key("amount")
     elif trans_join == "account":
         key = F.col("account_id")
     else:
         raise ValueError(f"trans_join must be one of {TRANS_JOINS}, got {trans_join!r}")
-    return (trans.select(key.alias("t_key"), F.col("amount").alias("t_amount"),
-                         F.col("balance").alias("t_balance"))
-            .where(F.col("t_key").isNotNull()))
+    matched = trans.select(key.alias("t_key"), F.col("amount").alias("t_amount"), F.col("balance").alias("t_balance"),
+                           F.col("trans_id").alias("t_trans_id")).where(F.col("t_key").isNotNull())
+    if not numbered:
+        return matched.drop("t_trans_id")
+    # Repeated transactions are equal in every column, so their order does not matter.
+    return matched.withColumn("t_copy", F.row_number().over(Window.partitionBy("t_trans_id").orderBy("t_key")))
 
 
 PROFILE_WINDOWS = ("history", "before_grant")
@@ -134,22 +145,22 @@ def _dispositions(tables: dict[str, DataFrame]) -> DataFrame:
                                         F.col("type").alias("disp_type"))
     client = tables["client"].select(F.col("client_id").alias("c_client_id"),
                                      F.col("birth_number").alias("client_birthdate"))
-    card = tables["card"].select(F.col("disp_id").alias("k_disp_id"),
+    card = tables["card"].select(F.col("disp_id").alias("k_disp_id"), F.col("card_id").alias("k_card_id"),
                                  F.col("type").alias("k_type"))
     holders = rel.join(client, F.col("r_client_id") == F.col("c_client_id"), "left")
     return (left_join_splittable(holders, card, "r_disp_id", "k_disp_id", keys=rel)
-            .select("r_account_id", "disp_type", "client_birthdate", "k_type"))
+            .select("r_account_id", "r_disp_id", "k_card_id", "disp_type", "client_birthdate", "k_type"))
 
 
 def _orders(tables: dict[str, DataFrame]) -> DataFrame:
     return tables["orderlist"].select(
-        F.col("account_id").alias("o_account_id"),
+        F.col("account_id").alias("o_account_id"), F.col("order_id").alias("o_order_id"),
         F.col("bank_to").alias("order_bank_recipient"),
         F.col("account_to").alias("order_acc_recipient"),
         F.col("amount").alias("order_amount"), F.col("k_symbol").alias("o_k_symbol"))
 
 
-def _final_columns(df: DataFrame, amount, balance, keep_loan_id: bool) -> DataFrame:
+def _final_columns(df: DataFrame, amount, balance, keep_loan_id: bool, row_key: bool) -> DataFrame:
     cols = {
         "account_id": F.col("account_id"),
         "amount": amount.cast(MONEY),
@@ -158,7 +169,10 @@ def _final_columns(df: DataFrame, amount, balance, keep_loan_id: bool) -> DataFr
         "card_type": codes.card_issued("k_type"),
     }
     selected = [cols.get(name, F.col(name)).alias(name) for name in FEATURE_COLUMNS]
-    return df.select(*(["loan_id"] if keep_loan_id else []), *selected)
+    ids = [c for c in SOURCE_IDS if c in df.columns]
+    # The lists of ids differ in length where no transaction is joined, and so do their hashes.
+    key = F.xxhash64(F.lit(len(ids)), *[F.coalesce(c, F.lit(-1)) for c in ids]).alias(ROW_KEY)
+    return df.select(*(["loan_id"] if keep_loan_id else []), *([key] if row_key else []), *selected)
 
 
 def feature_schema(tables: dict[str, DataFrame]):
@@ -169,8 +183,11 @@ def feature_schema(tables: dict[str, DataFrame]):
 
 def loan_features(tables: dict[str, DataFrame], trans_join: str = "amount",
                   keep_loan_id: bool = False, checkpoint: bool = True,
-                  profile_window: str = "history") -> DataFrame:
-    """The loan feature table (44 columns, plus ``loan_id`` first if asked).
+                  profile_window: str = "history", row_key: bool = False) -> DataFrame:
+    """The loan feature table (44 columns, plus ``loan_id`` and ``row_key`` first if asked).
+
+    ``row_key`` is a hash of the ids of the source rows: samplers can draw by it
+    without comparing or sorting whole rows.
 
     ``profile_window="before_grant"`` takes the twelve profile columns only from
     transactions dated before the loan's grant date, so they cannot reveal the
@@ -182,7 +199,7 @@ def loan_features(tables: dict[str, DataFrame], trans_join: str = "amount",
     keep = materialize if checkpoint else (lambda df: df)
     base = _loan_accounts(tables, profile_window)
     if trans_join != "none":
-        matched = _matched_transactions(tables["trans"], trans_join)
+        matched = _matched_transactions(tables["trans"], trans_join, row_key)
         counts = matched.groupBy(F.col("t_key").alias("m_account_id")).agg(
             F.count(F.lit(1)).alias("n_matches"))
         base = base.join(counts, F.col("account_id") == F.col("m_account_id"), "left")
@@ -196,12 +213,12 @@ def loan_features(tables: dict[str, DataFrame], trans_join: str = "amount",
     with scoped_conf(chain.sparkSession, **SPLIT_HOT_KEYS):
         chain = keep(chain)
     if trans_join == "none":
-        return _final_columns(chain, F.lit(0), F.lit(0), keep_loan_id)
+        return _final_columns(chain, F.lit(0), F.lit(0), keep_loan_id, row_key)
     unmatched = _final_columns(chain.where(F.col("n_matches").isNull()), F.lit(0), F.lit(0),
-                               keep_loan_id)
+                               keep_loan_id, row_key)
     with_rows = (chain.where(F.col("n_matches").isNotNull())
                  .join(matched, F.col("account_id") == F.col("t_key"), "inner"))
-    matched_rows = _final_columns(with_rows, F.col("t_amount"), F.col("t_balance"), keep_loan_id)
+    matched_rows = _final_columns(with_rows, F.col("t_amount"), F.col("t_balance"), keep_loan_id, row_key)
     return unmatched.unionByName(matched_rows)
 
 

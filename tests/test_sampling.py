@@ -9,7 +9,9 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from ledgerline import jobs
 from ledgerline.operators import sampling, smote
+from ledgerline.session import materialize
 
 SCHEMA = "features array<double>, Defaulter double"
 
@@ -181,3 +183,22 @@ def test_sorted_blocks_are_full_and_in_order(spark):
     assert [b.block for b in blocks] == list(range(17))
     assert [b.n for b in blocks] == [300] * 16 + [200]
     assert all(a.high <= b.low for a, b in zip(blocks, blocks[1:]))
+
+
+def test_a_source_key_spares_the_split_any_shuffle(spark, sf0001):
+    rows = jobs._keyed_features(spark, sf0001)
+    split = sampling.train_test_split(materialize(rows), source_key="row_key")
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+    assert _multiset(split) == _multiset(rows)
+    assert rows.select("row_key").distinct().count() == rows.count()
+
+
+def test_samplers_keep_their_laws_with_a_source_key(spark, rows):
+    keyed = materialize(rows.withColumn("row_key", F.monotonically_increasing_id()))
+    sizes = sampling.class_sizes(rows)
+    under = sampling.undersample(keyed, source_key="row_key")
+    assert sampling.class_sizes(under) == {0.0: sizes[1.0], 1.0: sizes[1.0]}
+    assert not _multiset(under) - _multiset(rows)
+    for out, added in ((sampling.oversample(keyed, source_key="row_key"), "added"), (smote.smote(keyed, source_key="row_key"), "synthetic")):
+        assert sampling.class_sizes(out) == {0.0: sizes[0.0], 1.0: sizes[0.0]}
+        assert _multiset(out.where(f"NOT {added}")) == _multiset(rows)
