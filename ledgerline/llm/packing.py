@@ -27,7 +27,7 @@ from ledgerline.session import materialize
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
 PIECES_PER_GROUP = 50_000   # packed together by one task
-CACHED_WORDS = 400_000      # words whose ids a Python worker remembers
+CACHED_WORDS = 1 << 16      # words whose ids a Python worker remembers
 SPECIAL = "<|endoftext|>"
 # How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -53,7 +53,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 def powers(base: int, n: int) -> np.ndarray:
     """``base**0 .. base**(n-1)`` modulo 2**64."""
-    return _powers(base, max(1 << 21, 1 << (n - 1).bit_length() if n else 1))[:n]
+    return _powers(base, max(BLOCK_BYTES, 1 << (n - 1).bit_length() if n else 1))[:n]
 
 
 class Words(NamedTuple):
