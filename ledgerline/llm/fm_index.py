@@ -52,12 +52,22 @@ class FMIndex:
         self.smaller = np.concatenate([[0], np.cumsum(np.bincount(symbols, minlength=kinds))])
         self.origin = self.tree.rank(np.arange(kinds), np.zeros(kinds, np.int64))
 
-    def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Interval of sorted suffixes that start with each row of ``patterns``."""
-        low = self.smaller[patterns[:, -1]]
-        high = self.smaller[patterns[:, -1] + 1]
-        for column in range(patterns.shape[1] - 2, -1, -1):
-            symbol = patterns[:, column]
-            start = self.smaller[symbol] - self.origin[symbol]
-            low, high = start + self.tree.rank(symbol, low), start + self.tree.rank(symbol, high)
-        return low, high
+    def match(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How much of each row of ``patterns`` occurs more than once, from its end backwards.
+
+        Returns the number of symbols matched so, and the interval of sorted suffixes that
+        start with them. The search for a pattern ends with its last other occurrence, so
+        text that repeats nothing costs a few steps only.
+        """
+        length = np.zeros(len(patterns), np.int64)
+        low, high = np.zeros((2, len(patterns)), np.int64)
+        active, start, end = np.arange(len(patterns)), np.zeros(len(patterns), np.int64), np.full(len(patterns), len(self.suffixes))
+        for column in range(patterns.shape[1] - 1, -1, -1):
+            symbol = patterns[active, column]
+            before = self.smaller[symbol] - self.origin[symbol]
+            start, end = before + self.tree.rank(symbol, start), before + self.tree.rank(symbol, end)
+            more = end - start > 1
+            active, start, end = active[more], start[more], end[more]
+            low[active], high[active] = start, end
+            length[active] += 1
+        return length, low, high

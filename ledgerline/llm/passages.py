@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.fm_index import FMIndex
 from ledgerline.llm.frames import record_batch
 from ledgerline.llm.text import SPACED, blocks, span_hashes, window_hashes, words
-from ledgerline.session import materialize
+from ledgerline.session import Workspace
 
 PASSAGE_WORDS = 20
 ANCHOR_WORDS = 10
@@ -120,7 +120,7 @@ def _repeats(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     offset = np.arange(len(context)) - np.repeat(np.cumsum(count) - count, count)
     at = starts[context] + offset
     index = FMIndex(joined, PASSAGE_WORDS + 1)
-    low, high = index.search(np.lib.stride_tricks.sliding_window_view(joined, PASSAGE_WORDS)[at])
+    matched, low, high = index.match(np.lib.stride_tricks.sliding_window_view(joined, PASSAGE_WORDS)[at])
     # Passages in the order of their documents, by their place in the index.
     ids, versions = rows["id"].to_numpy()[context], rows["version"].to_numpy()[context]
     firsts = rows["first"].to_numpy()[context] + offset
@@ -129,44 +129,74 @@ def _repeats(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     by_place = np.full(len(joined), len(at))
     by_place[at] = order
     by_suffix = np.append(by_place[index.suffixes], len(at))
-    intervals, back = np.unique(np.stack([low, high]), axis=1, return_inverse=True)
+    whole = np.flatnonzero(matched == PASSAGE_WORDS)
+    if not len(whole):
+        return pd.DataFrame({"id": [], "version": [], "first": [], "last": []})
+    intervals, back = np.unique(np.stack([low[whole], high[whole]]), axis=1, return_inverse=True)
     earliest = np.minimum.reduceat(by_suffix, intervals.T.ravel())[::2]
-    again = earliest[back.ravel()] < order
+    again = whole[earliest[back.ravel()] < order[whole]]
     ids, versions, starts = ids[again], versions[again], firsts[again]
     new = np.ones(len(ids), bool)
     new[1:] = (np.diff(ids) != 0) | (np.diff(versions) != 0) | (np.diff(starts) != 1)
     return pd.DataFrame({"id": ids[new], "version": versions[new], "first": starts[new], "last": starts[np.roll(new, -1)]})
 
 
+def _repeated_contexts(found: DataFrame) -> DataFrame:
+    """The rows of anchors that occur more than once, and whether an equal context comes earlier.
+
+    Equal anchors come one after the other, and so do their equal contexts, the earliest
+    first; a task remembers no more than the last row.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, written = None, True    # the row before, and whether it is written already
+        for batch in batches:
+            if not len(batch):
+                continue
+            if last is not None:
+                batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+            anchor, context = batch["anchor"].to_numpy(), batch["context"].to_numpy()
+            same = anchor[1:] == anchor[:-1]
+            repeated = np.r_[False, same] | np.r_[same, False]
+            copy = np.r_[False, same & (context[1:] == context[:-1])]
+            begin, here = int(last is not None and written), bool(repeated[-1])
+            chosen = np.flatnonzero(repeated[begin:]) + begin
+            yield batch.take(pa.array(chosen)).append_column("copy", pa.array(copy[chosen]))
+            last, written = batch.slice(len(batch) - 1), here
+
+    place = ["id", "version", "first"]
+    return found.repartition("anchor").sortWithinPartitions("anchor", "context", *place).mapInArrow(
+        run, "id long, version long, anchor long, first long, last long, context long, copy boolean")
+
+
 def repeated_passages(documents: DataFrame, contexts_per_anchor: int = CONTEXTS_PER_ANCHOR) -> DataFrame:
     """id, version and spans of the passages of each document that occur earlier.
 
     A span is the first and last of consecutive starts (word numbers from 0).
     """
-    found = _anchor_rows(documents)
-    # Held by itself, so that the join can split a very common anchor.
-    repeated = materialize(found.groupBy("anchor").count().where("count > 1").select("anchor"))
-    contexts = materialize(found.join(repeated, "anchor"))
+    space = Workspace(documents.sparkSession, "repeated_passages")
+    contexts = space.keep(_repeated_contexts(_anchor_rows(documents)))
     # Of equal contexts only the earliest is indexed; in the others every passage is a repeat.
-    place = F.struct("id", "version", "first")
-    distinct = materialize(contexts.groupBy("anchor", "context").agg(
-        F.min(F.struct("id", "version", "first", "last")).alias("at"), F.count("*").alias("n")))
+    distinct, copies = contexts.where("NOT copy"), contexts.where("copy").select("id", "version", "first", "last")
     shards = max(1, -(-distinct.count() // CONTEXTS_PER_SHARD))
-    common = materialize(distinct.groupBy("anchor").count().where(F.col("count") > contexts_per_anchor).select("anchor"))
-    by_document = lambda rows: materialize(rows.groupBy("at.id", "at.version").agg(
-        F.collect_list(F.struct("anchor", "at.first", "at.last")).alias("found")))
-    listed = by_document(distinct.join(common, "anchor", "left_anti"))
+    numbers = distinct.groupBy("anchor").count()
+    common = space.keep(numbers.where(F.col("count") > contexts_per_anchor).select("anchor"))
+    # An anchor with a single context has only copies of it, which are known already.
+    single_context = numbers.where("count = 1").select("anchor")
+    by_document = lambda rows: space.keep(rows.groupBy("id", "version").agg(
+        F.collect_list(F.struct("anchor", "first", "last")).alias("found")))
+    listed = by_document(distinct.join(common.union(single_context), "anchor", "left_anti"))
     within = (_context_words(_with_rows(documents, listed, "found", "inner"))
               .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
               .applyInPandas(_repeats, "id long, version long, first long, last long"))
-    copies = (contexts.join(distinct.where("n > 1").select("anchor", "context", "at"), ["anchor", "context"])
-              .where(place > F.struct("at.id", "at.version", "at.first")).select("id", "version", "first", "last"))
     if not common.isEmpty():
-        single = materialize(_single_passages(_with_rows(documents, by_document(distinct.join(common, "anchor")), "found", "inner")))
+        place = F.struct("id", "version", "first")
+        single = space.keep(_single_passages(_with_rows(documents, by_document(distinct.join(common, "anchor")), "found", "inner")))
         earliest = single.groupBy("passage").agg(F.min(place).alias("at"), F.count("*").alias("n")).where("n > 1")
         copies = copies.union(single.join(earliest, "passage").where(place > F.col("at")).select(
             "id", "version", "first", F.col("first").alias("last")))
-    return within.union(copies).groupBy("id", "version").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    spans = space.keep(within.union(copies).groupBy("id", "version").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    space.drop_all_but(spans)
+    return spans
 
 
 def without_repeats(documents: DataFrame, contexts_per_anchor: int = CONTEXTS_PER_ANCHOR) -> DataFrame:
@@ -179,7 +209,7 @@ def without_repeats(documents: DataFrame, contexts_per_anchor: int = CONTEXTS_PE
     hashes, and rows that repeat an id and its text are the same document.
     """
     documents = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("version"), "text")
-    spans = materialize(repeated_passages(documents, contexts_per_anchor))
+    spans = repeated_passages(documents, contexts_per_anchor)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
