@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -29,11 +30,10 @@ from ledgerline.llm.text import SPACED, blocks, words
 from ledgerline.session import materialize
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
-LONGEST_PIECE = 16       # bytes
 COMMON_WORDS = 200_000   # words whose scores go to every task
-MOST_TOPICS = 8          # the most frequent ones; documents of others count without a topic
 TOPIC_SHARE = 0.9        # of a word's probability within a topic, the rest being its overall one
 END = 0                  # hash of the end token
+NOT_IN_WORDS = re.compile(rb"[\x09-\x0D\x20A-Z]")
 
 
 @lru_cache(1)
@@ -100,12 +100,12 @@ def spelling_scorer(pieces: dict[bytes, float], stop: float) -> Callable[[bytes]
 
     ``pieces`` has log probabilities; after each piece a word ends with probability ``stop``.
     """
-    more, end = math.log1p(-stop), math.log(stop)
+    more, end, longest = math.log1p(-stop), math.log(stop), max(map(len, pieces))
 
     def score(word: bytes) -> float:
         forward = [0.0]
         for i in range(1, len(word) + 1):
-            ways = [forward[j] + pieces[word[j:i]] for j in range(max(0, i - LONGEST_PIECE), i) if word[j:i] in pieces]
+            ways = [forward[j] + pieces[word[j:i]] for j in range(max(0, i - longest), i) if word[j:i] in pieces]
             top = max(ways)
             forward.append(more + top + (math.log(sum(math.exp(x - top) for x in ways)) if len(ways) > 1 else 0.0))
         return forward[-1] - more + end
@@ -126,7 +126,8 @@ def score_words(vocabulary: DataFrame, topics: int, folder: str) -> tuple[DataFr
     discount = min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
     unseen = discount * types / tokens if tokens else 1.0
     ranks, _ = _pieces(folder)
-    usable = {piece: counts.get(rank, 0) + 0.1 for piece, rank in ranks.items() if len(piece) <= LONGEST_PIECE}
+    # Words hold no white space, and no capitals of ASCII once they are in lower case.
+    usable = {piece: counts.get(rank, 0) + 0.1 for piece, rank in ranks.items() if not NOT_IN_WORDS.search(piece)}
     total = sum(usable.values())
     logs = {piece: math.log(n / total) for piece, n in usable.items()}
     stop = min(0.9, (types + 1) / (sum(counts.values()) + 2))
@@ -158,16 +159,16 @@ def score_documents(documents: DataFrame, training: Column, topic: str | None =
     """doc_id, n_tokens, n_known, train_tokens, base_score and score of every document.
 
     The model learns from the rows where ``training`` holds, by the column ``topic``
-    if named. Scores are sums of log10 probabilities; the base score is the unigram
+    if named, which should have few values, like a language. Scores are sums of log10 probabilities; the base score is the unigram
     model with one added to each count. The most frequent words' scores go to every
     task, and documents add them up where they lie; only rarer words are joined, so
-    no join key is hot. A null text counts as empty. Rows that share an id are scored
-    as one document; rows without an id are one document too.
+    no join key is hot. A null text counts as empty. Every row is scored by itself,
+    also one that repeats another's id or has none.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     spark = documents.sparkSession
     found = [row[0] for row in documents.where(training).where(F.col(topic).isNotNull()).groupBy(topic).count()
-             .orderBy(F.desc("count"), topic).limit(MOST_TOPICS).collect()] if topic else []
+             .orderBy(F.desc("count"), topic).collect()] if topic else []
     place = F.lit(len(found))
     for k, value in enumerate(found):
         place = F.when(F.col(topic) == F.lit(value), k).otherwise(place)
@@ -187,12 +188,12 @@ def score_documents(documents: DataFrame, training: Column, topic: str | None =
     common = scores.where(F.col("n") >= least).toPandas().sort_values("hash")
     shared = spark.sparkContext.broadcast((common["hash"].to_numpy(), common["n"].to_numpy() > 0,
                                            [common[c].to_numpy() for c in sums]))
-    names = ["doc_id", "hash", "times", "n_tokens", "n_known", *sums]
+    names = ["row", "doc_id", "hash", "times", "n_tokens", "n_known", *sums]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen, values = shared.value
         for batch in batches:
-            ids = batch["doc_id"].to_numpy()
+            rows, ids = batch["row"].to_numpy(), batch["doc_id"]
             for first, data, offsets in blocks(batch["text"]):
                 w = words(data, offsets, SPACED)
                 size = len(offsets) - 1
@@ -202,31 +203,31 @@ def score_documents(documents: DataFrame, training: Column, topic: str | None =
                 at = np.minimum(np.searchsorted(hashes, keys), max(len(hashes) - 1, 0))
                 common = hashes[at] == keys if len(hashes) else np.zeros(len(keys), bool)
                 add = lambda x: np.bincount(docs[common], x[at[common]], size)
-                own = ids[first:first + size]
+                own = rows[first:first + size]
                 # A document's own sums: times is 0, and the key only spreads them.
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, (
-                    own, own, np.zeros(size, np.int64), np.diff(w.offsets) + 1, add(seen).astype(np.int64),
+                    own, ids.slice(first, size), own, np.zeros(size, np.int64), np.diff(w.offsets) + 1, add(seen).astype(np.int64),
                     *map(add, values)))), names)
                 order = np.lexsort((keys[~common], docs[~common]))
                 docs, keys = docs[~common][order], keys[~common][order]
                 starts = np.flatnonzero(np.r_[True, (np.diff(docs) > 0) | (np.diff(keys) != 0)][:len(docs)])
                 none = np.zeros(len(starts), np.int64)
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, (
-                    own[docs[starts]], keys[starts], np.diff(np.r_[starts, len(docs)]), none, none,
+                    own[docs[starts]], pa.nulls(len(starts), pa.int64()), keys[starts], np.diff(np.r_[starts, len(docs)]), none, none,
                     *[none * 0.0] * len(sums)))), names)
 
-    rows = documents.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "text").mapInArrow(
-        run, ", ".join(f"{c} {'long' if k < 5 else 'double'}" for k, c in enumerate(names)))
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, ", ".join(f"{c} {'long' if k < 6 else 'double'}" for k, c in enumerate(names)))
     looked_up = scores.toDF("hash", *(f"word_{c}" for c in scores.columns[1:]))
     times = F.col("times")
     add = lambda own, word: F.sum(F.col(own) + F.when(times > 0, times * word).otherwise(0)).alias(own)
-    totals = rows.join(looked_up, "hash", "left").groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), add("n_known", (F.col("word_n") > 0).cast("long")),
+    totals = rows.join(looked_up, "hash", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), add("n_known", (F.col("word_n") > 0).cast("long")),
         *(add(c, F.col(f"word_{c}")) for c in sums))
     # The mean over topics, in log space.
     by_topic = [F.col(f"s{k}") + math.log10(weight) for k, weight in enumerate(weights)]
     top = F.greatest(*by_topic) if topics > 1 else by_topic[0]
     mean = top + F.log10(sum((F.pow(F.lit(10.0), x - top) for x in by_topic), F.lit(0.0)))
-    return totals.select(F.when(F.col("doc_id") > -(1 << 63), F.col("doc_id")).alias("doc_id"), "n_tokens", "n_known",
+    return totals.select("doc_id", "n_tokens", "n_known",
                          F.lit(tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"),
                          mean.alias("score"))

@@ -290,3 +290,19 @@ def test_columns_named_like_the_keys_stay_as_they_are(spark):
     kept = similarity.without_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+
+
+def test_every_row_has_a_likelihood_in_any_number_of_languages(spark):
+    rows = [(None, "aa bb", "l1"), (None, "cc", "l2"), (7, "aa", "l3"), (7, "aa", "l3"), (7, "bb bb", None)]
+    rows += [(k, "aa bb cc dd", f"l{k}") for k in range(10, 20)]
+    found = likelihood.score_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3),
+                                       F.lit(True), topic="lang").collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"], r["n_known"]) for r in found) == sorted(
+        (i or 0, len(text.split()) + 1, len(text.split()) + 1) for i, text, _ in rows)
+    assert len({r["score"] for r in found if r["n_tokens"] == 5}) == 1
+
+
+def test_long_pieces_count():
+    piece = b"abcdefghijklmnopqrstuvwxyz"
+    score = likelihood.spelling_scorer({piece: np.log(0.5), **{bytes([c]): np.log(0.01) for c in piece}}, stop=0.5)
+    assert score(piece) > np.log(0.2)
