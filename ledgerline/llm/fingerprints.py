@@ -1,8 +1,9 @@
 """Document fingerprints: Merkle trees over sections and paragraphs.
 
-Leaves are pieces of up to 64 characters of a paragraph; paragraphs hash their leaves,
-sections their paragraphs, and the root the sections. A section ends after a
-paragraph whose own hash says so, so an edit does not move the sections after it.
+Leaves are pieces of a paragraph, cut where the last few characters say so: text put in
+or taken out moves the leaves after it, but leaves them as they are. Paragraphs hash
+their leaves, sections their paragraphs, and the root the sections. A section ends
+after a paragraph whose own hash says so, so an edit does not move the sections after it.
 The fingerprint writes the tree out: the root, then each section's hash and its
 paragraphs' leaves. Equal roots mean equal texts; where roots differ, descending
 into differing branches locates the edit, and the share of equal leaves measures
@@ -12,10 +13,10 @@ how alike two texts are.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,37 +24,67 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.frames import record_batch
 
-# Where a paragraph's leaves start: short ones first, so short texts have several too.
-FIRST_LEAVES = (0, 8, 16, 32, 48, 80, 112)
-LEAF_CHARS = 64
+# Average leaf, in characters, of texts up to a length: short texts have several leaves too.
+LEAF_CHARS = ((64, 4), (400, 16), (np.inf, 64))
+LONGEST_LEAF = 4         # times the average
+WINDOW = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)   # weights of four characters
 LEAF_DIGITS = 6          # hexadecimal digits of a leaf's hash
 SECTION_PARAGRAPHS = 4   # on average
 DOCUMENTS_PER_BLOCK = 4_000
 
 
-def _digest(data: str, size: int) -> str:
-    return hashlib.blake2b(data.encode(), digest_size=size).hexdigest()
-
-
-def _leaves_of(paragraph: str) -> str:
-    starts = [*FIRST_LEAVES, *range(FIRST_LEAVES[-1] + LEAF_CHARS, len(paragraph), LEAF_CHARS)]
-    return "".join(f"{zlib.crc32(paragraph[a:b].encode()) & 0xFFFFFF:06x}"
-                   for a, b in zip(starts, [*starts[1:], len(paragraph)]) if a < len(paragraph))
+def _digest(data: bytes, level: str) -> bytes:
+    return hashlib.blake2b(data, digest_size=16, person=level.encode()).digest()
+
+
+def leaves_of(text: str) -> list[list[str]]:
+    """The leaves of each paragraph."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    average = next(chars for length, chars in LEAF_CHARS if len(codes) <= length)
+    lines = np.flatnonzero(codes == 10)
+    cut = np.zeros(len(codes) + 1, bool)
+    if len(codes) > 4:
+        seen = sum(codes[k:len(codes) - 3 + k] * np.uint64(weight) for k, weight in enumerate(WINDOW))
+        cut[4:] = (seen >> np.uint64(40)) % np.uint64(average) == 0
+        for k in range(5):   # characters of the paragraph before have no say
+            cut[np.minimum(lines + k, len(codes))] = False
+    # Characters that repeat may never ask for a cut: long stretches are cut evenly.
+    edges = np.unique(np.r_[0, np.flatnonzero(cut), lines + 1, len(codes)])
+    extra = np.maximum(np.diff(edges) - 1, 0) // (LONGEST_LEAF * average)
+    steps = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + 1
+    cut[np.repeat(edges[:-1], extra) + steps * LONGEST_LEAF * average] = True
+    ends, out = np.flatnonzero(cut), []
+    places = np.searchsorted(ends, np.r_[lines, len(codes)]).tolist()
+    ends, before, start = ends.tolist(), 0, 0
+    for line, place in zip([*lines.tolist(), len(codes)], places):
+        edges = [start, *ends[before:place], line]
+        out.append([text[a:b] for a, b in zip(edges, edges[1:]) if a < b])
+        before, start = place, line + 1
+    return out
 
 
 def fingerprint(text: str | None) -> str:
-    """The written-out Merkle tree of a text: ``root:section=leaves,leaves;section=...``."""
-    sections, paragraphs = [], []
-    for paragraph in (text or "").split("\n"):
-        leaves = _leaves_of(paragraph)
-        paragraphs.append(leaves)
-        if zlib.crc32(leaves.encode()) % SECTION_PARAGRAPHS == 0:
-            sections.append(",".join(paragraphs))
-            paragraphs = []
+    """The written-out Merkle tree of a text: ``root:section=leaves,leaves;section=...``.
+
+    Each hash covers the whole hashes below it; what is written of them is shorter.
+    """
+    sections, paragraphs, written, above = [], [], [], []
+
+    def end_section() -> None:
+        above.append(_digest(b"".join(paragraphs), "section"))
+        sections.append(f"{above[-1][:4].hex()}={','.join(written)}")
+        paragraphs.clear()
+        written.clear()
+
+    for leaves in leaves_of(text or ""):
+        hashes = [_digest(leaf.encode(), "leaf") for leaf in leaves]
+        paragraphs.append(_digest(b"".join(hashes), "paragraph"))
+        written.append("".join([h[:LEAF_DIGITS // 2].hex() for h in hashes]))
+        if paragraphs[-1][0] % SECTION_PARAGRAPHS == 0:
+            end_section()
     if paragraphs:
-        sections.append(",".join(paragraphs))
-    # The root covers the text itself: 24 bits are enough to find an edit, not to prove equality.
-    return _digest(text or "", 16) + ":" + ";".join(f"{_digest(s, 4)}={s}" for s in sections)
+        end_section()
+    return _digest(b"".join(above), "root").hex() + ":" + ";".join(sections)
 
 
 def _sections(tree: str) -> list[tuple[str, str]]:
@@ -115,7 +146,7 @@ def with_next(documents: DataFrame, documents_per_block: int = DOCUMENTS_PER_BLO
 
     return (documents.select("doc_id", "text", F.posexplode(targets(order)).alias("tail", "block"))
             .select("block", (F.col("tail") > 0).alias("tail"), "doc_id", "text")
-            .repartition(len(firsts) or 1, "block").sortWithinPartitions("block", "tail", "doc_id"))
+            .repartitionById(len(firsts) or 1, F.col("block")).sortWithinPartitions("block", "tail", "doc_id", "text"))
 
 
 FOLLOWED = {"doc_id": pa.int64(), "n_chars": pa.int64(), "edited_sha256": pa.string(), "fingerprint": pa.string(),
@@ -127,7 +158,8 @@ def compare_with_edit(documents: DataFrame) -> DataFrame:
 
     The edit replaces the last quarter of a text (rounded down) by the start of the
     next document's, by ascending id; the last document is followed by the first. A
-    null text counts as empty.
+    null text counts as empty. Rows that share an id follow each other by their text,
+    and rows without an id come first.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None

@@ -306,3 +306,13 @@ def test_long_pieces_count():
     piece = b"abcdefghijklmnopqrstuvwxyz"
     score = likelihood.spelling_scorer({piece: np.log(0.5), **{bytes([c]): np.log(0.01) for c in piece}}, stop=0.5)
     assert score(piece) > np.log(0.2)
+
+
+def test_fingerprints_survive_moved_text(rows):
+    text = "\n".join(" ".join(f"w{(i * k) % 997}" for i in range(40)) for k in range(1, 60))
+    tree = fingerprints.fingerprint(text)
+    for edited in ("x" + text, text[:900] + text[905:], text + "more"):
+        assert 0.9 < fingerprints.likeness(tree, fingerprints.fingerprint(edited)) < 1
+    texts = sorted({t or "" for _, t, *_ in rows} | {"\n", "a\n", "\na", "ab", "a\nb"})
+    assert len({fingerprints.fingerprint(t).partition(":")[0] for t in texts}) == len(texts)
+    assert all("\n".join(map("".join, fingerprints.leaves_of(t))) == t for t in texts)
