@@ -134,6 +134,16 @@ def shared_parts(parts: DataFrame) -> DataFrame:
     return found.groupBy("b", "a").agg(F.sum("n").alias("n"))
 
 
+def _stars(near: DataFrame) -> DataFrame:
+    """As few edges as connect what ``near`` connects: one for each set, and those between the first holders.
+
+    A set has at most as many first holders as parts, and near copies have the same few.
+    """
+    firsts = near.groupBy("b").agg(F.array_sort(F.collect_set("a")).alias("firsts"))
+    least = F.col("firsts")[0].alias("a")
+    return firsts.select("b", least).union(firsts.select(F.explode("firsts").alias("b"), least).where("a != b").distinct())
+
+
 def linked(common: np.ndarray, a: np.ndarray, b: int, percent: int) -> np.ndarray:
     """Whether sets of ``a`` and ``b`` elements with ``common`` shared ones are similar enough."""
     return 100 * common >= percent * (a + b - common)
@@ -279,7 +289,7 @@ def _grouped(documents: DataFrame, percent: int, width: int, region_sets: int =
     found = space.keep(document_sets(documents, width))
     firsts = found.where("set IS NOT NULL").groupBy("set").agg(F.min(F.struct("id", "version")).alias("first"))
     near = space.keep(shared_parts(set_parts(documents, percent, width)))
-    regions = components(near)
+    regions = components(_stars(near))
     # The pivot of a region shares the most parts with others.
     degree = near.select("b", "n").union(near.select("a", "n")).toDF("node", "n").groupBy("node").agg(F.sum("n").alias("degree"))
     placed = space.keep(regions.join(degree, "node").join(firsts.withColumnRenamed("set", "node"), "node"))
