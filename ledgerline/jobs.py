@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions import codes
 from ledgerline.operators import encoding, models, reports, sampling, scaling, smote, statements
 from ledgerline.operators import profile as prof
 from ledgerline.plans import experiment, loan_scoring, quarantine, refresh, tuning
@@ -322,20 +323,26 @@ def gbt_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _rule_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A stand-in model: predict default when the account's lowest balance is negative."""
-    rows = fs.labelled_loan_features(_tables(spark, tables_dir))
-    return rows.select(encoding.LABEL, F.when(F.col("min_balance") < 0, F.lit(1.0))
-                       .otherwise(F.lit(0.0)).alias("prediction"))
+    """A stand-in model: predict default when the account's lowest balance is negative.
+
+    One row per labelled loan, with the number of feature rows it stands for.
+    """
+    tables = _tables(spark, tables_dir)
+    lowest = tables["trans"].groupBy("account_id").agg(F.min("balance").alias("lowest"))
+    known = tables["account"].select("account_id").join(lowest, "account_id")
+    return (encoding.labelled(tables["loan"], codes.default_label("status")).select("loan_id", "account_id", encoding.LABEL)
+            .join(lf.loan_row_multiplicity(tables), "loan_id").join(known, "account_id", "left")
+            .select(encoding.LABEL, "rows", F.when(F.col("lowest") < 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction")))
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Actual against predicted labels of the negative-balance rule, all four cells."""
-    return models.confusion_matrix(_rule_predictions(spark, tables_dir))
+    """Feature rows by actual label and the negative-balance rule's prediction, all four cells."""
+    return models.confusion_matrix(_rule_predictions(spark, tables_dir), weight="rows")
 
 
 def classification_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accuracy, precision and recall of the negative-balance rule, per positive class."""
-    return models.classification_scores(_rule_predictions(spark, tables_dir))
+    """Accuracy, precision and recall of the negative-balance rule over feature rows, per positive class."""
+    return models.classification_scores(_rule_predictions(spark, tables_dir), weight="rows")
 
 
 def resampled_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:

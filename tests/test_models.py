@@ -7,8 +7,15 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline import jobs
+from ledgerline.operators import models
+from ledgerline.plans import experiment
+from ledgerline.plans import feature_sets as fs
+from ledgerline.session import materialize
+from ledgerline.sources.schemas import BANK_TABLES
+from ledgerline.sources.tables import read_tables
 
 MODELS = ["decision_tree_default_model", "logistic_regression_default_model",
           "random_forest_default_model", "gbt_default_model"]
@@ -20,8 +27,7 @@ def _key(r):
 
 @pytest.mark.parametrize("name", MODELS)
 def test_accuracy_bar(spark, data_root, name):
-    # The sf0.1 split has about 4,100 test rows of both classes; at sf0.01 the
-    # seed-1 split leaves no defaulter among its 29 test rows.
+    # The sf0.1 split has about 4,100 test rows of both classes.
     rows = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.1")).collect()
     assert rows and all(r.prediction in (0.0, 1.0) for r in rows)
     majority = max(Counter(r.Defaulter for r in rows).values()) / len(rows)
@@ -52,3 +58,20 @@ def test_scores_match_spark_evaluator(spark, sf001):
             theirs = ev.evaluate(preds, {ev.metricName: metric, ev.metricLabel: float(label)})
             # Spark reports 0 where a denominator is 0; the scores report NULL.
             assert (ours_value is None and theirs == 0.0) or abs(ours_value - theirs) < 1e-12
+
+
+def test_rule_counts_equal_those_over_all_feature_rows(spark, sf001):
+    rows = fs.labelled_loan_features(read_tables(spark, sf001, *BANK_TABLES)).select(
+        "Defaulter", (F.coalesce(F.col("min_balance") < 0, F.lit(False))).cast("double").alias("prediction"))
+    assert sorted(jobs.confusion_matrix(spark, sf001).collect()) == sorted(models.confusion_matrix(rows).collect())
+    assert sorted(jobs.classification_scores(spark, sf001).collect()) == sorted(models.classification_scores(rows).collect())
+
+
+def test_comparison_agrees_with_single_models(spark, sf001):
+    """The same split, rows and seed give the same model, alone or compared."""
+    main = materialize(jobs._keyed_features(spark, sf001))
+    scores = experiment.compare_as_published(main, ["df_main"], start_index=4).collect()
+    assert [(r["index"], r.model, r.dataset) for r in scores] == [(4 + k, m, "df_main") for k, m in enumerate(models.MODEL_NAMES)]
+    for row, job in ((scores[0], jobs.decision_tree_default_model), (scores[2], jobs.random_forest_default_model)):
+        alone = [r for r in models.classification_scores(job(spark, sf001)).collect() if r.positive == 0][0]
+        assert (row.accuracy, row.precision, row.recall) == (alone.accuracy, alone.precision, alone.recall)

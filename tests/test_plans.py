@@ -43,4 +43,4 @@ def test_profile_reads_only_the_columns_it_needs(spark, sf001):
 
 def test_dimension_joins_can_broadcast(spark, sf001):
     plan = _plan(jobs.card_holder_profile(spark, sf001))
-    assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
