@@ -3,8 +3,8 @@
 A byte-level vocabulary (A) and a piece vocabulary (B) read each text; where a token
 of both ends at the same byte, the two are linked and the text is cut. The work in a
 task stays in Arrow: token lists are flattened beside the index of their document,
-cumulative sums over token lengths give the byte where each token ends, and a hash
-join on document and end finds the links. Each task counts its linked pairs, and
+cumulative sums over token lengths give the byte where each token ends, and a search
+among the sorted ends finds the links. Each task counts its linked pairs, and
 Spark adds the counts up.
 
 Tokens that end together are suffixes of one another, so the vocabularies bound the
@@ -15,7 +15,6 @@ size of the corpus. Their counts can therefore be sent to every task.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -29,11 +28,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.packing import SPLIT
 from ledgerline.llm.text import blocks
 
-# A space beside other white space: the words around it can't be encoded apart.
-IRREGULAR = re.compile(r"\s | \s| \Z")
 PAIR = 1 << 32
-CACHED_WORDS = 1 << 16    # words whose ids a Python worker remembers
-ROWS = 500                 # whose links are looked up at once
+ROWS = 500    # whose links are looked up at once
 
 
 class Tokenizer(NamedTuple):
@@ -53,11 +49,9 @@ def tokenizers(folder: str) -> tuple[Tokenizer, Tokenizer]:
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     plain = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    word_ids = lru_cache(CACHED_WORDS)(lambda word: np.asarray(plain.encode_ordinary(" " + word), np.int32).tobytes())
 
     def encode_a(texts: list[str]) -> pa.Array:
-        ids = [np.frombuffer(b"".join(map(word_ids, text.split(" "))), np.int32) if not IRREGULAR.search(" " + text)
-               else np.asarray(plain.encode_ordinary(" " + text), np.int32) for text in texts]
+        ids = [np.asarray(plain.encode_ordinary(" " + text), np.int32) for text in texts]
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids))
 
     pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
@@ -91,12 +85,16 @@ def only(tokens: pa.Array, chosen: pa.Array) -> pa.Array:
                                     pc.list_flatten(tokens).filter(chosen.take(pc.list_parent_indices(tokens))))
 
 
-def token_ends(tokens: pa.Array, tokenizer: Tokenizer, name: str) -> pa.Table:
-    """text, end, id and place (among all tokens) of every token; ends count from the start of its text."""
-    ids, text = pc.list_flatten(tokens), pc.list_parent_indices(tokens)
-    ends = pc.cumulative_sum(tokenizer.lengths.take(ids))
-    before = pa.concat_arrays([pa.array([0], pa.int64()), ends]).take(tokens.offsets[:-1])
-    return pa.table({"text": text, "end": pc.subtract(ends, before.take(text)), name: ids, f"{name}_at": np.arange(len(ids))})
+def token_ends(tokens: pa.Array, tokenizer: Tokenizer) -> np.ndarray:
+    """The byte where every token ends, counted through all texts."""
+    return np.cumsum(tokenizer.lengths.take(pc.list_flatten(tokens)).to_numpy())
+
+
+def ending_together(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``a`` and in ``b`` of the values that both hold; each ascends without repeats."""
+    at = np.searchsorted(b, a)
+    found = np.flatnonzero(np.r_[b, -1][at] == a)
+    return found, at[found]
 
 
 def joined_groups(tokens: pa.Array, cuts: np.ndarray) -> pa.Array:
@@ -112,15 +110,14 @@ def align(texts: pa.Array, a: Tokenizer, b: Tokenizer) -> dict[str, pa.Array]:
     spaced = pc.cast(pc.binary_join_element_wise("", texts, " "), pa.binary())
     same = pc.and_(pc.not_equal(texts, ""), pc.and_(pc.equal(spelled(tokens_a, a), spaced), pc.equal(spelled(tokens_b, b), spaced)))
     tokens_a, tokens_b = only(tokens_a, same), only(tokens_b, same)
-    links = (token_ends(tokens_a, a, "a").join(token_ends(tokens_b, b, "b"), ["text", "end"], join_type="inner", use_threads=False)
-             .sort_by("a_at").combine_chunks())
-    of_text = np.searchsorted(links["text"].to_numpy(), np.arange(len(texts) + 1))
+    # Both spell the same bytes of every text, so equal ends lie in the same text.
+    at_a, at_b = ending_together(token_ends(tokens_a, a), token_ends(tokens_b, b))
+    of_text = np.searchsorted(at_a, tokens_a.offsets.to_numpy())
     by_text = lambda column: pa.ListArray.from_arrays(of_text.astype(np.int32), column)
-    groups = pc.binary_join_element_wise(joined_groups(tokens_a, links["a_at"].to_numpy()),
-                                         joined_groups(tokens_b, links["b_at"].to_numpy()), "|")
+    groups = pc.binary_join_element_wise(joined_groups(tokens_a, at_a), joined_groups(tokens_b, at_b), "|")
     return {"n_a": pc.list_value_length(tokens_a), "n_b": pc.list_value_length(tokens_b),
             "groups": pc.binary_join(by_text(groups), ";"),
-            "a": by_text(links["a"].combine_chunks()), "b": by_text(links["b"].combine_chunks())}
+            "a": by_text(tokens_a.values.take(pa.array(at_a))), "b": by_text(tokens_b.values.take(pa.array(at_b)))}
 
 
 def alignments(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -148,6 +148,13 @@ def test_word_by_word_encoding_equals_that_of_the_whole_text():
     assert a.encode(texts).to_pylist() == [e.ids for e in plain.encode_batch([" " + t for t in texts], add_special_tokens=False)]
 
 
+def test_tokens_that_end_together():
+    at_a, at_b = alignment.ending_together(np.array([2, 5, 6, 9, 12]), np.array([1, 5, 9, 10]))
+    assert (at_a.tolist(), at_b.tolist()) == ([1, 3], [1, 2])
+    none = np.array([], np.int64)
+    assert [x.tolist() for x in alignment.ending_together(none, none)] == [[], []]
+
+
 def test_no_texts_give_no_alignments(spark):
     found = alignment.alignments(spark.createDataFrame([], "doc_id long, text string"))
     assert alignment.score_links(found).collect() == []
