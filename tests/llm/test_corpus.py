@@ -281,7 +281,24 @@ def test_linked_sets_share_a_part_whatever_they_leave_out():
             added = int(rng.integers(0, (size - gone) / 0.8 - size + 1)) if (size - gone) / 0.8 >= size else 0
             other = np.unique(np.r_[one[gone:], rng.integers(0, 1 << 64, added, np.uint64)])
             if len(other) and similarity.linked(np.array([size - gone]), np.array([size]), len(other), 80)[0]:
-                assert set(similarity.part_keys(one, 80)) & set(similarity.part_keys(other, 80))
+                shared = set(similarity.part_keys(one, 80)) & set(similarity.part_keys(other, 80))
+                assert shared
+                # More than may still be left out, in one of the size classes.
+                assert any(sum(key % 32 == kind for key in shared) > kind % 16 for kind in {key % 32 for key in shared})
+
+
+def test_a_quoted_passage_does_not_join_documents(spark):
+    # Made-up documents that all quote one passage; the last two are near each other.
+    rng = random.Random(5)
+    passage = [f"q{k}" for k in range(60)]
+    texts = [" ".join([*(f"w{rng.randrange(10**9)}" for _ in range(140)), *passage]) for _ in range(200)]
+    texts.append(texts[-1] + " end")
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    parts = similarity.set_parts(documents, 80, 5)
+    assert similarity.shared_parts(parts).count() > 100
+    assert similarity.shared_parts(similarity.rare_parts(parts)).count() == 1
+    found = by_id(similarity.near_duplicate_groups(documents, 80, 5))
+    assert [i for i, r in found.items() if r["component_id"] != i] == [200]
 
 
 def test_columns_named_like_the_keys_stay_as_they_are(spark):
