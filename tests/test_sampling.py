@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.operators import sampling, smote
-from ledgerline.session import materialize
+from ledgerline.session import materialize, scoped_conf
 
 SCHEMA = "features array<double>, Defaulter double"
 
@@ -113,6 +113,15 @@ def test_exact_neighbours_over_several_blocks(spark, rows):
         assert np.allclose([x.d for x in r.neighbours], single[tuple(r.features)])
 
 
+def test_exact_neighbours_over_several_partitions(spark):
+    """Blocks meet also when small partitions are not merged into one."""
+    points = spark.range(40).select(F.array(F.col("id").cast("double")).alias("features"))
+    with scoped_conf(spark, **{"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = smote.exact_neighbours(smote.distinct_contents(points), 40, 2, block_rows=16).collect()
+    got = {r.features[0]: [x.d for x in r.neighbours] for r in found}
+    assert got == {float(i): [1.0, 2.0 if i in (0, 39) else 1.0] for i in range(40)}
+
+
 def test_approx_neighbours_are_real_and_recall_high(spark):
     rng = np.random.default_rng(7)
     pts = [[float(x) for x in rng.normal(0, 1, 4)] for _ in range(400)]

@@ -8,11 +8,13 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.plans import refresh
 from ledgerline.session import scoped_conf
 from ledgerline.sources import csv_io, jdbc, schemas, table_io
+from ledgerline.sources.tables import read_tables
 from tests.helpers import normalise
 
 
@@ -121,3 +123,21 @@ def test_files_without_line_breaks_are_shared_among_tasks(spark, odd_dir):
         shared = refresh.read_source_file(spark, work, "orderlist", multi_line=False)
         assert shared.rdd.getNumPartitions() > whole.rdd.getNumPartitions()
         assert _same(shared, order) and _same(whole, order)
+
+
+def test_written_numbers_keep_their_values_and_kinds(spark, tmp_path):
+    numbers = [(1, 0.0, 12345678.0, 1 << 40), (0, -1.5, 1e7, 0), (1, 1e-9, 98765432.0, -3)]
+    written = spark.createDataFrame(numbers, "`a b` int, half double, large double, long bigint")
+    csv_io.write_csv(written, str(tmp_path / "numbers"))
+    back = csv_io.read_numbers(spark, str(tmp_path / "numbers"))
+    assert back.dtypes == [("a b", "bigint"), ("half", "double"), ("large", "double"), ("long", "bigint")]
+    assert sorted(map(tuple, back.collect())) == sorted(numbers)
+
+
+def test_feature_rows_are_shared_among_files(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "FEATURE_ROWS_PER_FILE", 20)
+    tables = read_tables(spark, sf001, *schemas.BANK_TABLES)
+    sizes = {r.dataset: r.rows for r in refresh.build_feature_sets(tables, str(tmp_path)).collect()}
+    back = refresh.read_feature_file(spark, str(tmp_path / "final/final_dataframe"))
+    per_file = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert max(per_file) <= 20 and sum(per_file) == sizes["final"]
