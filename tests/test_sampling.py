@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from pyspark.sql import functions as F
@@ -122,6 +123,28 @@ def test_exact_neighbours_over_several_partitions(spark):
     assert got == {float(i): [1.0, 2.0 if i in (0, 39) else 1.0] for i in range(40)}
 
 
+def test_a_search_measures_few_pairs_and_misses_no_neighbour(monkeypatch):
+    """Also where one large number, like an account's, hides the others in rounding."""
+    # Made-up points, some equally far from others, one not a number.
+    rng = np.random.default_rng(5)
+    points = np.concatenate([rng.integers(0, 40, (600, 6)), rng.integers(1, 4, (600, 1)) * 3e7], axis=1)
+    points = np.unique(points, axis=0)
+    points[7, 2] = np.nan
+    number = np.arange(len(points))
+    block = pd.DataFrame({"h1": number, "h2": number, "n": 1, "features": list(points)})
+    measured, measure = [], smote._pair_distances
+    monkeypatch.setattr(smote, "_pair_distances", lambda x, y, i, j: measured.append(len(i)) or measure(x, y, i, j))
+    found = smote._block_candidates(block.add_prefix("q_"), block.add_prefix("r_"), 5)
+    assert sum(measured) < 0.1 * len(points) ** 2
+    distances = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+    for i in np.delete(number, 7):
+        others = np.delete(number, [i, 7])
+        want = sorted(zip(distances[i, others], others))[:5]
+        got = found[found.q_h1 == i]
+        assert list(got.r_h1) == [j for _, j in want]
+        assert np.allclose(got.d, [d for d, _ in want])
+
+
 def test_approx_neighbours_are_real_and_recall_high(spark):
     rng = np.random.default_rng(7)
     pts = [[float(x) for x in rng.normal(0, 1, 4)] for _ in range(400)]
